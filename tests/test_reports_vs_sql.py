@@ -12,8 +12,12 @@ import pytest
 
 from mealstats.jobs import delivery as dj
 from mealstats.jobs import loyalty as lj
+from mealstats.jobs import quality as qj
+from mealstats.jobs import sales as sj
 from mealstats.operators import delivery as d
 from mealstats.operators import loyalty as lo
+from mealstats.operators import quality as q
+from mealstats.operators import sales as sa
 from tests.oracle import bag, diff, sql_rows
 
 L, D = "loyalty", "delivery"
@@ -119,6 +123,28 @@ CASES = {
         "pizza_ordered:bigint,total_unique_orders:bigint,delivered_orders:bigint,"
         "delivered_pizzas:bigint,max_pizza_per_order:bigint,"
         "pizza_count_w_exclusions_extras:bigint"),
+    "daily_revenue": (sj.daily_revenue, sa.DAILY_REVENUE_SQL,
+                      "order_date:date,units:bigint,revenue:bigint,customers:bigint"),
+    "product_sales_by_month": (
+        sj.product_sales_by_month, sa.PRODUCT_SALES_BY_MONTH_SQL,
+        "month:date,product_id:bigint,product_name:string,price:bigint,units:bigint,"
+        "revenue:bigint"),
+    "top_product_per_month": (
+        sj.top_product_per_month, sa.TOP_PRODUCT_PER_MONTH_SQL,
+        "month:date,product_id:bigint,product_name:string,times_purchased:bigint"),
+    "member_cohort_spend": (
+        sj.member_cohort_spend, sa.MEMBER_COHORT_SPEND_SQL,
+        "cohort_month:date,months_since_join:int,active_members:bigint,units:bigint,"
+        "spend:bigint"),
+    "purchases_quality_report": (
+        qj.purchases_quality_report, q.PURCHASES_QUALITY_REPORT_SQL,
+        "check_name:string,bad_rows:bigint,total_rows:bigint"),
+    "orders_quality_report": (
+        qj.orders_quality_report, q.ORDERS_QUALITY_REPORT_SQL,
+        "table_name:string,check_name:string,bad_rows:bigint,total_rows:bigint"),
+    "quarantine_unpriced_purchases": (
+        qj.quarantine_unpriced_purchases, q.UNPRICED_PURCHASES_SQL,
+        "customer_id:bigint,order_date:date,product_id:bigint,reason:string"),
 }
 
 # Reports whose order is part of the result: the column that must be sorted ascending.
