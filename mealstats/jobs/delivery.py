@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mealstats.operators import delivery
+from mealstats.operators import delivery, toppings
 from mealstats.sources.tables import delivery_tables
 
 
@@ -130,3 +130,9 @@ def delivery_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """See `mealstats.operators.delivery.delivery_kpis`."""
     t = delivery_tables(spark, tables_dir)
     return delivery.delivery_kpis(t.customer_orders, t.runner_orders)
+
+
+def topping_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See `mealstats.operators.toppings.topping_change_counts`."""
+    t = delivery_tables(spark, tables_dir)
+    return toppings.topping_change_counts(t.customer_orders)

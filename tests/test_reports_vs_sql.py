@@ -18,6 +18,7 @@ from mealstats.operators import delivery as d
 from mealstats.operators import loyalty as lo
 from mealstats.operators import quality as q
 from mealstats.operators import sales as sa
+from mealstats.operators import toppings as tp
 from tests.oracle import bag, diff, sql_rows
 
 L, D = "loyalty", "delivery"
@@ -123,6 +124,8 @@ CASES = {
         "pizza_ordered:bigint,total_unique_orders:bigint,delivered_orders:bigint,"
         "delivered_pizzas:bigint,max_pizza_per_order:bigint,"
         "pizza_count_w_exclusions_extras:bigint"),
+    "topping_change_counts": (dj.topping_change_counts, tp.TOPPING_CHANGE_COUNTS_SQL,
+                              "change:string,topping_id:bigint,pizzas:bigint"),
     "daily_revenue": (sj.daily_revenue, sa.DAILY_REVENUE_SQL,
                       "order_date:date,units:bigint,revenue:bigint,customers:bigint"),
     "product_sales_by_month": (
@@ -177,3 +180,14 @@ def test_report_matches_sql(spark, data_root, name, which):
             a.encode() <= b.encode() if isinstance(a, str) else a <= b
             for a, b in zip(rest, rest[1:])
         )
+
+
+def test_topping_lists_as_typed(spark):
+    # Made-up till entries covering spacing, repeats, placeholders and leading zeros.
+    rows = [("4, 4", "1,5"), (" 2 , 9 ", None), ("null", "NaN"), ("", " "), ("007", "x, 3"),
+            (None, "12,,12")]
+    lines = spark.createDataFrame(rows, "exclusions string, extras string")
+    got = {(r.change, r.topping_id): r.pizzas for r in tp.topping_change_counts(lines).collect()}
+    assert got == {("exclusion", 4): 1, ("exclusion", 2): 1, ("exclusion", 9): 1,
+                   ("exclusion", 7): 1, ("extra", 1): 1, ("extra", 5): 1, ("extra", 3): 1,
+                   ("extra", 12): 1}
