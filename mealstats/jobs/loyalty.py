@@ -24,6 +24,12 @@ def visit_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loyalty.visit_days(t.purchases)
 
 
+def visit_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See `mealstats.operators.loyalty.visit_gaps`."""
+    t = loyalty_tables(spark, tables_dir)
+    return loyalty.visit_gaps(t.purchases)
+
+
 def first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     """See `mealstats.operators.loyalty.first_purchase`."""
     t = loyalty_tables(spark, tables_dir)

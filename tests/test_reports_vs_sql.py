@@ -28,6 +28,9 @@ CASES = {
     "customer_spend": (lj.customer_spend, lo.CUSTOMER_SPEND_SQL,
                        "customer_id:bigint,total_sales:bigint"),
     "visit_days": (lj.visit_days, lo.VISIT_DAYS_SQL, "customer_id:bigint,visit_count:bigint"),
+    "visit_gaps": (lj.visit_gaps, lo.VISIT_GAPS_SQL,
+                   "customer_id:bigint,visit_days:bigint,avg_gap_days:double,"
+                   "longest_gap_days:int"),
     "first_purchase": (lj.first_purchase, lo.FIRST_PURCHASE_SQL,
                        "customer_id:bigint,product_name:string"),
     "top_product": (lj.top_product, lo.TOP_PRODUCT_SQL,
@@ -191,3 +194,14 @@ def test_topping_lists_as_typed(spark):
     assert got == {("exclusion", 4): 1, ("exclusion", 2): 1, ("exclusion", 9): 1,
                    ("exclusion", 7): 1, ("extra", 1): 1, ("extra", 5): 1, ("extra", 3): 1,
                    ("extra", 12): 1}
+
+
+def test_visit_gaps_on_small_rows(spark):
+    import datetime as dt
+    d = dt.date
+    rows = [(1, d(2021, 1, 1), 1), (1, d(2021, 1, 1), 2), (1, d(2021, 1, 4), 1),
+            (1, d(2021, 1, 11), 1), (1, None, 1), (2, d(2021, 5, 5), 1), (None, d(2021, 1, 2), 1),
+            (None, d(2021, 1, 3), 1), (3, None, 1)]
+    purchases = spark.createDataFrame(rows, "customer_id bigint, order_date date, product_id bigint")
+    got = {r.customer_id: tuple(r)[1:] for r in lo.visit_gaps(purchases).collect()}
+    assert got == {1: (3, 5.0, 7), 2: (1, None, None), None: (2, 1.0, 1)}
