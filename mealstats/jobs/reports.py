@@ -1,8 +1,8 @@
 """Whole-script batch runs: every loyalty or every delivery result set, written in one run.
 
 A run reads the three tables of its domain once per report (each report is its own Spark job,
-planned with column pruning and pushed-down filters), writes each result set as Parquet under
-`<output_dir>/<report name>`, and returns a manifest with one row per result set: its name,
+planned with column pruning and pushed-down filters, several submitted at once), writes each
+result set as Parquet under `<output_dir>/<report name>`, and returns a manifest with one row per result set: its name,
 where it was written and how many rows it holds. Reports that define an order (member_purchases,
 top_product, changes_by_customer...) are written in that order.
 """
@@ -10,6 +10,7 @@ top_product, changes_by_customer...) are written in that order.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,28 @@ from mealstats.sources.tables import delivery_tables, loyalty_tables
 
 
 def _write_all(
-    spark: SparkSession, results: dict[str, Callable[[], DataFrame]], output_dir: str
+    spark: SparkSession,
+    results: dict[str, Callable[[], DataFrame]],
+    output_dir: str,
+    concurrent_jobs: int = 4,
 ) -> DataFrame:
-    manifest = None
-    for name, build in results.items():
+    """Write every result set under `output_dir`, `concurrent_jobs` Spark jobs at a time.
+
+    Each result set is its own job; submitting several from driver threads lets the scheduler
+    fill executors that one job's small final stages would leave idle. A failed result set
+    fails the run after the others finish. Row counts in the manifest come from the written
+    files' footers.
+    """
+
+    def write(name: str) -> str:
         path = f"{output_dir}/{name}"
-        build().write.mode("overwrite").parquet(path)
+        results[name]().write.mode("overwrite").parquet(path)
+        return path
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        paths = dict(zip(results, pool.map(write, results)))
+    manifest = None
+    for name, path in paths.items():
         counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("result_set"), F.lit(path).alias("path"), "rows"
         )
