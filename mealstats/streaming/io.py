@@ -26,6 +26,23 @@ from mealstats.sources.tables import table_path
 
 BATCH_COL = "batch_id"
 
+# Keyed state here grows with the data: distinct order ids, and both sides of a join whose rows
+# may wait without limit for a match. RocksDB keeps that state on local disk, checkpointing
+# changes only, instead of holding every key on the executor heap. A query records its state
+# store in its checkpoint, so this choice is made once, when the query first starts.
+STATE_STORE_CONFS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store for new queries unless the session already names a store."""
+    for key, value in STATE_STORE_CONFS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def read_stream(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
@@ -58,6 +75,7 @@ def start_update_query(
     aggregated: DataFrame, result_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Run a streaming aggregation in update mode, storing per-batch updates in `result_dir`."""
+    use_disk_state(aggregated.sparkSession)
     writer = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(write_updates(result_dir))
@@ -72,6 +90,7 @@ def start_append_query(
     rows: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Append a stream's rows to a Parquet file sink, exactly once across restarts."""
+    use_disk_state(rows.sparkSession)
     writer = (
         rows.writeStream.outputMode("append")
         .format("parquet")
