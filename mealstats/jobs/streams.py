@@ -24,6 +24,11 @@ from mealstats.streaming import io
 from mealstats.streaming import reports as sr
 
 
+# Stored update batches after which a run snapshots the current result, so that reading it
+# never scans more than this many batches on top of one snapshot.
+COMPACT_AFTER_BATCHES = 8
+
+
 def _work(spark: SparkSession, work_dir: str | None, name: str) -> str:
     return work_dir or new_work_dir(spark, f"streams/{name}")
 
@@ -33,6 +38,7 @@ def _run_update(
 ) -> DataFrame:
     schema = aggregated.schema
     io.start_update_query(aggregated, f"{work}/{step}", f"{work}/checkpoints/{step}").awaitTermination()
+    io.compact(spark, f"{work}/{step}", keys, schema, COMPACT_AFTER_BATCHES)
     return io.read_current(spark, f"{work}/{step}", keys, schema)
 
 

@@ -7,7 +7,7 @@ Results of running aggregations are kept as a table of per-batch updates: every
 writes the rows its aggregation changed (update output mode, so each row carries the key's
 running total) into a folder named by the batch id. Replaying a batch after a failure rewrites
 the same folder with the same rows, so nothing is lost or counted twice. The current result is
-the newest row of each key. Append-only results go to Spark's file sink, whose commit log gives
+the newest row of each key; a periodic snapshot of it bounds how many batches a reader scans. Append-only results go to Spark's file sink, whose commit log gives
 the same exactly-once guarantee.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from mealstats.plans.storage import exists, hadoop_fs
+from mealstats.plans.storage import exists, hadoop_fs, list_dirs
 from mealstats.sources.schemas import SCHEMAS
 from mealstats.sources.tables import table_path
 
@@ -102,17 +102,44 @@ def start_append_query(
     return writer.start()
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def _ids(spark: SparkSession, path: str, prefix: str, complete_only: bool = False) -> list[int]:
+    ids = []
+    for name in list_dirs(spark, path):
+        if name.startswith(f"{prefix}=") and (
+            not complete_only or exists(spark, f"{path}/{name}/_SUCCESS")
+        ):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
 def read_current(
     spark: SparkSession, result_dir: str, keys: Sequence[str], schema: T.StructType
 ) -> DataFrame:
     """The current result: for every key, the row from the newest batch that updated it.
 
-    Null keys form one key. Without stored batches the result is empty.
+    Starts from the newest complete snapshot (see `compact`) and reads only the batches stored
+    after it, which partition pruning on the batch id skips to. Null keys form one key. Without
+    stored batches the result is empty.
     """
     keys = list(keys)
-    if not exists(spark, result_dir):
+    snaps = _ids(spark, f"{result_dir}/{SNAPSHOTS}", "upto", complete_only=True)
+    batches = _ids(spark, result_dir, BATCH_COL)
+    parts = []
+    if snaps:
+        parts.append(
+            spark.read.parquet(f"{result_dir}/{SNAPSHOTS}/upto={snaps[-1]}").withColumn(
+                BATCH_COL, F.lit(snaps[-1])
+            )
+        )
+    if [b for b in batches if not snaps or b > snaps[-1]]:
+        updates = spark.read.parquet(result_dir)
+        parts.append(updates.where(F.col(BATCH_COL) > snaps[-1]) if snaps else updates)
+    if not parts:
         return spark.createDataFrame([], schema)
-    updates = spark.read.parquet(result_dir)
+    updates = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [f.name for f in schema if f.name not in keys]
     newest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__v")
     latest = updates.groupBy(*keys).agg(newest) if keys else updates.agg(newest)
@@ -121,6 +148,29 @@ def read_current(
     )
 
 
+def compact(
+    spark: SparkSession,
+    result_dir: str,
+    keys: Sequence[str],
+    schema: T.StructType,
+    min_batches: int = 8,
+) -> bool:
+    """Snapshot the current result once `min_batches` batches are stored after the last snapshot.
+
+    The snapshot holds one row per key and is named by the newest batch it covers; readers take
+    it only once Spark has marked it complete, so a failed compaction changes nothing. Call this
+    between runs of the stream, when every stored batch is committed. Returns whether a snapshot
+    was written.
+    """
+    snaps = _ids(spark, f"{result_dir}/{SNAPSHOTS}", "upto", complete_only=True)
+    newer = [b for b in _ids(spark, result_dir, BATCH_COL) if not snaps or b > snaps[-1]]
+    if len(newer) < max(1, min_batches):
+        return False
+    current = read_current(spark, result_dir, keys, schema)
+    current.write.mode("overwrite").parquet(f"{result_dir}/{SNAPSHOTS}/upto={newer[-1]}")
+    return True
+
+
 def read_appended(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
     """Rows committed to a file sink (read through its commit log); empty before any commit."""
     if not exists(spark, f"{output_dir}/_spark_metadata"):
