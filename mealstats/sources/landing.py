@@ -18,6 +18,7 @@ columns differ is refused.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from mealstats.plans.storage import exists, hadoop_fs, list_dirs
 from mealstats.sources.tables import SchemaMismatch, check_schema
 
 SOURCE_COL = "source_file"
+FOOTER_CHECK_THREADS = 16
 VERSION_PREFIX = "version="
 
 
@@ -62,14 +64,18 @@ def land_files(
     with the declared schema, values untouched, and written in one job that overwrites only the
     partitions of the files being loaded.
     """
-    good: list[str] = []
-    rejected: dict[str, str] = {}
-    for f in files:
+    def problem(f: str) -> str | None:
         try:
             check_schema(spark.read.parquet(f).schema, schema, f)
-            good.append(f)
         except SchemaMismatch as exc:
-            rejected[f] = str(exc)
+            return str(exc)
+        return None
+
+    # Footer reads are small and I/O bound, so many files are checked at once.
+    with ThreadPoolExecutor(max_workers=FOOTER_CHECK_THREADS) as pool:
+        problems = list(pool.map(problem, files))
+    good = [f for f, p in zip(files, problems) if p is None]
+    rejected = {f: p for f, p in zip(files, problems) if p is not None}
     if good:
         # The partition is named by a hash of the path each row was read from.
         path_hash = F.substring(F.sha1(F.col("_metadata.file_path")), 1, 20)
