@@ -1,8 +1,9 @@
 """Whole-script batch runs: every loyalty or every delivery result set, written in one run.
 
-A run reads the three tables of its domain once per report (each report is its own Spark job,
-planned with column pruning and pushed-down filters, several submitted at once), writes each
-result set as Parquet under `<output_dir>/<report name>`, and returns a manifest with one row per result set: its name,
+Each result set is its own Spark job, planned with column pruning and pushed-down filters, and
+several are submitted at once; the loyalty run also shares work between result sets (see
+`loyalty_report_batch`). A run writes each result set as Parquet under
+`<output_dir>/<report name>`, and returns a manifest with one row per result set: its name,
 where it was written and how many rows it holds. Reports that define an order (member_purchases,
 top_product, changes_by_customer...) are written in that order.
 """
@@ -10,46 +11,93 @@ top_product, changes_by_customer...) are written in that order.
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealstats.operators import delivery, loyalty
-from mealstats.plans.storage import new_work_dir
+from mealstats.plans.storage import new_work_dir, remove_tree
 from mealstats.sources.tables import delivery_tables, loyalty_tables
 
 
+Derivation = tuple[str, Callable[[DataFrame], DataFrame]]
+
+
 def _write_all(
     spark: SparkSession,
     results: dict[str, Callable[[], DataFrame]],
     output_dir: str,
+    derived: dict[str, Derivation] | None = None,
+    order: list[str] | None = None,
     concurrent_jobs: int = 4,
 ) -> DataFrame:
     """Write every result set under `output_dir`, `concurrent_jobs` Spark jobs at a time.
 
     Each result set is its own job; submitting several from driver threads lets the scheduler
-    fill executors that one job's small final stages would leave idle. A failed result set
-    fails the run after the others finish. Row counts in the manifest come from the written
-    files' footers.
+    fill executors that one job's small final stages would leave idle. A `derived` result set
+    names another result set and a function of it: it is built from that set's written files,
+    as soon as they are complete, instead of from the source tables again. Any failure fails
+    the run once the other jobs have finished. The manifest lists result sets in `order`
+    (default: as given, without working sets whose names start with "_"); its row counts come
+    from the written files' footers.
     """
-
-    def write(name: str) -> str:
-        path = f"{output_dir}/{name}"
-        results[name]().write.mode("overwrite").parquet(path)
-        return path
-
-    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
-        paths = dict(zip(results, pool.map(write, results)))
+    derived = derived or {}
+
+    def path_of(name: str) -> str:
+        return f"{output_dir}/{name}"
+
+    def write(name: str, build: Callable[[], DataFrame]) -> None:
+        build().write.mode("overwrite").parquet(path_of(name))
+
+    def write_after(name: str, source: Future, derive: Callable[[DataFrame], DataFrame]) -> None:
+        source.result()
+        write(name, lambda: derive(spark.read.parquet(path_of(derived[name][0]))))
+
+    pool = ThreadPoolExecutor(max_workers=max(1, concurrent_jobs))
+    waiting = ThreadPoolExecutor(max_workers=max(1, len(derived)))
+    try:
+        futures = {name: pool.submit(write, name, build) for name, build in results.items()}
+        for name, (source, derive) in derived.items():
+            futures[name] = waiting.submit(write_after, name, futures[source], derive)
+        wait(list(futures.values()))
+        for future in futures.values():
+            future.result()
+    finally:
+        pool.shutdown()
+        waiting.shutdown()
     manifest = None
-    for name, path in paths.items():
-        counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("result_set"), F.lit(path).alias("path"), "rows"
+    for name in order or [n for n in [*results, *derived] if not n.startswith("_")]:
+        counted = spark.read.parquet(path_of(name)).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("result_set"), F.lit(path_of(name)).alias("path"), "rows"
         )
         manifest = counted if manifest is None else manifest.unionByName(counted)
     return manifest
 
 
+# Working folder of the per-customer aggregation shared by three loyalty result sets.
+FIGURES = "_customer_figures"
+
+# The loyalty result sets in the order of the original script.
+LOYALTY_RESULT_SETS = (
+    "customer_spend",
+    "visit_days",
+    "first_purchase",
+    "top_product",
+    "favorite_product",
+    "first_after_joining",
+    "last_before_joining",
+    "last_before_joining_priced",
+    "pre_membership_totals",
+    "loyalty_points",
+    "member_purchases",
+    "promo_points_total",
+    "promo_points_detail",
+    "membership_status",
+    "member_purchase_rank",
+)
+
+
 def loyalty_results(spark: SparkSession, tables_dir: str) -> dict[str, Callable[[], DataFrame]]:
     """Builders of every customer and loyalty result set, in the order of the original script."""
     t = loyalty_tables(spark, tables_dir)
@@ -94,9 +142,41 @@ def delivery_results(spark: SparkSession, tables_dir: str) -> dict[str, Callable
 def loyalty_report_batch(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every loyalty result set under `output_dir` (default: a fresh work folder)."""
+    """Write every loyalty result set under `output_dir` (default: a fresh work folder).
+
+    The run shares work between result sets that the script computes separately: spend, visit
+    days and points are projections of one per-customer aggregation, written once to a working
+    folder that the run removes at the end; the promotional total is summed from the written
+    promotional detail, and the membership flags are the written ranked flags without the rank.
+    So purchases is scanned 16 times instead of the 20 of the reports run one by one, and each
+    result equals its report run alone.
+    """
     out = output_dir or new_work_dir(spark, "reports/loyalty")
-    return _write_all(spark, loyalty_results(spark, tables_dir), out)
+    t = loyalty_tables(spark, tables_dir)
+    p, mn, mb = t.purchases, t.menu, t.members
+    results = {
+        FIGURES: lambda: loyalty.customer_figures(p, mn),
+        "first_purchase": lambda: loyalty.first_purchase(p, mn),
+        "top_product": lambda: loyalty.top_product(p, mn),
+        "favorite_product": lambda: loyalty.favorite_product(p, mn),
+        "first_after_joining": lambda: loyalty.first_after_joining(p, mb, mn),
+        "last_before_joining": lambda: loyalty.last_before_joining(p, mb, mn),
+        "last_before_joining_priced": lambda: loyalty.last_before_joining_priced(p, mb, mn),
+        "pre_membership_totals": lambda: loyalty.pre_membership_totals(p, mb, mn),
+        "member_purchases": lambda: loyalty.member_purchases(p, mn, mb),
+        "promo_points_detail": lambda: loyalty.promo_points_detail(p, mb, mn),
+        "member_purchase_rank": lambda: loyalty.member_purchase_rank(p, mn, mb),
+    }
+    derived = {
+        "customer_spend": (FIGURES, loyalty.spend_of),
+        "visit_days": (FIGURES, loyalty.visits_of),
+        "loyalty_points": (FIGURES, loyalty.points_of),
+        "promo_points_total": ("promo_points_detail", loyalty.promo_total_of),
+        "membership_status": ("member_purchase_rank", loyalty.status_of),
+    }
+    manifest = _write_all(spark, results, out, derived=derived, order=list(LOYALTY_RESULT_SETS))
+    remove_tree(spark, f"{out}/{FIGURES}")
+    return manifest
 
 
 def delivery_report_batch(

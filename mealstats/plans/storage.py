@@ -61,3 +61,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete `path` and everything under it. Only for folders the caller made in this run."""
+    fs, hpath = hadoop_fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from mealstats.jobs import reports
 from tests.oracle import bag
 
@@ -18,14 +20,15 @@ def test_delivery_batch_writes_every_result(spark, data_root, tmp_path):
         assert bag(written) == bag(build().collect())
 
 
-def test_loyalty_batch_writes_every_result(spark, data_root, tmp_path):
-    tables_dir = f"{data_root}/odd"
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_loyalty_batch_writes_every_result(spark, data_root, tmp_path, which):
+    tables_dir = f"{data_root}/{which}"
     out = str(tmp_path / "loyalty")
     manifest = {r.result_set: r.rows
                 for r in reports.loyalty_report_batch(spark, tables_dir, out).collect()}
     builders = reports.loyalty_results(spark, tables_dir)
-    assert set(manifest) == set(builders)
-    for name in ("customer_spend", "member_purchase_rank", "promo_points_detail"):
+    assert list(manifest) == list(reports.LOYALTY_RESULT_SETS) == list(builders)
+    for name, build in builders.items():
         written = spark.read.parquet(f"{out}/{name}").collect()
         assert manifest[name] == len(written)
-        assert bag(written) == bag(builders[name]().collect())
+        assert bag(written) == bag(build().collect()), name
