@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mealstats.jobs import approx as aj
 from mealstats.operators import delivery as dv
 from mealstats.operators import loyalty as ly
+from mealstats.plans.joins import lookup_join
 from mealstats.sources.tables import delivery_tables, loyalty_tables
 from tests.oracle import bag
 from tests.test_reports_vs_sql import CASES
@@ -107,3 +108,30 @@ def test_results_ignore_partitioning_and_time_zone(spark, loyalty, orders):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_hot_customer_is_split_when_members_is_not_broadcast(spark, data_root):
+    # Thresholds scaled down to test size; a large table arrives as many files, so the fact
+    # side is spread over many map tasks here too, which is what lets a partition be split.
+    confs = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in confs}
+    for k, v in confs.items():
+        spark.conf.set(k, v)
+    try:
+        t = loyalty_tables(spark, f"{data_root}/sf0.1")
+        joined = lookup_join(t.purchases.repartition(32), t.members, "customer_id", "left",
+                             max_rows=0)
+        qe = joined._jdf.queryExecution()
+        qe.toRdd().count()
+        assert "SortMergeJoin(skew=true)" in qe.executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
