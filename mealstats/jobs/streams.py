@@ -168,11 +168,24 @@ def stream_changes_by_customer(
 def stream_hourly_order_windows(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Pizzas and distinct orders per one-hour event-time window, with four days' lateness."""
+    """Pizzas and distinct orders per one-hour event-time window, with four days' lateness.
+
+    The stream appends each window to a file sink once the watermark closes it (exactly once
+    across restarts). Windows still open when the input is used up all start after the newest
+    closed window, so they are counted from the table's lines past that point (a filter on
+    order_time that Parquet statistics push into the scan) and added to the closed ones.
+    """
     work = _work(spark, work_dir, "hourly_order_windows")
     lines = io.read_stream(spark, tables_dir, "customer_orders", max_files)
-    per_order = _run_update(spark, sr.hourly_order_lines(lines), ["window_start", "order_id"], work)
-    return sr.hourly_windows(per_order)
+    closed_rows = sr.closed_hourly_windows(lines)
+    closed = _run_append(spark, closed_rows, work, "closed")
+    newest = closed.agg(F.max("window_start").cast("string")).first()[0]
+    tail = read_table(spark, tables_dir, "customer_orders")
+    if newest is not None:
+        boundary = F.lit(newest).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
+        tail = tail.where(F.col("order_time") >= boundary)
+    still_open = sr.hourly_windows(tail)
+    return closed.unionByName(still_open)
 
 
 def daily_points_refresh(

@@ -7,7 +7,8 @@ This module holds the rest:
 * exact distinct orders, kept with a streaming de-duplication instead of COUNT(DISTINCT);
 * line-to-runner matching across two streams, which Spark supports only in append mode, so the
   matched lines are stored first and aggregated by a second streaming query;
-* hourly event-time windows with a watermark, so state for old windows is dropped;
+* hourly event-time windows with a watermark, each emitted once closed, so state for old
+  windows is dropped;
 * a points table refreshed per batch by merging each batch's totals into the previous version.
 """
 
@@ -65,34 +66,48 @@ def wall_clock_instant(ts: str = "order_time"):
     )
 
 
-def hourly_order_lines(
+def wall_clock_window_start(width: str = "1 hour", ts: str = "order_time"):
+    """Start of the `width` window holding a TIMESTAMP_NTZ value, as TIMESTAMP_NTZ.
+
+    The line's own wall-clock time minus its offset into the window: both sides stay
+    TIMESTAMP_NTZ, so no session time zone (or its daylight-saving gaps) ever shifts an hour.
+    """
+    event = wall_clock_instant(ts)
+    window = F.window(event, width)
+    offset_micros = F.unix_micros(event) - F.unix_micros(window.start)
+    return F.col(ts) - F.make_dt_interval(secs=offset_micros / F.lit(1_000_000))
+
+
+def closed_hourly_windows(
     order_lines: DataFrame, lateness: str = "4 days", width: str = "1 hour"
 ) -> DataFrame:
-    """Lines per (one-hour event-time window, order) with a watermark of `lateness`.
+    """Pizzas and distinct orders per event-time window, each emitted once it is closed.
 
-    Lines with a null order_time are left out. Counting per order keeps the distinct-order
-    count exact once per-window rows are summed; state for a window is dropped once the
-    watermark passes its end.
+    Run in append mode: a window's row is emitted when the watermark (latest event time seen
+    minus `lateness`) passes its end, after which no line can change it; its state is then
+    dropped. Lines with a null order_time are left out. Lines are first counted per (window,
+    order) so that the distinct-order count is exact, then per window; both aggregations are
+    bounded by the watermark.
     """
     timed = order_lines.where(F.col("order_time").isNotNull()).withColumn(
         "__event", wall_clock_instant("order_time")
     )
     timed = timed.withWatermark("__event", lateness)
-    window = F.window("__event", width)
-    # The wall-clock window start: the line's own wall-clock time minus its offset into the
-    # window. Both sides stay TIMESTAMP_NTZ, so no session time zone (or its daylight-saving
-    # gaps) ever shifts an hour.
-    offset_micros = F.unix_micros("__event") - F.unix_micros(window.start)
-    start = F.col("order_time") - F.make_dt_interval(secs=offset_micros / F.lit(1_000_000))
-    return timed.groupBy(
-        window.alias("__w"), start.alias("window_start"), OID
-    ).agg(F.count(F.lit(1)).alias("lines")).select("window_start", OID, "lines")
-
-
-def hourly_windows(per_window_order: DataFrame) -> DataFrame:
-    """Pizzas and distinct orders per window from current per-(window, order) line counts."""
-    return per_window_order.groupBy("window_start").agg(
+    per_order = timed.groupBy(
+        F.window("__event", width).alias("__w"),
+        wall_clock_window_start(width).alias("window_start"),
+        OID,
+    ).agg(F.count(F.lit(1)).alias("lines"))
+    return per_order.groupBy("__w", "window_start").agg(
         F.sum("lines").alias("total_pizza"), F.count(OID).alias("total_orders")
+    ).select("window_start", "total_pizza", "total_orders")
+
+
+def hourly_windows(order_lines: DataFrame, width: str = "1 hour") -> DataFrame:
+    """The same figures as `closed_hourly_windows` over a batch of lines, windows open or not."""
+    timed = order_lines.where(F.col("order_time").isNotNull())
+    return timed.groupBy(wall_clock_window_start(width).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("total_pizza"), F.count_distinct(OID).alias("total_orders")
     )
 
 

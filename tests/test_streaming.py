@@ -100,6 +100,11 @@ def test_hourly_windows_match_batch_counts(spark, data_root, tmp_path):
         "FROM customer_orders WHERE order_time IS NOT NULL GROUP BY 1",
     )
     assert bag(got.collect()) == bag(want)
+    # Each closed window was emitted once, with its final figures.
+    closed = [tuple(r) for r in spark.read.parquet(f"{work}/closed").collect()]
+    assert closed
+    assert len({r[0] for r in closed}) == len(closed)
+    assert not bag(closed) - bag(want)
 
 
 def test_snapshot_plus_newer_batches_equals_batch(spark, data_root, tmp_path, monkeypatch):
