@@ -25,6 +25,7 @@ from mealstats.sources.schemas import SCHEMAS
 from mealstats.sources.tables import table_path
 
 BATCH_COL = "batch_id"
+FILES_PER_TRIGGER = 1000
 
 # Keyed state here grows with the data: distinct order ids, and both sides of a join whose rows
 # may wait without limit for a match. RocksDB keeps that state on local disk, checkpointing
@@ -49,13 +50,17 @@ def read_stream(
 ) -> DataFrame:
     """Stream the files of table `name` under `tables_dir` with its declared schema.
 
+    Each micro-batch takes at most `max_files_per_trigger` new files (default
+    FILES_PER_TRIGGER), so a first run over a large backlog commits its progress in bounded
+    steps instead of one batch that must finish before anything is checkpointed.
+
     A table stored as a folder is streamed file by file; a table stored as one file is streamed
     from its parent folder, restricted to that file name.
     """
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option(
+        "maxFilesPerTrigger", max_files_per_trigger or FILES_PER_TRIGGER
+    )
     fs, hpath = hadoop_fs(spark, path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
