@@ -38,7 +38,8 @@ def _write_all(
     fill executors that one job's small final stages would leave idle. A `derived` result set
     names another result set and a function of it: it is built from that set's written files,
     as soon as they are complete, instead of from the source tables again. Any failure fails
-    the run once the other jobs have finished. The manifest lists result sets in `order`
+    the run once the other jobs have finished. Working sets, whose names start with "_", feed
+    derived sets and are removed when the run ends. The manifest lists result sets in `order`
     (default: as given, without working sets whose names start with "_"); its row counts come
     from the written files' footers.
     """
@@ -66,6 +67,9 @@ def _write_all(
     finally:
         pool.shutdown()
         waiting.shutdown()
+        for name in [*results, *derived]:
+            if name.startswith("_"):
+                remove_tree(spark, path_of(name))
     manifest = None
     for name in order or [n for n in [*results, *derived] if not n.startswith("_")]:
         counted = spark.read.parquet(path_of(name)).agg(F.count(F.lit(1)).alias("rows")).select(
@@ -75,8 +79,10 @@ def _write_all(
     return manifest
 
 
-# Working folder of the per-customer aggregation shared by three loyalty result sets.
+# Working sets shared by several result sets; a run removes them when it ends.
 FIGURES = "_customer_figures"
+LINE_FIGURES = "_line_figures"
+DELIVERED_COUNTS = "_delivered_line_counts"
 
 # The loyalty result sets in the order of the original script.
 LOYALTY_RESULT_SETS = (
@@ -98,6 +104,21 @@ LOYALTY_RESULT_SETS = (
 )
 
 
+# The delivery result sets in the order of the original script.
+DELIVERY_RESULT_SETS = (
+    "items_ordered",
+    "unique_orders",
+    "deliveries_by_runner",
+    "delivered_by_type",
+    "ordered_by_customer_and_type",
+    "delivered_order_sizes",
+    "changes_by_customer",
+    "delivered_with_both_changes",
+    "volume_by_hour",
+    "volume_by_weekday",
+)
+
+
 def loyalty_results(spark: SparkSession, tables_dir: str) -> dict[str, Callable[[], DataFrame]]:
     """Builders of every customer and loyalty result set, in the order of the original script."""
     t = loyalty_tables(spark, tables_dir)
@@ -174,14 +195,37 @@ def loyalty_report_batch(
         "promo_points_total": ("promo_points_detail", loyalty.promo_total_of),
         "membership_status": ("member_purchase_rank", loyalty.status_of),
     }
-    manifest = _write_all(spark, results, out, derived=derived, order=list(LOYALTY_RESULT_SETS))
-    remove_tree(spark, f"{out}/{FIGURES}")
-    return manifest
+    return _write_all(spark, results, out, derived=derived, order=list(LOYALTY_RESULT_SETS))
 
 
 def delivery_report_batch(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every delivery result set under `output_dir` (default: a fresh work folder)."""
+    """Write every delivery result set under `output_dir` (default: a fresh work folder).
+
+    Shares work like `loyalty_report_batch`: items ordered and the hour and weekday volumes
+    come from one aggregation of the order lines; delivered pizzas per name, delivered order
+    sizes and changes per customer come from one count of delivered lines per (order,
+    customer, pizza, change), joined to the runner rows once. Order lines are scanned 5 times
+    instead of 9, and joined to the runner rows twice instead of four times.
+    """
     out = output_dir or new_work_dir(spark, "reports/delivery")
-    return _write_all(spark, delivery_results(spark, tables_dir), out)
+    t = delivery_tables(spark, tables_dir)
+    co, ro, pn = t.customer_orders, t.runner_orders, t.pizza_names
+    results = {
+        LINE_FIGURES: lambda: delivery.line_figures(co),
+        DELIVERED_COUNTS: lambda: delivery.delivered_line_counts(co, ro),
+        "unique_orders": lambda: delivery.unique_orders(co),
+        "deliveries_by_runner": lambda: delivery.deliveries_by_runner(ro),
+        "ordered_by_customer_and_type": lambda: delivery.ordered_by_customer_and_type(co, pn),
+        "delivered_with_both_changes": lambda: delivery.delivered_with_both_changes(co, ro),
+    }
+    derived = {
+        "items_ordered": (LINE_FIGURES, delivery.items_of),
+        "volume_by_hour": (LINE_FIGURES, delivery.hours_of),
+        "volume_by_weekday": (LINE_FIGURES, delivery.weekdays_of),
+        "delivered_by_type": (DELIVERED_COUNTS, lambda c: delivery.types_of(c, pn)),
+        "delivered_order_sizes": (DELIVERED_COUNTS, delivery.sizes_of),
+        "changes_by_customer": (DELIVERED_COUNTS, delivery.changes_of),
+    }
+    return _write_all(spark, results, out, derived=derived, order=list(DELIVERY_RESULT_SETS))
