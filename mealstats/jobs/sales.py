@@ -30,3 +30,9 @@ def member_cohort_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """See `mealstats.operators.sales.member_cohort_spend`."""
     t = loyalty_tables(spark, tables_dir)
     return sales.member_cohort_spend(t.purchases, t.members, t.menu)
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See `mealstats.operators.sales.customer_retention`."""
+    t = loyalty_tables(spark, tables_dir)
+    return sales.customer_retention(t.purchases)

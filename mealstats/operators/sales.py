@@ -120,3 +120,50 @@ LEFT JOIN menu m ON p.product_id = m.product_id
 WHERE b.join_date IS NOT NULL AND p.order_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def customer_retention(purchases: DataFrame) -> DataFrame:
+    """Customers still buying N calendar months after their first purchase month.
+
+    A customer's cohort is the month of their first dated purchase; for every cohort and every
+    months_since_first with any buyer, active_customers counts the cohort's customers who
+    bought that month, and cohort_customers the cohort's size (its month-0 count). Rows with a
+    null customer_id or order_date are left out. Purchases are reduced to distinct (customer,
+    month) pairs first, so the window that finds each customer's first month holds at most one
+    row per calendar month, however much a house account buys.
+    """
+    months = (
+        purchases.where(F.col(CID).isNotNull() & F.col(DATE).isNotNull())
+        .select(CID, month_start(DATE).alias("month"))
+        .distinct()
+    )
+    first = F.min("month").over(Window.partitionBy(CID))
+    cohorts = months.select(
+        first.alias("cohort_month"),
+        months_between_months(first, "month").alias("months_since_first"),
+    )
+    active = cohorts.groupBy("cohort_month", "months_since_first").agg(
+        F.count(F.lit(1)).alias("active_customers")
+    )
+    # The window runs over the aggregate: one row per month since the cohort began.
+    month0 = F.when(F.col("months_since_first") == 0, F.col("active_customers"))
+    size = F.max(month0).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_customers", size)
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH months AS (
+    SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+    FROM purchases WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+), c AS (
+    SELECT month, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM months
+), a AS (
+    SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER)
+               AS months_since_first,
+           COUNT(*) AS active_customers
+    FROM c GROUP BY 1, 2
+)
+SELECT a.cohort_month, a.months_since_first, a.active_customers,
+       s.active_customers AS cohort_customers
+FROM a JOIN a s ON s.cohort_month = a.cohort_month AND s.months_since_first = 0
+"""

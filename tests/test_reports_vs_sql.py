@@ -142,6 +142,10 @@ CASES = {
         sj.member_cohort_spend, sa.MEMBER_COHORT_SPEND_SQL,
         "cohort_month:date,months_since_join:int,active_members:bigint,units:bigint,"
         "spend:bigint"),
+    "customer_retention": (
+        sj.customer_retention, sa.CUSTOMER_RETENTION_SQL,
+        "cohort_month:date,months_since_first:int,active_customers:bigint,"
+        "cohort_customers:bigint"),
     "purchases_quality_report": (
         qj.purchases_quality_report, q.PURCHASES_QUALITY_REPORT_SQL,
         "check_name:string,bad_rows:bigint,total_rows:bigint"),
@@ -205,3 +209,19 @@ def test_visit_gaps_on_small_rows(spark):
     purchases = spark.createDataFrame(rows, "customer_id bigint, order_date date, product_id bigint")
     got = {r.customer_id: tuple(r)[1:] for r in lo.visit_gaps(purchases).collect()}
     assert got == {1: (3, 5.0, 7), 2: (1, None, None), None: (2, 1.0, 1)}
+
+
+def test_customer_retention_on_small_rows(spark):
+    import datetime as dt
+    d = dt.date
+    # Made-up purchases: customer 1 returns in months 1 and 3, customer 2 only once, customer 3
+    # starts a month later; a null customer and a null date are left out.
+    rows = [(1, d(2021, 1, 5), 1), (1, d(2021, 1, 20), 2), (1, d(2021, 2, 1), 1),
+            (1, d(2021, 4, 30), 1), (2, d(2021, 1, 31), 3), (3, d(2021, 2, 14), 1),
+            (3, d(2021, 3, 1), 1), (None, d(2021, 1, 1), 1), (4, None, 1)]
+    purchases = spark.createDataFrame(rows, "customer_id bigint, order_date date, product_id bigint")
+    got = {(r.cohort_month, r.months_since_first): (r.active_customers, r.cohort_customers)
+           for r in sa.customer_retention(purchases).collect()}
+    assert got == {(d(2021, 1, 1), 0): (2, 2), (d(2021, 1, 1), 1): (1, 2),
+                   (d(2021, 1, 1), 3): (1, 2), (d(2021, 2, 1), 0): (1, 1),
+                   (d(2021, 2, 1), 1): (1, 1)}
