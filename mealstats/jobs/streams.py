@@ -128,40 +128,65 @@ def stream_deliveries_by_runner(
     return _run_update(spark, delivery.deliveries_by_runner(runs), ["runner_id"], work)
 
 
+def _run_summed(
+    spark: SparkSession,
+    rows: DataFrame,
+    summarize,
+    keys: Sequence[str],
+    work: str,
+    step: str = "result",
+) -> DataFrame:
+    schema = summarize(spark.createDataFrame([], rows.schema)).schema
+    result_dir = f"{work}/{step}"
+    io.start_summary_query(
+        rows, summarize, result_dir, f"{work}/checkpoints/{step}"
+    ).awaitTermination()
+    io.compact(spark, result_dir, keys, schema, COMPACT_AFTER_BATCHES, summed=True)
+    return io.read_current(spark, result_dir, keys, schema, summed=True)
+
+
 def _matched(
-    spark: SparkSession, tables_dir: str, work: str, max_files: int | None, *cols: str
+    spark: SparkSession, tables_dir: str, max_files: int | None, *cols: str
 ) -> DataFrame:
-    """Stream delivered lines matched across the two streams, then stream the stored matches."""
+    """Lines of delivered orders, matched across the order-line and runner streams."""
     lines = io.read_stream(spark, tables_dir, "customer_orders", max_files)
     runs = io.read_stream(spark, tables_dir, "runner_orders", max_files)
-    matched = sr.matched_delivered_lines(lines, runs, *cols)
-    schema = matched.schema
-    io.start_append_query(
-        matched, f"{work}/matched", f"{work}/checkpoints/matched"
-    ).awaitTermination()
-    return spark.readStream.schema(schema).parquet(f"{work}/matched")
+    return sr.matched_delivered_lines(lines, runs, *cols)
 
 
 def stream_delivered_by_type(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Running `delivered_by_type` from streamed order lines joined to streamed runner rows."""
+    """Running `delivered_by_type` from streamed order lines joined to streamed runner rows.
+
+    Each micro-batch's new matches are counted per pizza name and stored; the result is the
+    sum of those counts.
+    """
     work = _work(spark, work_dir, "delivered_by_type")
-    matched = _matched(spark, tables_dir, work, max_files, "pizza_id")
-    named = named_lines(matched, read_table(spark, tables_dir, "pizza_names"))
-    agg = named.groupBy(F.col("__label").alias("selection")).agg(
-        F.count("pizza_id").alias("delivered_pizza_count")
-    )
-    return _run_update(spark, agg, ["selection"], work)
+    matched = _matched(spark, tables_dir, max_files, "pizza_id")
+    pizza_names = read_table(spark, tables_dir, "pizza_names")
+
+    def per_name(batch: DataFrame) -> DataFrame:
+        return (
+            named_lines(batch, pizza_names)
+            .groupBy(F.col("__label").alias("selection"))
+            .agg(F.count("pizza_id").alias("delivered_pizza_count"))
+        )
+
+    return _run_summed(spark, matched, per_name, ["selection"], work)
 
 
 def stream_changes_by_customer(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Running `changes_by_customer` from streamed order lines joined to streamed runner rows."""
+    """Running `changes_by_customer` from streamed order lines joined to streamed runner rows.
+
+    Each micro-batch's new matches are counted per customer and stored; the result is the sum
+    of those counts, sorted by customer.
+    """
     work = _work(spark, work_dir, "changes_by_customer")
-    matched = _matched(spark, tables_dir, work, max_files, "customer_id", "exclusions", "extras")
-    current = _run_update(spark, sr.changes_per_customer(matched), ["customer"], work)
+    matched = _matched(spark, tables_dir, max_files, "customer_id", "exclusions", "extras")
+    current = _run_summed(spark, matched, sr.changes_per_customer, ["customer"], work)
     return current.orderBy("customer")
 
 

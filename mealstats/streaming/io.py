@@ -3,7 +3,8 @@
 Sources are Parquet folders read with the declared schema; each new file is picked up once and
 the offsets live in the query's checkpoint, so a restarted query continues where it stopped.
 
-Results of running aggregations are kept as a table of per-batch updates: every micro-batch
+Results of running aggregations are kept as a table of per-batch updates (for append-only
+streams such as stream-stream joins, per-batch summaries that add up): every micro-batch
 writes the rows its aggregation changed (update output mode, so each row carries the key's
 running total) into a folder named by the batch id. Replaying a batch after a failure rewrites
 the same folder with the same rows, so nothing is lost or counted twice. The current result is
@@ -13,7 +14,7 @@ the same exactly-once guarantee.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +92,36 @@ def start_update_query(
     return writer.start()
 
 
+def start_summary_query(
+    rows: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    result_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Summarize each micro-batch of an append-only stream and store the summary by batch id.
+
+    For streams Spark can only emit in append mode, such as stream-stream joins: instead of
+    storing every output row and aggregating them again in a second query, each micro-batch's
+    rows are aggregated as a batch DataFrame (`summarize`) and only the per-key counts are
+    kept. A replayed batch rewrites its own folder, so nothing is lost or counted twice; read
+    the result with `read_current(..., summed=True)`.
+    """
+    use_disk_state(rows.sparkSession)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        summarize(batch).write.mode("overwrite").parquet(f"{result_dir}/{BATCH_COL}={batch_id}")
+
+    writer = (
+        rows.writeStream.outputMode("append")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def start_append_query(
     rows: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -121,13 +152,19 @@ def _ids(spark: SparkSession, path: str, prefix: str, complete_only: bool = Fals
 
 
 def read_current(
-    spark: SparkSession, result_dir: str, keys: Sequence[str], schema: T.StructType
+    spark: SparkSession,
+    result_dir: str,
+    keys: Sequence[str],
+    schema: T.StructType,
+    summed: bool = False,
 ) -> DataFrame:
     """The current result: for every key, the row from the newest batch that updated it.
 
-    Starts from the newest complete snapshot (see `compact`) and reads only the batches stored
-    after it, which partition pruning on the batch id skips to. Null keys form one key. Without
-    stored batches the result is empty.
+    With `summed`, stored batches hold per-batch counts instead of running totals (see
+    `start_summary_query`) and the current value of each key is their sum. Starts from the
+    newest complete snapshot (see `compact`) and reads only the batches stored after it, which
+    partition pruning on the batch id skips to. Null keys form one key. Without stored batches
+    the result is empty.
     """
     keys = list(keys)
     snaps = _ids(spark, f"{result_dir}/{SNAPSHOTS}", "upto", complete_only=True)
@@ -146,11 +183,14 @@ def read_current(
         return spark.createDataFrame([], schema)
     updates = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [f.name for f in schema if f.name not in keys]
-    newest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__v")
-    latest = updates.groupBy(*keys).agg(newest) if keys else updates.agg(newest)
-    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values]).select(
-        *[F.col(f.name).cast(f.dataType) for f in schema]
-    )
+    if summed:
+        totals = [F.sum(v).alias(v) for v in values]
+        latest = updates.groupBy(*keys).agg(*totals) if keys else updates.agg(*totals)
+    else:
+        newest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__v")
+        latest = updates.groupBy(*keys).agg(newest) if keys else updates.agg(newest)
+        latest = latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
+    return latest.select(*[F.col(f.name).cast(f.dataType) for f in schema])
 
 
 def compact(
@@ -159,6 +199,7 @@ def compact(
     keys: Sequence[str],
     schema: T.StructType,
     min_batches: int = 8,
+    summed: bool = False,
 ) -> bool:
     """Snapshot the current result once `min_batches` batches are stored after the last snapshot.
 
@@ -171,7 +212,7 @@ def compact(
     newer = [b for b in _ids(spark, result_dir, BATCH_COL) if not snaps or b > snaps[-1]]
     if len(newer) < max(1, min_batches):
         return False
-    current = read_current(spark, result_dir, keys, schema)
+    current = read_current(spark, result_dir, keys, schema, summed)
     current.write.mode("overwrite").parquet(f"{result_dir}/{SNAPSHOTS}/upto={newer[-1]}")
     return True
 

@@ -107,21 +107,23 @@ def test_hourly_windows_match_batch_counts(spark, data_root, tmp_path):
     assert not bag(closed) - bag(want)
 
 
-def test_snapshot_plus_newer_batches_equals_batch(spark, data_root, tmp_path, monkeypatch):
+@pytest.mark.parametrize("name", ["customer_spend", "changes_by_customer"])
+def test_snapshot_plus_newer_batches_equals_batch(spark, data_root, tmp_path, monkeypatch, name):
     src = f"{data_root}/odd"
     incoming = str(tmp_path / "incoming")
     work = str(tmp_path / "work")
+    job, batch_job = CASES[name]
     later = _stage(spark, src, incoming, parts=3, first=1)
     monkeypatch.setattr(streams, "COMPACT_AFTER_BATCHES", 1)
-    streams.stream_customer_spend(spark, incoming, work, max_files=1)
+    job(spark, incoming, work, max_files=1)
     from mealstats.streaming.io import SNAPSHOTS
     from mealstats.plans.storage import list_dirs
     assert list_dirs(spark, f"{work}/result/{SNAPSHOTS}") == ["upto=0"]
     for write in later:
         write()
     monkeypatch.setattr(streams, "COMPACT_AFTER_BATCHES", 100)
-    got = streams.stream_customer_spend(spark, incoming, work, max_files=1)
+    got = job(spark, incoming, work, max_files=1)
     assert list_dirs(spark, f"{work}/result/{SNAPSHOTS}") == ["upto=0"]
     full = str(tmp_path / "full")
     _full_copy(spark, src, full)
-    assert bag(got.collect()) == bag(lj.customer_spend(spark, full).collect())
+    assert bag(got.collect()) == bag(batch_job(spark, full).collect())
