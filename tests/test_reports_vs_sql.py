@@ -225,3 +225,22 @@ def test_customer_retention_on_small_rows(spark):
     assert got == {(d(2021, 1, 1), 0): (2, 2), (d(2021, 1, 1), 1): (1, 2),
                    (d(2021, 1, 1), 3): (1, 2), (d(2021, 2, 1), 0): (1, 1),
                    (d(2021, 2, 1), 1): (1, 1)}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_pivot_equals_long_form(spark, data_root, which):
+    tables_dir = f"{data_root}/{which}"
+    wide = dj.ordered_by_customer_pivot(spark, tables_dir)
+    long = dj.ordered_by_customer_and_type(spark, tables_dir).collect()
+    names = spark.read.parquet(f"{tables_dir}/pizza_names.parquet").collect()
+    labels = sorted({None if r.pizza_name is None else r.pizza_name[:4000] for r in names},
+                    key=lambda v: (v is not None, (v or "").encode()))
+    assert wide.columns[0] == "customer_id" and len(wide.columns) == len(labels) + 1
+    assert len({c.lower() for c in wide.columns}) == len(wide.columns)
+    counts = {(r.customer_id, r.pizza_name): r.number_sold for r in long}
+    expected = {
+        cid: tuple(counts.get((cid, label), 0) for label in labels)
+        for cid in {cid for cid, _ in counts}
+    }
+    got = {r[0]: tuple(r[1:]) for r in wide.collect()}
+    assert got == expected
