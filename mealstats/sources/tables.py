@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -42,31 +42,50 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(declared).parquet(path)
 
 
-@dataclass(frozen=True)
-class LoyaltyTables:
-    purchases: DataFrame
-    menu: DataFrame
-    members: DataFrame
+class _Tables:
+    """Tables of one domain under a folder, each read (and checked) when first used."""
 
+    def __init__(self, spark: SparkSession, tables_dir: str) -> None:
+        self._spark = spark
+        self._dir = tables_dir
 
-@dataclass(frozen=True)
-class DeliveryTables:
-    customer_orders: DataFrame
-    runner_orders: DataFrame
-    pizza_names: DataFrame
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._dir, name)
+
+
+class LoyaltyTables(_Tables):
+    @cached_property
+    def purchases(self) -> DataFrame:
+        return self._read("purchases")
+
+    @cached_property
+    def menu(self) -> DataFrame:
+        return self._read("menu")
+
+    @cached_property
+    def members(self) -> DataFrame:
+        return self._read("members")
+
+
+class DeliveryTables(_Tables):
+    @cached_property
+    def customer_orders(self) -> DataFrame:
+        return self._read("customer_orders")
+
+    @cached_property
+    def runner_orders(self) -> DataFrame:
+        return self._read("runner_orders")
+
+    @cached_property
+    def pizza_names(self) -> DataFrame:
+        return self._read("pizza_names")
 
 
 def loyalty_tables(spark: SparkSession, tables_dir: str) -> LoyaltyTables:
-    return LoyaltyTables(
-        purchases=read_table(spark, tables_dir, "purchases"),
-        menu=read_table(spark, tables_dir, "menu"),
-        members=read_table(spark, tables_dir, "members"),
-    )
+    """purchases, menu and members under `tables_dir`, each read when first used."""
+    return LoyaltyTables(spark, tables_dir)
 
 
 def delivery_tables(spark: SparkSession, tables_dir: str) -> DeliveryTables:
-    return DeliveryTables(
-        customer_orders=read_table(spark, tables_dir, "customer_orders"),
-        runner_orders=read_table(spark, tables_dir, "runner_orders"),
-        pizza_names=read_table(spark, tables_dir, "pizza_names"),
-    )
+    """customer_orders, runner_orders and pizza_names under `tables_dir`, read when first used."""
+    return DeliveryTables(spark, tables_dir)
