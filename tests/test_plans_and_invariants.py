@@ -135,3 +135,11 @@ def test_hot_customer_is_split_when_members_is_not_broadcast(spark, data_root):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_open_window_tail_filter_reaches_the_scan(spark, data_root):
+    from mealstats.streaming import reports as sr
+    lines = delivery_tables(spark, f"{data_root}/sf0.01").customer_orders
+    boundary = F.lit("2023-12-27 22:00:00").cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
+    plan = _plan(sr.hourly_windows(lines.where(F.col("order_time") >= boundary)))
+    assert "GreaterThanOrEqual(order_time,2023-12-27T23:00)" in plan
