@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from mealstats.operators import delivery, loyalty
 from mealstats.operators.delivery import named_lines
+from mealstats.plans.joins import BROADCAST_MAX_ROWS, fits_in_rows
 from mealstats.plans.storage import new_work_dir
 from mealstats.sources.tables import read_table
 from mealstats.streaming import io
@@ -165,10 +166,11 @@ def stream_delivered_by_type(
     work = _work(spark, work_dir, "delivered_by_type")
     matched = _matched(spark, tables_dir, max_files, "pizza_id")
     pizza_names = read_table(spark, tables_dir, "pizza_names")
+    small = fits_in_rows(pizza_names, BROADCAST_MAX_ROWS)  # once, not once per micro-batch
 
     def per_name(batch: DataFrame) -> DataFrame:
         return (
-            named_lines(batch, pizza_names)
+            named_lines(batch, pizza_names, broadcast=small)
             .groupBy(F.col("__label").alias("selection"))
             .agg(F.count("pizza_id").alias("delivered_pizza_count"))
         )

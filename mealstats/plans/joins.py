@@ -26,6 +26,7 @@ def lookup_join(
     on: str | list[str],
     how: str = "inner",
     max_rows: int = BROADCAST_MAX_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Join a large `fact` frame to a `lookup` frame keyed by `on`.
 
@@ -33,7 +34,11 @@ def lookup_join(
     fact side is never shuffled for it. Otherwise the plain join is left to the planner: a
     sort-merge join whose hot fact keys adaptive execution splits into several tasks. `fact`
     stays on the left so that left joins keep all of its rows and skew on it can be split.
+    A caller that joins the same lookup many times (once per micro-batch) checks it once with
+    `fits_in_rows` and passes the answer as `broadcast`.
     """
-    if fits_in_rows(lookup, max_rows):
+    if broadcast is None:
+        broadcast = fits_in_rows(lookup, max_rows)
+    if broadcast:
         lookup = F.broadcast(lookup)
     return fact.join(lookup, on, how)
