@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealstats.llm.benchmarks import benchmark_matches
 from mealstats.llm.licenses import scan_licenses
+from mealstats.llm.lines import without_repeated_chunks
+from mealstats.llm.minhash import near_duplicate_classes
 from mealstats.llm.packing import pack_documents
 from mealstats.llm.quality import judge_quality, rules_from_labels
 from mealstats.llm.sharding import shard_of, write_shuffled_shards
+from mealstats.llm.urls import judge_urls
 from mealstats.llm.warc import read_archives, write_archives
 from mealstats.plans.storage import new_work_dir
 
 SHARDS = 8
+# Rules that overrule each other by length, and a domain of link farms.
+ALLOW_RULES = ["com/", "www.example.com/en/"]
+BLOCK_RULES = ["example.com/en/", "net/es/", "net/fr/"]
+BLOCKED_DOMAINS = ["spam-farm.example.org/"]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -93,3 +101,27 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         failed.alias("base_failed"),
         (~failed & F.col("kept")).alias("kept"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which benchmark items stand in which documents."""
+    return benchmark_matches(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicate texts that every document belongs to."""
+    return near_duplicate_classes(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document has, and what was removed."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return without_repeated_chunks(docs).select(F.col("row.doc_id").alias("doc_id"), "text", "removed")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its URL, and the rule that decided."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, ALLOW_RULES, BLOCK_RULES + BLOCKED_DOMAINS)
+    rule = F.when(F.col("rule").isin(ALLOW_RULES + BLOCK_RULES), F.col("rule"))
+    return judged.select(F.col("row.page_id").alias("page_id"), "host", "path", rule.alias("rule"), "verdict")
