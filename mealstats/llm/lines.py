@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from mealstats.llm.storage import saved
 
 WINDOW = 2
-# On average one in so many lines ends a chunk.
+# One in so many lines can end a chunk; a chunk has two lines at least.
 BORDER_EVERY = 3
 # A line of so many words is a passage, and a chunk of its own.
 PASSAGE_WORDS = 25
@@ -40,7 +40,7 @@ def chunk_lines(text: str) -> list[tuple[int, int]]:
         rolling = 0
         for h in hashes:
             rolling = (rolling * 0x9E3779B97F4A7C15 + h) & (2**64 - 1)
-        if len(hashes) == WINDOW and (rolling >> 32) % BORDER_EVERY == 0:
+        if i > start and len(hashes) == WINDOW and (rolling >> 32) % BORDER_EVERY == 0:
             chunks.append((start, i + 1))
             start = i + 1
     return [*chunks, (start, len(lines))] if start < len(lines) else chunks

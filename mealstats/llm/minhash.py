@@ -287,11 +287,11 @@ def without_near_duplicates(
 
     Rows with a null id are all kept; of rows that repeat an id, one is kept.
     """
-    classes = near_duplicate_classes(docs, id_col, text_col, similarity)
-    dropped = saved(
-        classes.where(F.col(id_col) != F.col("class_id")).select(F.col(id_col)).distinct(), "dropped"
-    )
-    kept = docs.join(dropped, id_col, "left_anti")
-    return kept.where(F.col(id_col).isNull()).union(
-        kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
-    )
+    classes = saved(near_duplicate_classes(docs, id_col, text_col, similarity), "document_classes")
+    classes = classes.where(F.col(id_col).isNotNull())
+    leading = F.col(id_col) == F.col("class_id")
+    times = classes.groupBy(id_col).agg(F.count("*").alias("times"), F.max(leading).alias("leads"))
+    others = saved(times.where("times > 1 OR NOT leads"), "not_single")
+    repeated = others.where("leads").select(id_col)
+    once = docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
+    return docs.join(others, id_col, "left_anti").union(once)

@@ -10,6 +10,7 @@ from mealstats.llm.licenses import scan_licenses
 from mealstats.llm.lines import without_repeated_chunks
 from mealstats.llm.minhash import near_duplicate_classes
 from mealstats.llm.packing import pack_documents
+from mealstats.llm.personal import KINDS, find_personal_data
 from mealstats.llm.quality import judge_quality, rules_from_labels
 from mealstats.llm.sharding import shard_of, write_shuffled_shards
 from mealstats.llm.urls import judge_urls
@@ -125,3 +126,26 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = judge_urls(pages, ALLOW_RULES, BLOCK_RULES + BLOCKED_DOMAINS)
     rule = F.when(F.col("rule").isin(ALLOW_RULES + BLOCK_RULES), F.col("rule"))
     return judged.select(F.col("row.page_id").alias("page_id"), "host", "path", rule.alias("rule"), "verdict")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails, IP addresses, card and phone numbers in every document.
+
+    Counts and the digest cover what the patterns find; `spans` also has what the tagger adds.
+    """
+    found = find_personal_data(_table(spark, tables_dir, "documents"))
+    by_kind = F.array(*(F.lit(k) for k in KINDS))
+
+    def listed(spans: Column) -> Column:
+        keyed = F.transform(spans, lambda s: F.struct(
+            F.array_position(by_kind, s["kind"]), s["start"], s["end"],
+            F.concat_ws(":", s["kind"], s["start"], s["end"]).alias("text"),
+        ))
+        return F.array_join(F.transform(F.array_sort(keyed), lambda s: s["text"]), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("patterns", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS),
+        F.sha2(listed(F.col("patterns")), 256).alias("base_sha256"),
+        listed(F.concat("patterns", "tagged")).alias("spans"),
+    )
