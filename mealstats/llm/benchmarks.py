@@ -70,14 +70,19 @@ def fingerprint_blocks(print_: Column) -> Column:
     ))
 
 
-def similarity(a: Column, b: Column) -> Column:
-    """Weighted Jaccard similarity of the shingles of two word lists of at least SHINGLE words."""
-    shingles = [F.when(F.size(w) >= SHINGLE, _shingles(w)).otherwise(F.array().cast("array<string>")) for w in (a, b)]
-    times = lambda s, i: F.size(F.filter(shingles[i], lambda x: x == s))
+def with_similarity(pairs: DataFrame) -> DataFrame:
+    """Add the weighted Jaccard similarity of the shingles of `words` and `item_words`."""
+    none = F.array().cast("array<string>")
+    for words, shingles in (("words", "a"), ("item_words", "b")):
+        column = F.when(F.size(words) >= SHINGLE, _shingles(F.col(words))).otherwise(none)
+        pairs = pairs.withColumn(shingles, column)
+    times = lambda s, column: F.size(F.filter(column, lambda x: x == s))
     shared = F.aggregate(
-        F.array_intersect(*shingles), F.lit(0), lambda acc, s: acc + F.least(times(s, 0), times(s, 1))
+        F.array_intersect("a", "b"), F.lit(0), lambda acc, s: acc + F.least(times(s, "a"), times(s, "b"))
+    )
+    return pairs.withColumn("shared", shared).withColumn(
+        "similarity", F.col("shared") / (F.size("a") + F.size("b") - F.col("shared"))
     )
-    return shared / (F.size(shingles[0]) + F.size(shingles[1]) - shared)
 
 
 def _find(docs: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
@@ -108,9 +113,9 @@ def _find(docs: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame
     pairs = windows.withColumn("part", F.explode(fingerprint_blocks(F.col("print")))).join(
         blocks, ["length", "part"]
     )
+    near = pairs.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
     return (
-        pairs.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .withColumn("similarity", similarity(F.col("words"), F.col("item_words")))
+        with_similarity(near)
         .where(F.col("similarity") >= min_similarity)
         .select("id", "item_id", "start", "similarity")
     )
