@@ -114,11 +114,9 @@ def _find(docs: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame
         blocks, ["length", "part"]
     )
     near = pairs.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    return (
-        with_similarity(near)
-        .where(F.col("similarity") >= min_similarity)
-        .select("id", "item_id", "start", "similarity")
-    )
+    # Written before it is filtered: a filter would be moved below and build shingles again and again.
+    compared = with_similarity(near).select("id", "item_id", "start", "similarity")
+    return saved(compared, "compared_windows").where(F.col("similarity") >= min_similarity)
 
 
 def benchmark_matches(

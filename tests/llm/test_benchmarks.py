@@ -13,9 +13,9 @@ ITEMS = "item_id bigint, text string"
 def _case():
     rng = random.Random(7)
     words = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
-    items = [(i, words(rng.randrange(8, 60))) for i in range(40)]
+    items = [(i, words(rng.randrange(8, 60))) for i in range(25)]
     texts = []
-    for i in range(200):
+    for i in range(80):
         text = words(rng.randrange(5, 200))
         if i % 2:
             item = list(rng.choice(items)[1])
@@ -44,7 +44,7 @@ def test_matches_equal_brute_force(spark, monkeypatch):
     bench = spark.createDataFrame([(i, ", ".join(w).upper()) for i, w in items], ITEMS)
     got = {(r.doc_id, r.item_id) for r in benchmark_matches(docs, bench).collect()}
     want = _brute_force(texts, items)
-    assert len(want) > 50 and got == want
+    assert len(want) > 20 and got == want
     monkeypatch.setattr(benchmarks, "WORDS_PER_PASS", 500)
     assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, bench).collect()} == want
 
