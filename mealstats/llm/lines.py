@@ -90,14 +90,15 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("times > 1").drop("times"),
         "repeated_chunks",
     )
-    found = saved(_chunks(docs, True).join(originals, "key"), "chunk_texts")
+    # What repeats grows with the corpus, so neither this join nor the next ones are broadcast joins.
+    found = saved(_chunks(docs, True).join(originals.hint("merge"), "key"), "chunk_texts")
     is_original = F.struct("id", "first") == F.col("original")
     kept = saved(
         found.where(is_original).select("key", F.col("chunk").alias("original_chunk")).dropDuplicates(["key"]),
         "original_chunks",
     )
     return (
-        found.where(~is_original).join(kept, "key").where("chunk = original_chunk")
+        found.where(~is_original).join(kept.hint("merge"), "key").where("chunk = original_chunk")
         .select("id", "first", "last", F.col("original.id").alias("original"))
     )
 
@@ -132,7 +133,7 @@ def without_repeated_chunks(
     )
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
     text = F.col("row")[text_col]
-    return rows.join(removed, "id", "left").select(
+    return rows.join(removed.hint("merge"), "id", "left").select(
         "row",
         F.when(F.col("removed").isNull(), text).otherwise(_without_lines(text, "removed")).alias("text"),
         "removed",
