@@ -7,7 +7,9 @@ REPORT is the name of a job function in `mealstats.jobs` (for example `promo_poi
 `runner_delivery_summary` or `stream_customer_spend`). TABLES_DIR holds one `<table>.parquet`
 file or folder per table. The result is written to OUTPUT_DIR, replacing what was there. A
 streaming job keeps its checkpoint and stored result in `--work-dir`, so running it again with
-the same folder resumes where the last run stopped.
+the same folder resumes where the last run stopped. A loading job adds to the table in OUTPUT_DIR,
+and a whole-script run writes its result sets there. `--set NAME=VALUE` sets a report's parameter,
+such as `--set as_of=2021-02-28` or `--set bonus_name=ramen`.
 """
 
 from __future__ import annotations
@@ -56,6 +58,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output_dir", nargs="?")
     parser.add_argument("--work-dir", help="checkpoint and state folder of a streaming job")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="options",
+                        help="a parameter of the report; may be repeated")
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -69,9 +73,16 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown report {args.report!r}; see --list")
     spark = SparkSession.builder.appName(f"mealstats {args.report}").getOrCreate()
     fn = available[args.report]
+    takes = inspect.signature(fn).parameters
     kwargs = {}
-    if args.work_dir and "work_dir" in inspect.signature(fn).parameters:
+    for name, _, value in (option.partition("=") for option in args.options):
+        kwargs[name] = int(value) if value.lstrip("-").isdigit() else value
+    if args.work_dir and "work_dir" in takes:
         kwargs["work_dir"] = args.work_dir
+    for target in ("table_dir", "output_dir", "quarantine_dir"):
+        if target in takes:  # the job writes there itself
+            fn(spark, args.tables_dir, **kwargs, **{target: args.output_dir})
+            return 0
     fn(spark, args.tables_dir, **kwargs).write.mode("overwrite").parquet(args.output_dir)
     return 0
 

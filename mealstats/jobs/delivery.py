@@ -84,10 +84,10 @@ def volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.volume_by_hour(t.customer_orders)
 
 
-def volume_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+def volume_by_weekday(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """See `mealstats.operators.delivery.volume_by_weekday`."""
     t = delivery_tables(spark, tables_dir)
-    return delivery.volume_by_weekday(t.customer_orders)
+    return delivery.volume_by_weekday(t.customer_orders, **options)
 
 
 def volume_by_true_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,10 +36,10 @@ def first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loyalty.first_purchase(t.purchases, t.menu)
 
 
-def top_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_product(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """See `mealstats.operators.loyalty.top_product`."""
     t = loyalty_tables(spark, tables_dir)
-    return loyalty.top_product(t.purchases, t.menu)
+    return loyalty.top_product(t.purchases, t.menu, **options)
 
 
 def favorite_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,10 +78,10 @@ def pre_membership_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loyalty.pre_membership_units(t.purchases, t.members, t.menu)
 
 
-def loyalty_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def loyalty_points(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """See `mealstats.operators.loyalty.loyalty_points`."""
     t = loyalty_tables(spark, tables_dir)
-    return loyalty.loyalty_points(t.purchases, t.menu)
+    return loyalty.loyalty_points(t.purchases, t.menu, **options)
 
 
 def member_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,22 +90,22 @@ def member_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loyalty.member_purchases(t.purchases, t.menu, t.members)
 
 
-def promo_points_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+def promo_points_total(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """See `mealstats.operators.loyalty.promo_points_total`."""
     t = loyalty_tables(spark, tables_dir)
-    return loyalty.promo_points_total(t.purchases, t.members, t.menu)
+    return loyalty.promo_points_total(t.purchases, t.members, t.menu, **options)
 
 
-def promo_points_through_month_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+def promo_points_through_month_end(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """See `mealstats.operators.loyalty.promo_points_through_month_end`."""
     t = loyalty_tables(spark, tables_dir)
-    return loyalty.promo_points_through_month_end(t.purchases, t.members, t.menu)
+    return loyalty.promo_points_through_month_end(t.purchases, t.members, t.menu, **options)
 
 
-def promo_points_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+def promo_points_detail(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """See `mealstats.operators.loyalty.promo_points_detail`."""
     t = loyalty_tables(spark, tables_dir)
-    return loyalty.promo_points_detail(t.purchases, t.members, t.menu)
+    return loyalty.promo_points_detail(t.purchases, t.members, t.menu, **options)
 
 
 def membership_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,10 +120,10 @@ def member_purchase_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loyalty.member_purchase_rank(t.purchases, t.menu, t.members)
 
 
-def customer_loyalty_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_loyalty_summary(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """See `mealstats.operators.loyalty.customer_loyalty_summary`."""
     t = loyalty_tables(spark, tables_dir)
-    return loyalty.customer_loyalty_summary(t.purchases, t.menu, t.members)
+    return loyalty.customer_loyalty_summary(t.purchases, t.menu, t.members, **options)
 
 
 def member_conversion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def member_conversion_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return loyalty.member_conversion_summary(t.purchases, t.members, t.menu)
 
 
-def monthly_points_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_points_statement(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """See `mealstats.operators.loyalty.monthly_points_statement`."""
     t = loyalty_tables(spark, tables_dir)
-    return loyalty.monthly_points_statement(t.purchases, t.members, t.menu)
+    return loyalty.monthly_points_statement(t.purchases, t.members, t.menu, **options)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealstats.functions.calendar import month_start, months_between_months
+from mealstats.operators.loyalty import daily_units
 from mealstats.plans.joins import lookup_join
 
 CID, DATE, PID = "customer_id", "order_date", "product_id"
@@ -97,15 +98,16 @@ def member_cohort_spend(purchases: DataFrame, members: DataFrame, menu: DataFram
     distinct customers; spend sums priced rows and is 0 when nothing adds.
     """
     joined = members.where(F.col("join_date").isNotNull()).select(CID, "join_date")
-    rows = lookup_join(purchases.where(F.col(DATE).isNotNull()).select(CID, DATE, PID), joined, CID)
+    units = daily_units(purchases.where(F.col(DATE).isNotNull()))
+    rows = lookup_join(units, joined, CID)
     rows = lookup_join(rows, menu.select(PID, "price"), PID, "left")
     return rows.groupBy(
         month_start("join_date").alias("cohort_month"),
         months_between_months("join_date", DATE).alias("months_since_join"),
     ).agg(
         F.count_distinct(CID).alias("active_members"),
-        F.count(F.lit(1)).alias("units"),
-        F.coalesce(F.sum("price"), F.lit(0)).alias("spend"),
+        F.sum("units").alias("units"),
+        F.coalesce(F.sum(F.col("price") * F.col("units")), F.lit(0)).alias("spend"),
     )
 
 

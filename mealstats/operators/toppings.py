@@ -15,15 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A topping id: 1 to 18 digits, so it always fits a BIGINT.
-TOPPING_ID_PATTERN = r"^[0-9]{1,18}$"
+# A topping id is a whole number; numbers beyond BIGINT name no topping.
+TOPPING_ID_PATTERN = r"^[0-9]+$"
 
 
 def topping_ids(text: str | Column) -> Column:
     """Distinct topping ids named in a customisation list; empty for null or placeholder text."""
     items = F.transform(F.split(F.col(text) if isinstance(text, str) else text, ","), lambda x: F.trim(x))
     ids = F.filter(items, lambda x: x.rlike(TOPPING_ID_PATTERN))
-    return F.array_distinct(F.transform(ids, lambda x: x.cast("bigint")))
+    return F.array_distinct(F.array_compact(F.transform(ids, lambda x: x.try_cast("bigint"))))
 
 
 def _tagged(change: str, text: str) -> Column:
@@ -53,8 +53,8 @@ WITH lines AS (
     UNION ALL
     SELECT line, 'extra' AS change, unnest(string_split(extras, ',')) AS item FROM lines
 )
-SELECT change, CAST(trim(item) AS BIGINT) AS topping_id, COUNT(DISTINCT line) AS pizzas
+SELECT change, TRY_CAST(trim(item) AS BIGINT) AS topping_id, COUNT(DISTINCT line) AS pizzas
 FROM items
-WHERE regexp_full_match(trim(item), '[0-9]{1,18}')
-GROUP BY change, CAST(trim(item) AS BIGINT)
+WHERE regexp_full_match(trim(item), '[0-9]+') AND TRY_CAST(trim(item) AS BIGINT) IS NOT NULL
+GROUP BY ALL
 """

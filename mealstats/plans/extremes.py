@@ -61,15 +61,19 @@ def rank_by_date(
     keys: Sequence[str],
     date_col: str,
     name: str = "ranking",
+    units: str | None = None,
 ) -> DataFrame:
     """One row per (keys, date) with RANK() of that date among the group's rows.
 
     The rank is 1 plus the number of the group's rows with a strictly earlier date, so equal
-    dates share a rank and leave gaps (1, 1, 3). Rows are counted per (keys, date) before the
+    dates share a rank and leave gaps (1, 1, 3). A row of `df` stands for as many rows as its
+    `units` column says, if one is named. Rows are counted per (keys, date) before the
     window runs, so a group holds one row per distinct date rather than one per purchase.
     """
     keys = list(keys)
-    per_date = df.groupBy(*keys, date_col).agg(F.count(F.lit(1)).alias("__n"))
+    per_date = df.groupBy(*keys, date_col).agg(
+        (F.sum(units) if units else F.count(F.lit(1))).alias("__n")
+    )
     before = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -1,44 +1,17 @@
-"""Joins against lookup tables, broadcast only when the lookup side is proven small."""
+"""Joins against lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup side, in rows, that is shipped whole to every task. A dish or pizza list is far
-# below it; members and runner assignments grow with the business and cross it at scale, where
-# the join falls back to a shuffle join that adaptive execution can split when a key is hot.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def fits_in_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows.
-
-    Each task stops reading after max_rows + 1 rows, so the check costs little even when the
-    table is large.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def lookup_join(
-    fact: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-    broadcast: bool | None = None,
+    fact: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
     """Join a large `fact` frame to a `lookup` frame keyed by `on`.
 
-    The lookup side is broadcast when its row count is checked to be at most `max_rows`, so the
-    fact side is never shuffled for it. Otherwise the plain join is left to the planner: a
-    sort-merge join whose hot fact keys adaptive execution splits into several tasks. `fact`
-    stays on the left so that left joins keep all of its rows and skew on it can be split.
-    A caller that joins the same lookup many times (once per micro-batch) checks it once with
-    `fits_in_rows` and passes the answer as `broadcast`.
+    Spark broadcasts the lookup side when its size in bytes is below the session's limit, and
+    shuffles both sides otherwise. `fact` stays on the left, so that left joins keep all of its
+    rows and a hot key in it can be split.
     """
-    if broadcast is None:
-        broadcast = fits_in_rows(lookup, max_rows)
-    if broadcast:
-        lookup = F.broadcast(lookup)
     return fact.join(lookup, on, how)

@@ -34,15 +34,18 @@ VERSION_PREFIX = "version="
 
 
 def parquet_files(spark: SparkSession, path: str) -> list[str]:
-    """`path` itself if it is a file, else the Parquet files directly inside the folder."""
+    """`path` itself if it is a file, else the Parquet files in the folder and its sub-folders."""
     fs, hpath = hadoop_fs(spark, path)
     if fs.getFileStatus(hpath).isFile():
         return [path]
-    return sorted(
-        str(s.getPath().toString())
-        for s in fs.listStatus(hpath)
-        if s.isFile() and s.getPath().getName().endswith(".parquet")
-    )
+    found, listed = [], fs.listFiles(hpath, True)
+    while listed.hasNext():
+        file = listed.next().getPath().toString()
+        inside = file.rpartition(hpath.getName())[2].split("/")
+        # Names that begin with "_" or "." are those of unfinished or auxiliary files.
+        if file.endswith(".parquet") and not any(part[:1] in ("_", ".") for part in inside):
+            found.append(file)
+    return sorted(found)
 
 
 @dataclass(frozen=True)

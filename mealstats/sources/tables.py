@@ -33,12 +33,13 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table `name` from `tables_dir` with its declared schema, after checking the files.
 
-    The footer schema is compared with the declaration first, so a file with renamed or retyped
-    columns fails loudly instead of being read as nulls.
+    The merged schema of all files, which Spark collects in one job, is compared with the
+    declaration first, so a file with renamed or retyped columns fails loudly instead of being read
+    as nulls.
     """
     declared = SCHEMAS[name]
     path = table_path(tables_dir, name)
-    check_schema(spark.read.parquet(path).schema, declared, path)
+    check_schema(spark.read.option("mergeSchema", True).parquet(path).schema, declared, path)
     return spark.read.schema(declared).parquet(path)
 
 

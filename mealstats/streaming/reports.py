@@ -62,7 +62,8 @@ def wall_clock_instant(ts: str = "order_time"):
     """
     c = F.col(ts)
     return F.make_timestamp(
-        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c), F.lit("UTC")
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+        F.extract(F.lit("SECOND"), c), F.lit("UTC"),
     )
 
 

@@ -124,8 +124,7 @@ def test_hot_customer_is_split_when_members_is_not_broadcast(spark, data_root):
         spark.conf.set(k, v)
     try:
         t = loyalty_tables(spark, f"{data_root}/sf0.1")
-        joined = lookup_join(t.purchases.repartition(32), t.members, "customer_id", "left",
-                             max_rows=0)
+        joined = lookup_join(t.purchases.repartition(32), t.members, "customer_id", "left")
         qe = joined._jdf.queryExecution()
         qe.toRdd().count()
         assert "SortMergeJoin(skew=true)" in qe.executedPlan().toString()

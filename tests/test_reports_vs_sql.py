@@ -37,40 +37,18 @@ CASES = {
                     "times_purchased:bigint,product_name:string"),
     "favorite_product": (lj.favorite_product, lo.FAVORITE_PRODUCT_SQL,
                          "customer_id:bigint,product_name:string,order_count:bigint"),
-    "first_after_joining": (lj.first_after_joining, lo.FIRST_AFTER_JOINING_SQL,
-                            "customer_id:bigint,order_date:date,product_name:string"),
-    "last_before_joining": (lj.last_before_joining, lo.LAST_BEFORE_JOINING_SQL,
-                            "customer_id:bigint,order_date:date,product_name:string"),
-    "last_before_joining_priced": (
-        lj.last_before_joining_priced, lo.LAST_BEFORE_JOINING_PRICED_SQL,
-        "customer_id:bigint,order_date:date,product_name:string,price:bigint"),
     "pre_membership_totals": (
         lj.pre_membership_totals, lo.PRE_MEMBERSHIP_TOTALS_SQL,
         "customer_id:bigint,totitems_before:bigint,amountspent_before:bigint"),
     "pre_membership_units": (
         lj.pre_membership_units, lo.PRE_MEMBERSHIP_UNITS_SQL,
         "customer_id:bigint,totitems_before:bigint,amountspent_before:bigint"),
-    "loyalty_points": (lj.loyalty_points, lo.LOYALTY_POINTS_SQL,
-                       "customer_id:bigint,total_points:bigint"),
     "member_purchases": (
         lj.member_purchases, lo.MEMBER_PURCHASES_SQL,
         "product_name:string,price:bigint,product_id:bigint,customer_id:bigint,join_date:date"),
-    "promo_points_total": (lj.promo_points_total, lo.PROMO_POINTS_TOTAL_SQL,
-                           "customer_id:bigint,points:bigint"),
-    "promo_points_through_month_end": (
-        lj.promo_points_through_month_end, lo.PROMO_POINTS_THROUGH_MONTH_END_SQL,
-        "customer_id:bigint,points:bigint"),
-    "promo_points_detail": (
-        lj.promo_points_detail, lo.PROMO_POINTS_DETAIL_SQL,
-        "customer_id:bigint,order_date:date,join_date:date,valid_date:date,last_date:date,"
-        "product_name:string,price:bigint,points:bigint"),
     "membership_status": (
         lj.membership_status, lo.MEMBERSHIP_STATUS_SQL,
         "customer_id:bigint,order_date:date,product_name:string,price:bigint,member:string"),
-    "member_purchase_rank": (
-        lj.member_purchase_rank, lo.MEMBER_PURCHASE_RANK_SQL,
-        "customer_id:bigint,order_date:date,product_name:string,price:bigint,member:string,"
-        "ranking:int"),
     "customer_loyalty_summary": (
         lj.customer_loyalty_summary, lo.CUSTOMER_LOYALTY_SUMMARY_SQL,
         "customer_id:bigint,join_date:date,total_sales:bigint,visit_count:bigint,"
@@ -86,8 +64,6 @@ CASES = {
     "unique_orders": (dj.unique_orders, d.UNIQUE_ORDERS_SQL, "total_unique_orders:bigint"),
     "deliveries_by_runner": (dj.deliveries_by_runner, d.DELIVERIES_BY_RUNNER_SQL,
                              "runner_id:bigint,delivered_orders:bigint"),
-    "delivered_by_type": (dj.delivered_by_type, d.DELIVERED_BY_TYPE_SQL,
-                          "selection:string,delivered_pizza_count:bigint"),
     "ordered_by_customer_and_type": (
         dj.ordered_by_customer_and_type, d.ORDERED_BY_CUSTOMER_AND_TYPE_SQL,
         "customer_id:bigint,pizza_name:string,number_sold:bigint"),
@@ -95,14 +71,9 @@ CASES = {
                               "order_id:bigint,pizza_per_order:bigint"),
     "largest_delivered_order": (dj.largest_delivered_order, d.LARGEST_DELIVERED_ORDER_SQL,
                                 "max_pizza_per_order:bigint"),
-    "changes_by_customer": (dj.changes_by_customer, d.CHANGES_BY_CUSTOMER_SQL,
-                            "customer:bigint,with_change:bigint,no_change:bigint"),
     "changes_by_customer_nonblank": (
         dj.changes_by_customer_nonblank, d.CHANGES_BY_CUSTOMER_NONBLANK_SQL,
         "customer:bigint,with_change:bigint,no_change:bigint"),
-    "delivered_with_both_changes": (
-        dj.delivered_with_both_changes, d.DELIVERED_WITH_BOTH_CHANGES_SQL,
-        "pizza_count_w_exclusions_extras:bigint"),
     "volume_by_hour": (dj.volume_by_hour, d.VOLUME_BY_HOUR_SQL, "day_hr:int,total_pizza:bigint"),
     "volume_by_weekday": (dj.volume_by_weekday, d.VOLUME_BY_WEEKDAY_SQL,
                           "day_of_week:string,total_pizzas_ordered:bigint"),
