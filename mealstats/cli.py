@@ -1,6 +1,6 @@
 """Run one report from the command line and write its result as Parquet.
 
-    spark-submit mealstats/cli.py REPORT TABLES_DIR OUTPUT_DIR
+    python -m mealstats.cli REPORT TABLES_DIR OUTPUT_DIR
     python -m mealstats.cli --list
 
 REPORT is the name of a job function in `mealstats.jobs` (for example `promo_points_total`,

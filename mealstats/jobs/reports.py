@@ -169,8 +169,7 @@ def loyalty_report_batch(
     days and points are projections of one per-customer aggregation, written once to a working
     folder that the run removes at the end; the promotional total is summed from the written
     promotional detail, and the membership flags are the written ranked flags without the rank.
-    So purchases is scanned 16 times instead of the 20 of the reports run one by one, and each
-    result equals its report run alone.
+    Each result equals its report run alone.
     """
     out = output_dir or new_work_dir(spark, "reports/loyalty")
     t = loyalty_tables(spark, tables_dir)
