@@ -136,6 +136,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_personal_data(_table(spark, tables_dir, "documents"))
     by_kind = F.array(*(F.lit(k) for k in KINDS))
 
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("patterns", lambda s: s["kind"] == kind)).cast("long")
+
     def listed(spans: Column) -> Column:
         keyed = F.transform(spans, lambda s: F.struct(
             F.array_position(by_kind, s["kind"]), s["start"], s["end"],
@@ -145,7 +148,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *(F.size(F.filter("patterns", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS),
+        *(count_of(k).alias(f"n_{k}") for k in KINDS),
         F.sha2(listed(F.col("patterns")), 256).alias("base_sha256"),
         listed(F.concat("patterns", "tagged")).alias("spans"),
     )

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -7,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from mealstats.llm.personal import KINDS, _spans, _tags, find_personal_data, luhn, pattern_spans, tagged_spans, train_tagger, _windows
+from mealstats.llm.queries import personal_data
 from mealstats.llm.tagger import Tagger
 from tests.llm.rows import documents, odd_texts
 
@@ -97,3 +99,17 @@ def test_odd_rows(spark):
         assert [(KINDS.index(s.kind), s.start, s.end) for s in rows[i].patterns] == pattern_spans(text or "")
     assert [tuple(s) for s in rows[50].patterns] == [("email", 2, 13), ("ip", 14, 21)]
     assert find_personal_data(documents(spark, [])).count() == 0
+
+
+def test_counts_and_digest_follow_the_patterns(spark, tmp_path):
+    """The addresses and numbers here are made up for the test."""
+    texts = [(1, "1.2.3.4 or a@b.example, c@d.example"), (2, "call +49 30 1234567"), (3, None),
+             (4, "card 4111 1111 1111 1111")]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in personal_data(spark, str(tmp_path)).collect()}
+    for i, text in texts:
+        spans = sorted(_plain(text or ""))
+        assert tuple(rows[i][f"n_{k}"] for k in KINDS) == tuple(sum(s[0] == k for s in spans) for k in range(4))
+        listed = ",".join(f"{KINDS[k]}:{start}:{end}" for k, start, end in spans)
+        assert rows[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(listed.split(",")) <= set(rows[i].spans.split(","))
