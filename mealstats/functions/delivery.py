@@ -32,6 +32,17 @@ def is_long_delivery(distance: str | Column = "distance") -> Column:
     return F.coalesce(F.rtrim(_col(distance)) >= F.lit("1"), F.lit(False))
 
 
+def measured_pattern(units: list[str]) -> str:
+    """Pattern of a typed measurement: a number, perhaps with one of `units`, in any case."""
+    return rf"(?i)\A *([0-9]+(?:\.[0-9]+)?) *(?:{'|'.join(units)})? *\z"
+
+
+def measured(text: str | Column, units: list[str]) -> Column:
+    """The number in a typed measurement such as '12.4 km'; null if unreadable or zero."""
+    number = F.regexp_extract(_col(text), measured_pattern(units), 1).try_cast("double")
+    return F.nullif(number, F.lit(0.0))
+
+
 def pizza_label(name: str | Column = "pizza_name") -> Column:
     """The pizza name cut to its first 4,000 characters."""
     return F.substring(_col(name), 1, PIZZA_LABEL_CHARS)

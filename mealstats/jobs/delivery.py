@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mealstats.operators import delivery, toppings
+from mealstats.operators import delivery, delivery_times, toppings
+from mealstats.plans.storage import cut_lineage, new_work_dir
 from mealstats.sources.tables import delivery_tables
 
 
@@ -136,3 +137,44 @@ def topping_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """See `mealstats.operators.toppings.topping_change_counts`."""
     t = delivery_tables(spark, tables_dir)
     return toppings.topping_change_counts(t.customer_orders)
+
+
+def ingredient_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See `mealstats.operators.toppings.ingredient_usage`."""
+    t = delivery_tables(spark, tables_dir)
+    return toppings.ingredient_usage(t.customer_orders, t.runner_orders, t.pizza_recipes, t.toppings)
+
+
+def kitchen_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See `mealstats.operators.toppings.kitchen_tickets`."""
+    t = delivery_tables(spark, tables_dir)
+    return toppings.kitchen_tickets(t.customer_orders, t.pizza_names, t.toppings)
+
+
+def delivery_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the typed log of delivered orders as a table, and return that table.
+
+    `output_dir`, or a fresh folder under the session's checkpoint folder, gets the table `log`,
+    and in `unreadable` the orders whose distance or duration text is no number. Neither may exist.
+    """
+    t = delivery_tables(spark, tables_dir)
+    target = output_dir or new_work_dir(spark, "delivery_log")
+    log = delivery_times.delivery_log(t.runner_orders, t.customer_orders, t.runner_pickups)
+    log.write.parquet(f"{target}/log")
+    unreadable = delivery_times.unreadable_deliveries(t.runner_orders, t.runner_pickups)
+    unreadable.write.parquet(f"{target}/unreadable")
+    return spark.read.schema(log.schema).parquet(f"{target}/log")
+
+
+def runner_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See `mealstats.operators.delivery_times.runner_speed`."""
+    t = delivery_tables(spark, tables_dir)
+    log = delivery_times.delivery_log(t.runner_orders, t.customer_orders, t.runner_pickups)
+    return delivery_times.runner_speed(log)
+
+
+def delivery_time_by_order_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See `mealstats.operators.delivery_times.delivery_time_by_order_size`."""
+    t = delivery_tables(spark, tables_dir)
+    log = delivery_times.delivery_log(t.runner_orders, t.customer_orders, t.runner_pickups)
+    return delivery_times.delivery_time_by_order_size(cut_lineage(log))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mealstats.operators import sales
+from mealstats.operators import marketing, sales
 from mealstats.sources.tables import loyalty_tables
 
 
@@ -36,3 +36,21 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """See `mealstats.operators.sales.customer_retention`."""
     t = loyalty_tables(spark, tables_dir)
     return sales.customer_retention(t.purchases)
+
+
+def promotion_campaigns(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """See `mealstats.operators.marketing.promotion_campaigns`."""
+    t = loyalty_tables(spark, tables_dir)
+    return marketing.promotion_campaigns(t.purchases, t.members, t.menu, **options)
+
+
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See `mealstats.operators.marketing.customer_value_scores`."""
+    t = loyalty_tables(spark, tables_dir)
+    return marketing.customer_value_scores(t.purchases, t.menu)
+
+
+def dishes_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See `mealstats.operators.marketing.dishes_bought_together`."""
+    t = loyalty_tables(spark, tables_dir)
+    return marketing.dishes_bought_together(t.purchases, t.menu)

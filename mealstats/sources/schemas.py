@@ -1,4 +1,4 @@
-"""Declared schemas of the six restaurant tables.
+"""Declared schemas of the restaurant tables.
 
 Every column is nullable: the reports define what happens to null and dirty values, so nothing
 is rejected at read time except a file whose columns do not match the declaration.
@@ -57,6 +57,28 @@ PIZZA_NAMES = T.StructType(
     ]
 )
 
+RUNNER_PICKUPS = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("pickup_time", T.TimestampNTZType()),
+        T.StructField("duration", T.StringType()),
+    ]
+)
+
+TOPPINGS = T.StructType(
+    [
+        T.StructField("topping_id", T.LongType()),
+        T.StructField("topping_name", T.StringType()),
+    ]
+)
+
+PIZZA_RECIPES = T.StructType(
+    [
+        T.StructField("pizza_id", T.LongType()),
+        T.StructField("toppings", T.ArrayType(T.LongType())),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "purchases": PURCHASES,
     "menu": MENU,
@@ -64,6 +86,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "customer_orders": CUSTOMER_ORDERS,
     "runner_orders": RUNNER_ORDERS,
     "pizza_names": PIZZA_NAMES,
+    "runner_pickups": RUNNER_PICKUPS,
+    "toppings": TOPPINGS,
+    "pizza_recipes": PIZZA_RECIPES,
 }
 
 # Lookup tables and the column each is keyed by; reports join on these keys and assume them unique.

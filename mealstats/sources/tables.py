@@ -81,6 +81,18 @@ class DeliveryTables(_Tables):
     def pizza_names(self) -> DataFrame:
         return self._read("pizza_names")
 
+    @cached_property
+    def runner_pickups(self) -> DataFrame:
+        return self._read("runner_pickups")
+
+    @cached_property
+    def toppings(self) -> DataFrame:
+        return self._read("toppings")
+
+    @cached_property
+    def pizza_recipes(self) -> DataFrame:
+        return self._read("pizza_recipes")
+
 
 def loyalty_tables(spark: SparkSession, tables_dir: str) -> LoyaltyTables:
     """purchases, menu and members under `tables_dir`, each read when first used."""
@@ -88,5 +100,5 @@ def loyalty_tables(spark: SparkSession, tables_dir: str) -> LoyaltyTables:
 
 
 def delivery_tables(spark: SparkSession, tables_dir: str) -> DeliveryTables:
-    """customer_orders, runner_orders and pizza_names under `tables_dir`, read when first used."""
+    """The delivery tables under `tables_dir`, each read when first used."""
     return DeliveryTables(spark, tables_dir)

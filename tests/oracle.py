@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["purchases", "menu", "members", "customer_orders", "runner_orders", "pizza_names"]
+TABLES = ["purchases", "menu", "members", "customer_orders", "runner_orders", "pizza_names",
+          "runner_pickups", "toppings", "pizza_recipes"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -15,7 +15,9 @@ from mealstats.jobs import loyalty as lj
 from mealstats.jobs import quality as qj
 from mealstats.jobs import sales as sj
 from mealstats.operators import delivery as d
+from mealstats.operators import delivery_times as times
 from mealstats.operators import loyalty as lo
+from mealstats.operators import marketing as mk
 from mealstats.operators import quality as q
 from mealstats.operators import sales as sa
 from mealstats.operators import toppings as tp
@@ -100,6 +102,34 @@ CASES = {
         "pizza_count_w_exclusions_extras:bigint"),
     "topping_change_counts": (dj.topping_change_counts, tp.TOPPING_CHANGE_COUNTS_SQL,
                               "change:string,topping_id:bigint,pizzas:bigint"),
+    "ingredient_usage": (dj.ingredient_usage, tp.INGREDIENT_USAGE_SQL,
+                         "topping_id:bigint,topping_name:string,quantity:bigint"),
+    "kitchen_tickets": (
+        dj.kitchen_tickets, tp.KITCHEN_TICKETS_SQL,
+        "order_id:bigint,customer_id:bigint,pizza_id:bigint,order_time:timestamp_ntz,item:string"),
+    "delivery_log": (
+        dj.delivery_log, times.DELIVERY_LOG_SQL,
+        "order_id:bigint,runner_id:bigint,lines:bigint,order_time:timestamp_ntz,"
+        "pickup_time:timestamp_ntz,distance_km:double,duration_min:double,prep_min:double,"
+        "speed_kmh:double"),
+    "runner_speed": (
+        dj.runner_speed, times.RUNNER_SPEED_SQL,
+        "runner_id:bigint,deliveries:bigint,timed_deliveries:bigint,avg_speed_kmh:double,"
+        "avg_prep_min:double"),
+    "delivery_time_by_order_size": (
+        dj.delivery_time_by_order_size, times.DELIVERY_TIME_BY_ORDER_SIZE_SQL,
+        "lines:bigint,orders:bigint,timed_orders:bigint,avg_prep_min:double,avg_total_min:double,"
+        "p90_total_min:double"),
+    "promotion_campaigns": (sj.promotion_campaigns, mk.PROMOTION_CAMPAIGNS_SQL,
+                            "campaign:string,customer_id:bigint,points:bigint"),
+    "customer_value_scores": (
+        sj.customer_value_scores, mk.CUSTOMER_VALUE_SCORES_SQL,
+        "customer_id:bigint,recency_days:int,visit_count:bigint,total_sales:bigint,"
+        "recency_score:int,visit_score:int,sales_score:int"),
+    "dishes_bought_together": (
+        sj.dishes_bought_together, mk.DISHES_BOUGHT_TOGETHER_SQL,
+        "product_a:bigint,product_b:bigint,name_a:string,name_b:string,visits:bigint,"
+        "share_a:double,share_b:double,lift:double"),
     "daily_revenue": (sj.daily_revenue, sa.DAILY_REVENUE_SQL,
                       "order_date:date,units:bigint,revenue:bigint,customers:bigint"),
     "product_sales_by_month": (
