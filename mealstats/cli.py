@@ -26,13 +26,14 @@ from mealstats.jobs import (
     delivery,
     loading,
     loyalty,
+    points,
     quality,
     reports,
     sales,
     streams,
 )
 
-JOB_MODULES = (loyalty, sales, delivery, quality, approx, loading, reports, streams)
+JOB_MODULES = (loyalty, sales, delivery, quality, approx, loading, points, reports, streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
