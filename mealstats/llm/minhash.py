@@ -7,8 +7,8 @@ a probability equal to their weighted Jaccard similarity. Only darts before a ti
 thrown, which makes a signature cheap whatever the size of the document.
 
 Documents that agree on a whole band of coordinates are candidates. In each such bucket everyone is
-compared with one leader only, by exact similarity; those unlike the leader go on with finer
-buckets. Links then spread the smallest id through each class.
+compared with one leader only, by exact similarity; those unlike the leader are compared with the
+leaders of finer buckets. Links then spread the smallest id through each class.
 """
 
 from __future__ import annotations
@@ -143,59 +143,50 @@ def _similar(similarity: float):
     return compare
 
 
+def _members(buckets: DataFrame) -> DataFrame:
+    """The texts of every bucket that several share, with its `leader`, the smallest id in it."""
+    leaders = saved(
+        buckets.groupBy("band", "bucket")
+        .agg(F.min("text_id").alias("leader"), F.max("text_id").alias("last"))
+        .where("leader < last")
+        .drop("last"),
+        "leaders",
+    )
+    return saved(buckets.join(leaders, ["band", "bucket"]).where("text_id != leader"), "members")
+
+
+def _verified(texts: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """The distinct pairs (member, leader) whose texts are similar."""
+    pairs = saved(members.select(F.col("text_id").alias("member"), "leader").distinct(), "pairs")
+    involved = pairs.select(F.col("member").alias("text_id")).union(pairs.select("leader")).distinct()
+    words = saved(texts.join(saved(involved, "involved"), "text_id"), "candidate_texts")
+    compared = (
+        pairs.join(words.withColumnRenamed("text_id", "member"), "member")
+        .join(words.toDF("leader", "leader_words"), "leader")
+        .mapInArrow(_similar(similarity), "member bigint, leader bigint")
+    )
+    return saved(compared, "links")
+
+
 def _links(texts: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
     """Verified links (member, leader) between text ids.
 
-    A bucket's members without a link to its leader are put into finer buckets, one more coordinate
-    each time, until none shares a bucket with another.
+    A bucket's members without a link to its leader are put into finer buckets, which share one to
+    FINER more coordinates, and compared with the leaders of all of them.
     """
-    spark = texts.sparkSession
-    buckets = saved(
-        signatures.select(
-            "text_id",
-            F.slice("keys", BANDS + 1, FINER).alias("finer"),
-            F.posexplode(F.slice("keys", 1, BANDS)).alias("band", "bucket"),
-        ),
-        "buckets",
+    buckets = signatures.select(
+        "text_id",
+        F.slice("keys", BANDS + 1, FINER).alias("finer"),
+        F.posexplode(F.slice("keys", 1, BANDS)).alias("band", "bucket"),
     )
-    links = None
-    for step in range(FINER + 1):
-        leaders = saved(
-            buckets.groupBy("band", "bucket")
-            .agg(F.min("text_id").alias("leader"), F.max("text_id").alias("last"))
-            .where("leader < last")
-            .drop("last"),
-            "leaders",
-        )
-        if leaders.isEmpty():
-            break
-        members = saved(
-            buckets.join(leaders, ["band", "bucket"]).where("text_id != leader"), "members"
-        )
-        pairs = saved(
-            members.select(F.col("text_id").alias("member"), "leader").distinct(), "pairs"
-        )
-        involved = pairs.select(F.col("member").alias("text_id")).union(pairs.select("leader")).distinct()
-        words = saved(texts.join(saved(involved, "involved"), "text_id"), "candidate_texts")
-        compared = (
-            pairs.join(words.withColumnRenamed("text_id", "member"), "member")
-            .join(words.toDF("leader", "leader_words"), "leader")
-            .mapInArrow(_similar(similarity), "member bigint, leader bigint")
-        )
-        found = saved(compared, "links")
-        links = found if links is None else links.union(found)
-        if step == FINER:
-            break
-        linked = found.select(F.col("member").alias("text_id"), "leader")
-        rest = members.join(linked, ["text_id", "leader"], "left_anti")
-        buckets = saved(
-            rest.select(
-                "text_id", "finer", "band",
-                F.xxhash64("bucket", F.get("finer", F.lit(step))).alias("bucket"),
-            ),
-            "finer_buckets",
-        )
-    return links if links is not None else spark.createDataFrame([], "member bigint, leader bigint")
+    members = _members(saved(buckets, "buckets"))
+    links = _verified(texts, members, similarity)
+    rest = members.join(links.withColumnRenamed("member", "text_id"), ["text_id", "leader"], "left_anti")
+    levels = F.transform(
+        F.sequence(F.lit(1), F.lit(FINER)), lambda n: F.xxhash64("bucket", F.slice("finer", F.lit(1), n))
+    )
+    finer = saved(rest.select("text_id", "band", F.explode(levels).alias("bucket")), "finer_buckets")
+    return links.union(_verified(texts, _members(finer), similarity))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -211,7 +202,6 @@ def connected(links: DataFrame) -> DataFrame:
                 both = edges.union(edges.select("b", "a")).toDF("node", "near")
             else:
                 both = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near"))
-            both = saved(both.distinct(), "neighbours")
             least = saved(
                 both.groupBy("node").agg(F.least(F.min("near"), F.first("node")).alias("least")), "least"
             )
