@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,25 +102,38 @@ def _spans(tags: np.ndarray) -> list[Span]:
 
 
 def labelled_windows(docs: DataFrame, text_col: str, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most `limit` windows with tags from `pattern_spans`, chosen by a hash of their text."""
+    """At most `limit` different windows with tags from `pattern_spans`.
+
+    Windows are dealt to `limit` slots by a hash of their text, and the one with the smallest hash
+    stays in each; tasks do so on their own first, so that the choice does not depend on them.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, tuple[int, bytes, bytes]] = {}
         for batch in batches:
-            rows = []
             for text in batch["text"].to_pylist():
-                if _SIGN.search(text):
-                    starts, windows = _windows(text)
-                    tags = np.zeros(len(text) + 2 * WINDOW, np.int8)
-                    tags[WINDOW : WINDOW + len(text)] = _tags(len(text), pattern_spans(text))
-                    for start, codes in zip(starts, windows, strict=True):
-                        own = tags[WINDOW + start : 2 * WINDOW + start]
-                        rows.append((codes.astype("<i2").tobytes(), own.tobytes()))
-            codes, tags = zip(*rows, strict=True) if rows else ((), ())
-            yield pa.record_batch([pa.array(codes, pa.binary()), pa.array(tags, pa.binary())], ["codes", "tags"])
+                if not _SIGN.search(text):
+                    continue
+                starts, windows = _windows(text)
+                tags = np.zeros(len(text) + 2 * WINDOW, np.int8)
+                tags[WINDOW : WINDOW + len(text)] = _tags(len(text), pattern_spans(text))
+                for start, window in zip(starts, windows, strict=True):
+                    codes = window.astype("<i2").tobytes()
+                    order, slot = divmod(xxhash.xxh3_64_intdigest(codes) >> 1, limit)
+                    if slot not in best or order <= best[slot][0]:
+                        row = (order, codes, tags[WINDOW + start : 2 * WINDOW + start].tobytes())
+                        best[slot] = min(row, best.get(slot, row))
+        order, codes, own = zip(*best.values(), strict=True) if best else ((), (), ())
+        yield pa.record_batch(
+            [pa.array(best, pa.int64()), pa.array(order, pa.int64()), pa.array(codes, pa.binary()),
+             pa.array(own, pa.binary())],
+            ["slot", "order", "codes", "tags"],
+        )
 
     texts = docs.select(F.col(text_col).alias("text")).where("text IS NOT NULL")
-    rows = texts.mapInArrow(cut, "codes binary, tags binary").orderBy(F.xxhash64("codes"), "codes").limit(limit)
-    found = rows.collect()
+    rows = texts.mapInArrow(cut, "slot bigint, order bigint, codes binary, tags binary")
+    chosen = rows.groupBy("slot").agg(F.min(F.struct("order", "codes", "tags")).alias("best"))
+    found = sorted(chosen.select("best.*").collect())
     codes = np.frombuffer(b"".join(bytes(r.codes) for r in found), "<i2").reshape(-1, WINDOW)
     return codes, np.frombuffer(b"".join(bytes(r.tags) for r in found), np.int8).reshape(-1, WINDOW)
 
