@@ -7,6 +7,8 @@ the session's checkpoint folder. Each returns the resulting table as a DataFrame
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mealstats.plans.storage import new_work_dir
@@ -14,6 +16,8 @@ from mealstats.sources import landing
 from mealstats.sources.schemas import SCHEMAS
 from mealstats.sources.tables import SchemaMismatch, read_table, table_path
 
+log = logging.getLogger(__name__)
+
 
 def _land(spark: SparkSession, tables_dir: str, name: str, table_dir: str | None) -> DataFrame:
     target = table_dir or f"{new_work_dir(spark, 'tables')}/{name}"
@@ -24,6 +28,14 @@ def _land(spark: SparkSession, tables_dir: str, name: str, table_dir: str | None
     return result.table
 
 
+def _merge(spark: SparkSession, tables_dir: str, name: str, key: str, table_dir: str | None) -> DataFrame:
+    target = table_dir or f"{new_work_dir(spark, 'tables')}/{name}"
+    result = landing.merge_keyed(spark, read_table(spark, tables_dir, name), target, key, SCHEMAS[name])
+    if result.refused_null_keys:
+        log.warning("%s: %d rows without %s were refused", name, result.refused_null_keys, key)
+    return result.table
+
+
 def load_purchases(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Land purchase files into the purchases table, exactly their rows; reruns add nothing."""
     return _land(spark, tables_dir, "purchases", table_dir)
@@ -40,16 +52,13 @@ def load_runner_orders(
     spark: SparkSession, tables_dir: str, table_dir: str | None = None
 ) -> DataFrame:
     """Merge runner assignment files into the runner_orders table keyed by order_id."""
-    target = table_dir or f"{new_work_dir(spark, 'tables')}/runner_orders"
-    batch = read_table(spark, tables_dir, "runner_orders")
-    return landing.merge_keyed(spark, batch, target, "order_id", SCHEMAS["runner_orders"]).table
+    return _merge(spark, tables_dir, "runner_orders", "order_id", table_dir)
 
 
 def upsert_members(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge member enrolments into the members table keyed by customer_id.
 
-    Rows with a null customer_id are refused; applying the same batch again changes nothing.
+    Rows with a null customer_id are refused and their number is logged as a warning; applying the
+    same batch again changes nothing.
     """
-    target = table_dir or f"{new_work_dir(spark, 'tables')}/members"
-    batch = read_table(spark, tables_dir, "members")
-    return landing.merge_keyed(spark, batch, target, "customer_id", SCHEMAS["members"]).table
+    return _merge(spark, tables_dir, "members", "customer_id", table_dir)

@@ -80,6 +80,7 @@ def _write_all(
 
 
 # Working sets shared by several result sets; a run removes them when it ends.
+DAILY_UNITS = "_daily_units"
 FIGURES = "_customer_figures"
 LINE_FIGURES = "_line_figures"
 DELIVERED_COUNTS = "_delivered_line_counts"
@@ -165,9 +166,10 @@ def loyalty_report_batch(
 ) -> DataFrame:
     """Write every loyalty result set under `output_dir` (default: a fresh work folder).
 
-    The run shares work between result sets that the script computes separately: spend, visit
-    days and points are projections of one per-customer aggregation, written once to a working
-    folder that the run removes at the end; the promotional total is summed from the written
+    The run shares work between result sets that the script computes separately. Purchases are
+    counted once per customer, day and dish, in a working folder that the run removes at the end;
+    all sums, counts and distinct names start from there. Spend, visit days and points are
+    projections of one per-customer aggregation; the promotional total is summed from the written
     promotional detail, and the membership flags are the written ranked flags without the rank.
     Each result equals its report run alone.
     """
@@ -175,19 +177,20 @@ def loyalty_report_batch(
     t = loyalty_tables(spark, tables_dir)
     p, mn, mb = t.purchases, t.menu, t.members
     results = {
-        FIGURES: lambda: loyalty.customer_figures(p, mn),
-        "first_purchase": lambda: loyalty.first_purchase(p, mn),
-        "top_product": lambda: loyalty.top_product(p, mn),
-        "favorite_product": lambda: loyalty.favorite_product(p, mn),
+        DAILY_UNITS: lambda: loyalty.daily_units(p),
         "first_after_joining": lambda: loyalty.first_after_joining(p, mb, mn),
         "last_before_joining": lambda: loyalty.last_before_joining(p, mb, mn),
         "last_before_joining_priced": lambda: loyalty.last_before_joining_priced(p, mb, mn),
-        "pre_membership_totals": lambda: loyalty.pre_membership_totals(p, mb, mn),
         "member_purchases": lambda: loyalty.member_purchases(p, mn, mb),
-        "promo_points_detail": lambda: loyalty.promo_points_detail(p, mb, mn),
         "member_purchase_rank": lambda: loyalty.member_purchase_rank(p, mn, mb),
     }
     derived = {
+        FIGURES: (DAILY_UNITS, lambda units: loyalty.customer_figures(units, mn)),
+        "first_purchase": (DAILY_UNITS, lambda units: loyalty.first_purchase(units, mn)),
+        "top_product": (DAILY_UNITS, lambda units: loyalty.top_product(units, mn)),
+        "favorite_product": (DAILY_UNITS, lambda units: loyalty.favorite_product(units, mn)),
+        "pre_membership_totals": (DAILY_UNITS, lambda units: loyalty.pre_membership_totals(units, mb, mn)),
+        "promo_points_detail": (DAILY_UNITS, lambda units: loyalty.promo_points_detail(units, mb, mn)),
         "customer_spend": (FIGURES, loyalty.spend_of),
         "visit_days": (FIGURES, loyalty.visits_of),
         "loyalty_points": (FIGURES, loyalty.points_of),
@@ -205,8 +208,7 @@ def delivery_report_batch(
     Shares work like `loyalty_report_batch`: items ordered and the hour and weekday volumes
     come from one aggregation of the order lines; delivered pizzas per name, delivered order
     sizes and changes per customer come from one count of delivered lines per (order,
-    customer, pizza, change), joined to the runner rows once. Order lines are scanned 5 times
-    instead of 9, and joined to the runner rows twice instead of four times.
+    customer, pizza, change), joined to the runner rows once.
     """
     out = output_dir or new_work_dir(spark, "reports/delivery")
     t = delivery_tables(spark, tables_dir)

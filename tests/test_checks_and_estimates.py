@@ -20,16 +20,14 @@ def test_dimension_keys_pass_on_clean_tables(spark, data_root):
     assert len(rows) == 4 and all(r.null_keys == 0 and r.repeated_keys == 0 for r in rows)
 
 
-def test_dimension_keys_fail_on_repeated_keys(spark, data_root):
-    tables_dir = f"{data_root}/odd"
-    tables = {n: spark.read.parquet(f"{tables_dir}/{n}.parquet")
-              for n in ("menu", "pizza_names", "members", "runner_orders")}
-    report = q.dimension_key_report(tables).collect()
-    _, want = sql_rows(tables_dir, q.DIMENSION_KEY_REPORT_SQL)
-    assert bag(report) == bag(want)
-    if any(r.null_keys or r.repeated_keys for r in report):
-        with pytest.raises(q.DimensionKeyError):
-            qj.check_dimension_keys(spark, tables_dir)
+def test_dimension_keys_fail_on_repeated_keys(spark, data_root, tmp_path):
+    for name in ("menu", "pizza_names", "members", "runner_orders"):
+        table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        if name == "members":
+            table = table.union(table.orderBy("customer_id").limit(1))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(q.DimensionKeyError, match="members"):
+        qj.check_dimension_keys(spark, str(tmp_path))
 
 
 def _within(estimate: int, exact: int, rel: float) -> bool:
