@@ -7,8 +7,9 @@ a probability equal to their weighted Jaccard similarity. Only darts before a ti
 thrown, which makes a signature cheap whatever the size of the document.
 
 Documents that agree on a whole band of coordinates are candidates. In each such bucket everyone is
-compared with one leader only, by exact similarity; those unlike the leader are compared with the
-leaders of finer buckets. Links then spread the smallest id through each class.
+first compared with one leader, by exact similarity, which joins most classes at little cost. Where a
+bucket still holds documents of several classes, these are compared with all others of the bucket.
+Links spread the smallest id through each class.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ from mealstats.llm.words import words_of
 
 SHINGLE = 5
 BANDS, ROWS = 30, 5
-# Further coordinates that split buckets whose members are unlike their leader.
-FINER = 10
-COORDINATES = BANDS * ROWS + FINER
+COORDINATES = BANDS * ROWS
+# Buckets with more words are compared in blocks of about so many.
+BLOCK_WORDS = 500_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -95,7 +96,7 @@ def _fold(values: np.ndarray, seed: int) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Band keys and finer coordinates for rows of hashed words; none for texts without words."""
+    """The number of words and the band keys for rows of hashed words."""
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
@@ -107,11 +108,11 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = np.stack(
                 [_fold(signature[:, b * ROWS : (b + 1) * ROWS], b) for b in range(BANDS)], axis=1
             )
-            keys = np.hstack([bands, signature[:, BANDS * ROWS :]]).view(np.int64)
             lists = pa.ListArray.from_arrays(
-                np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.ravel()
+                np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.view(np.int64).ravel()
             )
-            yield pa.record_batch([part["text_id"], lists], ["text_id", "keys"])
+            size = pa.array(np.diff(offsets), pa.int64())
+            yield pa.record_batch([part["text_id"], size, lists], ["text_id", "size", "keys"])
 
 
 def shingle_weights(words: list[str]) -> Counter:
@@ -152,12 +153,14 @@ def _members(buckets: DataFrame) -> DataFrame:
         .drop("last"),
         "leaders",
     )
-    return saved(buckets.join(leaders, ["band", "bucket"]).where("text_id != leader"), "members")
+    return saved(buckets.join(leaders, ["band", "bucket"]), "members")
 
 
-def _verified(texts: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+def _leader_links(texts: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
     """The distinct pairs (member, leader) whose texts are similar."""
-    pairs = saved(members.select(F.col("text_id").alias("member"), "leader").distinct(), "pairs")
+    pairs = saved(
+        members.where("text_id != leader").select(F.col("text_id").alias("member"), "leader").distinct(), "pairs"
+    )
     involved = pairs.select(F.col("member").alias("text_id")).union(pairs.select("leader")).distinct()
     words = saved(texts.join(saved(involved, "involved"), "text_id"), "candidate_texts")
     compared = (
@@ -168,25 +171,98 @@ def _verified(texts: DataFrame, members: DataFrame, similarity: float) -> DataFr
     return saved(compared, "links")
 
 
-def _links(texts: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
-    """Verified links (member, leader) between text ids.
+def links_between_classes(
+    ids: np.ndarray, roots: np.ndarray, words: np.ndarray, ends: np.ndarray, similarity: float
+) -> list[tuple[int, int]]:
+    """Links that join all classes (`roots`) with similar texts, from hashed words and texts' ends.
 
-    A bucket's members without a link to its leader are put into finer buckets, which share one to
-    FINER more coordinates, and compared with the leaders of all of them.
+    No text may be empty. Texts of one class are not compared, nor are those of the largest class
+    with each other; the most typical text comes first, as it is likely to join many.
+    """
+    doc, units = weighted_shingles(words, ends)
+    weight = np.bincount(doc, minlength=len(ends))
+    # By weight, the texts that can be similar to one are neighbours.
+    order = np.argsort(weight, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    by_rank = np.argsort(rank[doc], kind="stable")
+    ids, weight = ids[order], weight[order]
+    root = np.unique(roots[order], return_inverse=True)[1]
+    _, unit, times = np.unique(units[by_rank], return_inverse=True, return_counts=True)
+    edges = np.append(0, np.cumsum(weight))
+    typical = np.add.reduceat(times[unit], edges[:-1]) / weight
+    links, present = [], np.zeros(len(times), np.int64)
+    largest = -1
+    for x in np.argsort(-typical, kind="stable"):
+        if root[x] == largest:
+            continue
+        # One more on both sides, so that rounding leaves nobody out.
+        low = np.searchsorted(weight, weight[x] * similarity - 1)
+        high = np.searchsorted(weight, weight[x] / similarity + 1, "right")
+        if (root[low:high] != root[x]).any():
+            own = unit[edges[x] : edges[x + 1]]
+            present[own] = 1
+            shared = np.add.reduceat(present[unit[edges[low] : edges[high]]], edges[low:high] - edges[low])
+            present[own] = 0
+            alike = shared / (weight[low:high] + weight[x] - shared) >= similarity
+            near = low + np.flatnonzero(alike & (root[low:high] != root[x]))
+            joined, first = np.unique(root[near], return_index=True)
+            links += [(int(ids[x]), int(ids[y])) for y in near[first]]
+            root[np.isin(root, joined)] = root[x]
+        largest = np.bincount(root).argmax()
+    return links
+
+
+def _class_links(hashed: DataFrame, members: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Links between similar texts that share a bucket but not yet a class.
+
+    Large buckets are cut into blocks, and every two blocks meet in one group.
     """
-    buckets = signatures.select(
-        "text_id",
-        F.slice("keys", BANDS + 1, FINER).alias("finer"),
-        F.posexplode(F.slice("keys", 1, BANDS)).alias("band", "bucket"),
+    rooted = saved(
+        members.select("band", "bucket", "text_id", "size")
+        .join(roots.withColumnRenamed("node", "text_id"), "text_id", "left")
+        .withColumn("root", F.coalesce("root", "text_id")),
+        "rooted_members",
     )
-    members = _members(saved(buckets, "buckets"))
-    links = _verified(texts, members, similarity)
-    rest = members.join(links.withColumnRenamed("member", "text_id"), ["text_id", "leader"], "left_anti")
-    levels = F.transform(
-        F.sequence(F.lit(1), F.lit(FINER)), lambda n: F.xxhash64("bucket", F.slice("finer", F.lit(1), n))
+    mixed = (
+        rooted.groupBy("band", "bucket")
+        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.sum("size").alias("total"))
+        .where("low < high")
+        .select("band", "bucket", F.ceil(F.col("total") / BLOCK_WORDS).alias("blocks"))
     )
-    finer = saved(rest.select("text_id", "band", F.explode(levels).alias("bucket")), "finer_buckets")
-    return links.union(_verified(texts, _members(finer), similarity))
+    own = F.pmod(F.xxhash64("text_id"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    grouped = saved(
+        rooted.join(saved(mixed, "mixed_buckets"), ["band", "bucket"])
+        .select("band", "bucket", "text_id", "root", "blocks", own.alias("own"), other.alias("other"))
+        .where("own != other OR blocks = 1")
+        .select("band", "bucket", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
+                "text_id", "root"),
+        "mixed_members",
+    )
+    words = saved(hashed.join(grouped.select("text_id").distinct(), "text_id", "left_semi"), "mixed_texts")
+
+    def link(group: pa.Table) -> pa.Table:
+        lists = group["words"].combine_chunks()
+        offsets = lists.offsets.to_numpy()
+        found = links_between_classes(
+            group["text_id"].to_numpy(), group["root"].to_numpy(), lists.flatten().to_numpy(),
+            offsets[1:] - offsets[0], similarity,
+        )
+        columns = [pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)]
+        return pa.table(columns, ["member", "leader"])
+
+    compared = grouped.join(words, "text_id").groupBy("band", "bucket", "a", "b")
+    return saved(compared.applyInArrow(link, "member bigint, leader bigint"), "class_links")
+
+
+def _classes(texts: DataFrame, hashed: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
+    """(node, root) for every text that is similar to another: the smallest id of its class."""
+    buckets = signatures.select("text_id", "size", F.posexplode("keys").alias("band", "bucket"))
+    members = _members(saved(buckets, "buckets"))
+    roots = connected(_leader_links(texts, members, similarity))
+    more = _class_links(hashed, members, roots, similarity)
+    return roots if more.isEmpty() else connected(roots.union(more))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -244,15 +320,14 @@ def near_duplicate_classes(
         "texts",
     )
     first_of_text = saved(groups.where("text_id IS NOT NULL").select("text_id"), "first_of_text")
-    signatures = hashed.where(F.size("words") > 0).mapInArrow(
-        _signatures, "text_id bigint, keys array<bigint>"
-    )
+    hashed = hashed.where(F.size("words") > 0)
+    signatures = hashed.mapInArrow(_signatures, "text_id bigint, size bigint, keys array<bigint>")
     signatures = signatures.join(first_of_text, "text_id", "left_semi").dropDuplicates(["text_id"])
     texts = (
         keyed.where("text IS NOT NULL")
         .select(F.col("id").alias("text_id"), F.array_join(words_of(F.col("text")), " ").alias("words"))
     )
-    roots = connected(_links(texts, signatures, similarity))
+    roots = _classes(texts, hashed, signatures, similarity)
     classes = saved(
         groups.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").select(
             "text_key", F.coalesce("root", "text_id").alias("class_id"), "copies"

@@ -1,8 +1,10 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from mealstats.llm import minhash
 from mealstats.llm.minhash import (
     connected, dart_signatures, near_duplicate_classes, shingle_weights, weighted_jaccard,
     weighted_shingles, without_near_duplicates,
@@ -47,6 +49,27 @@ def test_classes_match_brute_force(spark):
     assert got == _brute_force(texts)
 
 
+def test_copies_are_joined_by_their_original(spark):
+    """Every copy is edited in a place of its own: like the original, but unlike the other copies."""
+    rng = random.Random(11)
+    original = [f"w{rng.randrange(10**6)}" for _ in range(205)]
+    texts = []
+    for i in range(300):
+        words = list(original)
+        for at in rng.sample(range(5, 200, 6), 4) if i != 150 else []:
+            words[at] = f"edit{rng.randrange(10**6)}"
+        texts.append((i, " ".join(words)))
+    weights = [shingle_weights(t.split()) for _, t in texts]
+    assert min(weighted_jaccard(w, weights[150]) for w in weights) >= 0.8
+    assert sum(weighted_jaccard(w, weights[0]) >= 0.8 for w in weights) < 30
+    assert set(_brute_force(texts).values()) == {0}
+    for block_words in (minhash.BLOCK_WORDS, 10_000):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(minhash, "BLOCK_WORDS", block_words)
+            got = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, texts)).collect()}
+        assert got == dict.fromkeys(range(300), 0)
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(0)
     a = rng.integers(0, 60, 500)
