@@ -1,10 +1,8 @@
 """Finding benchmark items in training documents.
 
 Where a document shares a five-word shingle with an item, the shingle's place in both says which
-item-sized window of the document to look at. Windows and items get SimHash fingerprints over their
-words, weighted by occurrence. Fingerprints are cut into one block more than the allowed number of
-different bits, so any two within that distance agree on a whole block: joining on blocks finds all
-of them. Pairs found are verified by the exact weighted Jaccard similarity of their shingles.
+item-sized window of the document to look at. Every such window is compared with the item by the exact
+weighted Jaccard similarity of their shingles, so no match depends on an estimate.
 """
 
 from __future__ import annotations
@@ -18,9 +16,6 @@ from mealstats.llm.storage import saved
 from mealstats.llm.words import words_of
 
 SHINGLE = 5
-FINGERPRINT_BITS = 64
-# Fingerprints with up to so many different bits are compared.
-RADIUS = 11
 # Words of benchmark items that are searched for in one pass over the documents; their index, sent to
 # every task, takes about 40 bytes a word.
 WORDS_PER_PASS = 500_000
@@ -44,32 +39,6 @@ def _shingles(words: Column) -> Column:
     )
 
 
-def fingerprint(words: Column) -> Column:
-    """SimHash: bit i is set if it is in the hashes of more than half of the words."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-
-    def majority(i: Column) -> Column:
-        ones = F.size(F.filter(hashes, lambda h: F.call_function("shiftright", h, i).bitwiseAND(F.lit(1)) == 1))
-        return F.when(ones * 2 > F.size(words), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(0)
-
-    return F.aggregate(
-        F.sequence(F.lit(0), F.lit(FINGERPRINT_BITS - 1)), F.lit(0).cast("long"),
-        lambda acc, i: acc.bitwiseOR(majority(i)),
-    )
-
-
-def fingerprint_blocks(print_: Column) -> Column:
-    """(block number, its bits) for RADIUS + 1 blocks that cover the fingerprint."""
-    edges = [FINGERPRINT_BITS * i // (RADIUS + 1) for i in range(RADIUS + 2)]
-    return F.array(*(
-        F.struct(
-            F.lit(i).alias("block"),
-            F.shiftrightunsigned(print_, a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("bits"),
-        )
-        for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
-    ))
-
-
 def with_similarity(pairs: DataFrame) -> DataFrame:
     """Add the weighted Jaccard similarity of the shingles of `words` and `item_words`."""
     none = F.array().cast("array<string>")
@@ -86,12 +55,12 @@ def with_similarity(pairs: DataFrame) -> DataFrame:
 
 
 def _find(docs: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
-    """Matches of `docs` (`id`, `words`) with `items` (`item_id`, `item_words`)."""
+    """Matches of `docs` (`id`, `words`) with `items` (`item`, `item_id`, `item_words`)."""
     item_words, words = F.col("item_words"), F.col("words")
     # Both sides that are sent to every task are bounded by WORDS_PER_PASS.
     places = F.broadcast(saved(
-        items.select("item_words", F.size("item_words").alias("length"), _shingle_starts(item_words).alias("at"))
-        .select("length", "at", _shingle_hash(item_words, F.col("at")).alias("hash")).distinct(),
+        items.select("item", "item_words", F.size("item_words").alias("length"), _shingle_starts(item_words).alias("at"))
+        .select("item", "length", "at", _shingle_hash(item_words, F.col("at")).alias("hash")),
         "item_shingles",
     ))
     start = F.greatest(F.col("i") - F.col("at"), F.lit(0))
@@ -99,23 +68,12 @@ def _find(docs: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame
         docs.select("id", "words", _shingle_starts(words).alias("i"))
         .select("id", "words", "i", _shingle_hash(words, F.col("i")).alias("hash"))
         .join(places, "hash")
-        .select("id", start.alias("start"), "length", F.slice(words, start + 1, F.col("length")).alias("words"))
+        .select("id", "item", start.alias("start"), F.slice(words, start + 1, F.col("length")).alias("words"))
         .distinct()
     )
-    windows = saved(windows.withColumn("print", fingerprint(words)), "windows")
-    prints = items.select(
-        "item_id", "item_words", F.size("item_words").alias("length"),
-        fingerprint(F.col("item_words")).alias("item_print"),
-    )
-    blocks = F.broadcast(saved(
-        prints.select("*", F.explode(fingerprint_blocks(F.col("item_print"))).alias("part")), "item_prints"
-    ))
-    pairs = windows.withColumn("part", F.explode(fingerprint_blocks(F.col("print")))).join(
-        blocks, ["length", "part"]
-    )
-    near = pairs.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+    pairs = saved(windows, "windows").join(F.broadcast(items), "item")
     # Written before it is filtered: a filter would be moved below and build shingles again and again.
-    compared = with_similarity(near).select("id", "item_id", "start", "similarity")
+    compared = with_similarity(pairs).select("id", "item_id", "start", "similarity")
     return saved(compared, "compared_windows").where(F.col("similarity") >= min_similarity)
 
 
@@ -141,7 +99,8 @@ def benchmark_matches(
     items = benchmark.select(
         F.col(item_col).alias("item_id"), words_of(F.col(item_text_col)).alias("item_words")
     ).where(F.size("item_words") >= SHINGLE)
-    items = saved(items, "items")
+    # A number of its own for every row, as ids may be missing or repeated.
+    items = saved(items.withColumn("item", F.monotonically_increasing_id()), "items")
     total = items.agg(F.sum(F.size("item_words"))).first()[0] or 0
     passes = max(1, math.ceil(total / WORDS_PER_PASS))
     found = None

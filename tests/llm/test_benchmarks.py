@@ -49,6 +49,19 @@ def test_matches_equal_brute_force(spark, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, bench).collect()} == want
 
 
+def test_items_with_another_ending_are_found(spark):
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    items = [(i, words(40 if i % 2 else 55)) for i in range(80)]
+    # Four or five new words at the end, or none: a similarity of 0.8 or a little more.
+    texts = [(i, words(20) + item[: -(4 if i % 2 else 5)] + words(30 if i % 4 < 2 else 0)) for i, item in items]
+    want = _brute_force(texts, items)
+    assert want == {(i, i) for i in range(80)}
+    docs = documents(spark, [(i, " ".join(w)) for i, w in texts])
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items], ITEMS)
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, bench).collect()} == want
+
+
 def test_odd_rows(spark):
     bench = spark.createDataFrame([(1, "no id here"), (2, None), (3, ""), (4, "word " * 12), (None, "a b c d e f g")], ITEMS)
     docs = documents(spark, [*odd_texts(), (40, "x A B-C d e f g y")]).withColumns({"words": F.lit(1), "start": F.lit(2)})
