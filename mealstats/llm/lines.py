@@ -1,14 +1,17 @@
-"""Removing passages of several lines that repeat across documents.
+"""Removing passages that repeat across documents.
 
 A document's lines are grouped into chunks whose borders depend on the content only: a rolling hash
 over the last lines chooses them, so a passage falls into the same chunks wherever it stands and
 whatever lines come before it. A line that is as long as a passage is a chunk of its own. Chunks
 found more than once are compared byte by byte with their first occurrence and removed elsewhere.
+
+Longer passages are found wherever they start and end, also inside lines (`passages.py`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mealstats.llm.passages import repeated_passages
 from mealstats.llm.storage import saved
 
 WINDOW = 2
@@ -51,90 +55,104 @@ def _chunks(docs: DataFrame, with_text: bool) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[str, list] = {"at": [], "first": [], "last": [], "key": [], "chunk": []}
+            found: dict[str, list] = {"at": [], "start": [], "end": [], "key": [], "chunk": []}
             for at, text in enumerate(batch["text"].to_pylist()):
-                lines = text.split("\n")
+                starts = [0, *accumulate(len(line) + 1 for line in text.split("\n"))]
                 for first, last in chunk_lines(text):
-                    chunk = "\n".join(lines[first:last])
+                    start, end = starts[first], starts[last] - 1
+                    chunk = text[start:end]
                     words = len(chunk.split())
                     if words >= (MIN_WORDS if last - first > 1 else PASSAGE_WORDS):
                         found["at"].append(at)
-                        found["first"].append(first)
-                        found["last"].append(last)
+                        found["start"].append(start)
+                        found["end"].append(end)
                         found["key"].append(xxhash.xxh3_128_digest(chunk.encode("utf-8", "surrogatepass")))
                         found["chunk"].append(chunk)
             columns = [
-                batch["id"].take(pa.array(found["at"], pa.int64())), pa.array(found["first"], pa.int64()),
-                pa.array(found["last"], pa.int64()), pa.array(found["key"], pa.binary()),
+                batch["id"].take(pa.array(found["at"], pa.int64())), pa.array(found["start"], pa.int64()),
+                pa.array(found["end"], pa.int64()), pa.array(found["key"], pa.binary()),
             ]
-            names = ["id", "first", "last", "key"]
+            names = ["id", "start", "end", "key"]
             if with_text:
                 columns, names = [*columns, pa.array(found["chunk"], pa.string())], [*names, "chunk"]
             yield pa.record_batch(columns, names)
 
     kind = docs.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, first bigint, last bigint, key binary" + ", chunk string" * with_text
+    schema = f"id {kind}, start bigint, end bigint, key binary" + ", chunk string" * with_text
     return docs.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(split, schema)
 
 
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The chunks to remove: `id`, `first` and `last` line (end exclusive), and `original`, the id
-    of the document that keeps the passage.
+    """The chunks to remove: `id`, `start` and `end` in characters, and `original`, the id of the
+    document that keeps the passage.
 
     The occurrence with the smallest id, and there the first, is the one that stays.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     originals = saved(
         _chunks(docs, False).groupBy("key")
-        .agg(F.count("*").alias("times"), F.min(F.struct("id", "first")).alias("original"))
+        .agg(F.count("*").alias("times"), F.min(F.struct("id", "start")).alias("original"))
         .where("times > 1").drop("times"),
         "repeated_chunks",
     )
     # What repeats grows with the corpus, so neither this join nor the next ones are broadcast joins.
     found = saved(_chunks(docs, True).join(originals.hint("merge"), "key"), "chunk_texts")
-    is_original = F.struct("id", "first") == F.col("original")
+    is_original = F.struct("id", "start") == F.col("original")
     kept = saved(
         found.where(is_original).select("key", F.col("chunk").alias("original_chunk")).dropDuplicates(["key"]),
         "original_chunks",
     )
     return (
         found.where(~is_original).join(kept.hint("merge"), "key").where("chunk = original_chunk")
-        .select("id", "first", "last", F.col("original.id").alias("original"))
+        .select("id", "start", "end", F.col("original.id").alias("original"))
     )
 
 
+def without_ranges(text: str, ranges: list[tuple[int, int]]) -> str:
+    """The text without sorted ranges of characters. Where whole lines go, so do their line ends."""
+    joined: list[list[int]] = []
+    for start, end in ranges:
+        if joined and (start <= joined[-1][1] or text[joined[-1][1] : start].isspace()):
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end])
+    kept, at = [], 0
+    for start, end in joined:
+        if (start == 0 or text[start - 1] == "\n") and text[end : end + 1] in ("", "\n"):
+            start, end = (start, end + 1) if end < len(text) else (max(start - 1, 0), end)
+        kept.append(text[at:start])
+        at = end
+    return "".join([*kept, text[at:]])
+
+
 @F.arrow_udf(T.StringType())
-def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
+def _without_removed(texts: pa.Array, removed: pa.Array) -> pa.Array:
     out = []
     for text, ranges in zip(texts.to_pylist(), removed.to_pylist(), strict=True):
-        if ranges:
-            lines = text.split("\n")
-            for r in ranges:
-                lines[r["first"] : r["last"]] = [None] * (r["last"] - r["first"])
-            text = "\n".join(x for x in lines if x is not None)
-        out.append(text)
+        out.append(without_ranges(text, [(r["start"], r["end"]) for r in ranges]) if ranges else text)
     return pa.array(out, pa.string())
 
 
 def without_repeated_chunks(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Every row of `docs` as struct `row`, its `text` without repeated chunks, and the `removed`
-    ranges of lines (null if none).
+    """Every row of `docs` as struct `row`, its `text` without repeated chunks and passages, and the
+    `removed` ranges of characters (null if none), which may overlap.
 
-    A text that consists of repeated chunks becomes empty. Null texts and documents with a null id
+    A text that consists of repeated passages becomes empty. Null texts and documents with a null id
     stay as they are; rows that repeat an id are treated as one document; an empty table gives an
     empty result.
     """
     removed = saved(
         repeated_chunks(docs, id_col, text_col)
-        .groupBy("id").agg(F.array_sort(F.collect_set(F.struct("first", "last", "original"))).alias("removed")),
-        "removed_lines",
+        .union(repeated_passages(docs, id_col, text_col))
+        .groupBy("id").agg(F.array_sort(F.collect_set(F.struct("start", "end", "original"))).alias("removed")),
+        "removed_ranges",
     )
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
     text = F.col("row")[text_col]
     return rows.join(removed.hint("merge"), "id", "left").select(
         "row",
-        F.when(F.col("removed").isNull(), text).otherwise(_without_lines(text, "removed")).alias("text"),
+        F.when(F.col("removed").isNull(), text).otherwise(_without_removed(text, "removed")).alias("text"),
         "removed",
     )
