@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealstats.llm.alignment import align_tokenizers
 from mealstats.llm.benchmarks import benchmark_matches
+from mealstats.llm.lexicon import decoded, encode_texts
 from mealstats.llm.licenses import scan_licenses
 from mealstats.llm.lines import without_repeated_chunks
 from mealstats.llm.minhash import near_duplicate_classes
@@ -152,3 +154,21 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(F.col("patterns")), 256).alias("base_sha256"),
         listed(F.concat("patterns", "tagged")).alias("spans"),
     )
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and a SentencePiece model align in every document."""
+    return align_tokenizers(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number and digest of every document's word-piece ids, and the digest of their decoded text."""
+    encoded = encode_texts(_table(spark, tables_dir, "documents"))
+    return encoded.withColumn("decoded", decoded("ids")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
