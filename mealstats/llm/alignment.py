@@ -32,7 +32,7 @@ from mealstats.llm.storage import saved
 # Steps of the merge in one piece.
 PIECE = 1 << 16
 # Bytes of text that are aligned together and share one list of pairs.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)

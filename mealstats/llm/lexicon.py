@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import json
 import os
+import unicodedata
 import uuid
 from collections.abc import Iterator
 from functools import cache
@@ -19,11 +20,10 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 from mealstats.llm.batches import slices_by_bytes, take_ranges
 from mealstats.llm.storage import saved
@@ -33,37 +33,53 @@ from mealstats.plans.storage import hadoop_fs, new_work_dir
 LEXICON_WORDS = 50_000
 LONGEST_WORD = 64
 # Bytes of text whose distinct words are looked up together.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # White space beyond ASCII, in which it is bytes 9 to 13 and 32.
 WIDE_SPACES = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
+def _byte_signs() -> list[str]:
+    """The sign that byte-level vocabularies write for every byte: itself if it is visible, else one after U+00FF."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return [chr(b) if b in visible else chr(256 + hidden.index(b)) for b in range(256)]
+
+
 class Merges:
     """The vocabulary and merges of a tokenizer file, and the merging of many words at once."""
 
     def __init__(self, file: str) -> None:
-        self.tokenizer = Tokenizer.from_file(file)
         with open(file, encoding="utf-8") as f:
             told = json.load(f)
-        model = told["model"]
-        self.specials = {t["content"]: t["id"] for t in told["added_tokens"]}
+        steps = [n["type"] for n in told["normalizer"]["normalizers"]]
+        split, bytes_ = told["pre_tokenizer"]["pretokenizers"]
+        if steps != ["NFC", "Replace", "Lowercase"] or (split["type"], bytes_["type"]) != ("Split", "ByteLevel"):
+            raise ValueError(f"{file}: texts are prepared in a way that is not known here")
+        self.split = regex.compile(split["pattern"]["Regex"])
+        model, self.specials = told["model"], {t["content"]: t["id"] for t in told["added_tokens"]}
         vocabulary = model["vocab"]
-        self.tokens = dict(sorted({i: t for t, i in [*vocabulary.items(), *self.specials.items()]}.items()))
-        self.size = max(self.tokens) + 1
+        names = {i: t for t, i in [*vocabulary.items(), *self.specials.items()]}
+        self.tokens = pa.array([names.get(i, "") for i in range(max(names) + 1)])
         end = model["end_of_word_suffix"] or ""
-        # Ids of single signs inside a word and at its end, by code point.
-        single = {ord(t): i for t, i in vocabulary.items() if len(t) == 1}
-        self.inside, self.last = np.zeros((2, max(single) + 1), np.int64)
-        for sign, i in single.items():
-            self.inside[sign], self.last[sign] = i, vocabulary.get(chr(sign) + end, i)
+        # Ids of single bytes inside a word and at its end.
+        self.inside, self.last = (np.array([vocabulary[sign + after] for sign in _byte_signs()]) for after in ("", end))
         pairs = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         made = np.array([vocabulary[a + b] for a, b in pairs])
         if len(np.unique(made)) < len(made):
             raise ValueError(f"{file}: two merges make the same token, so their order within a word matters")
-        keys = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in pairs])
+        keys = np.array([vocabulary[a] * len(self.tokens) + vocabulary[b] for a, b in pairs])
         self.order = np.argsort(keys)
-        self.keys, self.made = keys[self.order], made[self.order]
+        self.keys, self.made = keys[self.order], made
+
+    def _ranks(self, ids: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rank of the merge of each sign at `at` with the next one; the number of merges if there is none."""
+        none = len(self.keys)
+        after = np.minimum(at + 1, len(ids) - 1)
+        pairs = ids[at] * len(self.tokens) + ids[after]
+        place = np.minimum(np.searchsorted(self.keys, pairs), none - 1)
+        known = (self.keys[place] == pairs) & (word[at] == word[after]) & (after > at)
+        return np.where(known, self.order[place], none)
 
     def merge(self, ids: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the signs of all words, in each the pair of the lowest rank first.
@@ -71,47 +87,50 @@ class Merges:
         `word` is the rising number of the word that each sign belongs to. A merge never makes a pair of
         a lower rank, as every token has one merge of its own, so all places of a pair merge together.
         """
-        done, none = [], len(self.keys)
+        none, done = len(self.keys), [(word[:0], ids[:0])]
+        rank = self._ranks(ids, word, np.arange(len(ids)))
         while len(ids):
-            pairs = ids[:-1] * self.size + ids[1:]
-            at = np.minimum(np.searchsorted(self.keys, pairs), none - 1)
-            known = (self.keys[at] == pairs) & (word[:-1] == word[1:])
-            rank = np.append(np.where(known, self.order[at], none), none)
             starts = np.flatnonzero(np.diff(word, prepend=-1))
-            lengths = np.diff(starts, append=len(word))
-            lowest = np.repeat(np.minimum.reduceat(rank, starts), lengths)
-            ready = lowest == none
-            done.append((word[ready], ids[ready]))
-            places = np.flatnonzero((rank == lowest) & ~ready)
+            lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(word)))
+            going = lowest < none
+            done.append((word[~going], ids[~going]))
+            ids, word, rank, lowest = ids[going], word[going], rank[going], lowest[going]
+            places = np.flatnonzero(rank == lowest)
             # Of the same sign in a row, every second place starts a pair.
             first = np.flatnonzero(np.diff(places, prepend=-2) != 1)
             run = np.repeat(places[first], np.diff(first, append=len(places)))
             places = places[(places - run) % 2 == 0]
-            ids[places] = self.made[at[places]]
-            keep = ~ready
+            ids[places] = self.made[rank[places]]
+            keep = np.ones(len(ids), bool)
             keep[places + 1] = False
-            ids, word = ids[keep], word[keep]
-        words, found = (np.concatenate(x) if done else np.zeros(0, np.int64) for x in (zip(*done) if done else ((), ())))
+            ids, word, rank = ids[keep], word[keep], rank[keep]
+            changed = places - np.arange(len(places))
+            for at in (changed, np.maximum(changed - 1, 0)):
+                rank[at] = self._ranks(ids, word, at)
+        words, found = (np.concatenate(x) for x in zip(*done, strict=True))
         order = np.argsort(words, kind="stable")
         return found[order], words[order]
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each has. No word may contain white space."""
-        counts = np.zeros(len(words), np.int64)
         if not words:
-            return counts, counts
-        plain = self.tokenizer.normalizer.normalize_str(" ".join("-" if w in self.specials else w for w in words))
-        spaces = np.flatnonzero(np.frombuffer(plain.encode("utf-32-le"), "<u4") == 32)
-        parts, places = zip(*self.tokenizer.pre_tokenizer.pre_tokenize_str(plain), strict=True)
-        signs = np.frombuffer("".join(parts).encode("utf-32-le"), "<u4")
-        ends = np.cumsum([len(p) for p in parts])
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # A capital sigma always becomes the same small one, also at the end of a word.
+        plain = unicodedata.normalize("NFC", "\n".join(words)).replace("Σ", "σ").lower()
+        parts = [self.split.findall(w) for w in plain.split("\n")]
+        counts = [len(p) for p in parts]
+        for i in [i for i, w in enumerate(words) if w in self.specials]:
+            parts[i], counts[i] = ["-"], 1
+        encoded = [p.encode() for some in parts for p in some]
+        signs = np.frombuffer(b"".join(encoded), np.uint8)
+        lengths = np.array([len(p) for p in encoded], np.int64)
+        ends = np.cumsum(lengths)
         ids = self.inside[signs]
         ids[ends - 1] = self.last[signs[ends - 1]]
-        ids, part = self.merge(ids, np.repeat(np.arange(len(parts)), np.diff(ends, prepend=0)))
-        word = np.searchsorted(spaces, np.array([start for start, _ in places]))[part]
-        for i, w in enumerate(words):
-            if w in self.specials:
-                ids[word == i] = self.specials[w]
+        ids, part = self.merge(ids, np.repeat(np.arange(len(encoded)), lengths))
+        word = np.repeat(np.arange(len(words)), counts)[part]
+        for i in [i for i, w in enumerate(words) if w in self.specials]:
+            ids[np.searchsorted(word, i)] = self.specials[words[i]]
         return ids, np.bincount(word, minlength=len(words))
 
 
@@ -286,10 +305,20 @@ def _file(merges_file: str | None) -> str:
     return merges_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _decode(ids: pa.ListArray, merges: Merges) -> pa.Array:
+    """The tokens of every list with a space between them."""
+    counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    tokens = merges.tokens.take(ids.flatten())
+    offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), " ")
+
+
 def encode_texts(
-    docs: DataFrame, merges_file: str | None = None, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, merges_file: str | None = None, id_col: str = "doc_id", text_col: str = "text",
+    with_decoded: bool = False,
 ) -> DataFrame:
-    """Every row's id and its `ids`, the tokens of its whole text.
+    """Every row's id and its `ids`, the tokens of its whole text; if `with_decoded`, also the text that they
+    stand for (see `decode_texts`) as `decoded`.
 
     `merges_file` defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names. The strings of
     its special tokens become those tokens. Null, empty and blank texts have no tokens, repeated rows
@@ -304,30 +333,28 @@ def encode_texts(
         merges, lexicon = load_merges(merges_file), load_lexicon(SparkFiles.get(name))
         for batch in batches:
             for part in slices_by_bytes(batch, "text", SLICE_BYTES):
-                yield pa.record_batch([part["id"], _encode(part["text"], merges, lexicon)], ["id", "ids"])
+                ids = _encode(part["text"], merges, lexicon)
+                texts = [_decode(ids, merges)] if with_decoded else []
+                yield pa.record_batch([part["id"], ids, *texts], ["id", "ids", "decoded"][: 2 + with_decoded])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>" + ", decoded string" * with_decoded
+    return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
-def decoded(ids: Column | str, merges_file: str | None = None) -> Column:
-    """The text that token ids stand for: the tokens with a space between them. Null for null."""
+def decode_texts(encoded: DataFrame, merges_file: str | None = None, id_col: str = "doc_id") -> DataFrame:
+    """Every row's id and `decoded`, the text that its `ids` stand for: the tokens with a space between them.
+
+    Null ids give null, and no ids an empty text.
+    """
     merges_file = _file(merges_file)
 
-    @F.arrow_udf(T.StringType())
-    def decode(lists: pa.Array) -> pa.Array:
-        tokens = load_merges(merges_file).tokens
-        table = pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)])
-        out = []
-        # In parts, as the texts of one array may not exceed two gigabytes.
-        for at in range(0, len(lists), 500):
-            part = lists.slice(at, 500)
-            flat = pa.ListArray.from_arrays(
-                pa.array(np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False))), pa.int32()),
-                table.take(part.flatten()), mask=part.is_null(),
-            )
-            out.append(pc.binary_join(flat, " "))
-        return pa.concat_arrays(out) if out else pa.array([], pa.string())
-
-    return decode(ids)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                yield pa.record_batch([part["id"], _decode(part["ids"], load_merges(merges_file))], ["id", "decoded"])
+
+    rows = encoded.select(F.col(id_col).alias("id"), "ids")
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, decoded string"
+    return rows.mapInArrow(decode, schema).withColumnRenamed("id", id_col)

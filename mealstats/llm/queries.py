@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mealstats.llm.alignment import align_tokenizers
 from mealstats.llm.benchmarks import benchmark_matches
-from mealstats.llm.lexicon import decoded, encode_texts
+from mealstats.llm.lexicon import encode_texts
 from mealstats.llm.licenses import scan_licenses
 from mealstats.llm.lines import without_repeated_chunks
 from mealstats.llm.minhash import near_duplicate_classes
@@ -165,8 +165,7 @@ def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number and digest of every document's word-piece ids, and the digest of their decoded text."""
-    encoded = encode_texts(_table(spark, tables_dir, "documents"))
-    return encoded.withColumn("decoded", decoded("ids")).select(
+    return encode_texts(_table(spark, tables_dir, "documents"), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

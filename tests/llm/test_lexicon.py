@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mealstats.llm import lexicon
-from mealstats.llm.lexicon import Lexicon, compile_lexicon, decoded, encode_texts, load_merges
+from mealstats.llm.lexicon import Lexicon, compile_lexicon, decode_texts, encode_texts, load_merges
 from tests.llm.rows import documents, odd_texts
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -54,7 +54,7 @@ def test_ids_and_texts_equal_those_of_the_tokenizer(spark, monkeypatch, words):
     known = ["the", "The", "Unbelievable,", "thorre", "ndernt.", "été", "(x)", "e-mail", "Straße", *ODD]
     texts = [*ODD, None, "", *(rng.choice([" ", "\n", " \t"]).join(rng.choices(known, k=rng.randrange(30))) for _ in range(60))]
     docs = documents(spark, list(enumerate(texts))).repartition(3).withColumns({"id": F.lit("x"), "ids": F.lit(1)})
-    got = {r.doc_id: (r.ids, r.decoded) for r in encode_texts(docs).withColumn("decoded", decoded("ids")).collect()}
+    got = {r.doc_id: (r.ids, r.decoded) for r in encode_texts(docs, with_decoded=True).collect()}
     want = _want(texts)
     for i, text in enumerate(texts):
         assert got[i] == want[i], text
@@ -68,6 +68,13 @@ def test_any_words_are_merged_exactly(words):
     assert ids.tolist() == _want([" ".join(words)])[0][0]
 
 
+def test_stored_ids_are_decoded(spark):
+    stored = spark.createDataFrame([(1, [320, 49407]), (2, []), (3, None)], "doc_id bigint, ids array<int>")
+    tokenizer = Tokenizer.from_file(FILE)
+    want = {1: tokenizer.decode([320, 49407], skip_special_tokens=False), 2: "", 3: None}
+    assert {r.doc_id: r.decoded for r in decode_texts(stored).collect()} == want
+
+
 def test_odd_rows(spark):
     got = encode_texts(documents(spark, odd_texts())).collect()
     assert sorted((str(r.doc_id), len(r.ids)) for r in got) == sorted(
