@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mealstats.jobs import (
     approx,
+    customers,
     delivery,
     loading,
     loyalty,
@@ -33,7 +34,7 @@ from mealstats.jobs import (
     streams,
 )
 
-JOB_MODULES = (loyalty, sales, delivery, quality, approx, loading, points, reports, streams)
+JOB_MODULES = (loyalty, customers, sales, delivery, quality, approx, loading, points, reports, streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

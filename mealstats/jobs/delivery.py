@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mealstats.operators import delivery, delivery_times, toppings
+from mealstats.operators import delivery, delivery_times, demand, toppings
 from mealstats.plans.storage import cut_lineage, new_work_dir
 from mealstats.sources.tables import delivery_tables
 
@@ -178,3 +178,15 @@ def delivery_time_by_order_size(spark: SparkSession, tables_dir: str) -> DataFra
     t = delivery_tables(spark, tables_dir)
     log = delivery_times.delivery_log(t.runner_orders, t.customer_orders, t.runner_pickups)
     return delivery_times.delivery_time_by_order_size(cut_lineage(log))
+
+
+def peak_runners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See `mealstats.operators.delivery_times.peak_runners`."""
+    t = delivery_tables(spark, tables_dir)
+    log = delivery_times.delivery_log(t.runner_orders, t.customer_orders, t.runner_pickups)
+    return delivery_times.peak_runners(log)
+
+
+def hourly_demand_forecast(spark: SparkSession, tables_dir: str, past_weeks: int = 4) -> DataFrame:
+    """See `mealstats.operators.demand.hourly_demand_forecast`."""
+    return demand.hourly_demand_forecast(delivery_tables(spark, tables_dir).customer_orders, past_weeks)

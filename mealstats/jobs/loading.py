@@ -30,6 +30,9 @@ def _land(spark: SparkSession, tables_dir: str, name: str, table_dir: str | None
 
 def _merge(spark: SparkSession, tables_dir: str, name: str, key: str, table_dir: str | None) -> DataFrame:
     target = table_dir or f"{new_work_dir(spark, 'tables')}/{name}"
+    files = landing.parquet_files(spark, table_path(tables_dir, name))
+    if refused := landing.refused_files(spark, files, SCHEMAS[name]):
+        raise SchemaMismatch("refused files: " + "; ".join(refused.values()))
     result = landing.merge_keyed(spark, read_table(spark, tables_dir, name), target, key, SCHEMAS[name])
     if result.refused_null_keys:
         log.warning("%s: %d rows without %s were refused", name, result.refused_null_keys, key)

@@ -54,3 +54,9 @@ def dishes_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """See `mealstats.operators.marketing.dishes_bought_together`."""
     t = loyalty_tables(spark, tables_dir)
     return marketing.dishes_bought_together(t.purchases, t.menu)
+
+
+def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See `mealstats.operators.sales.sales_subtotals`."""
+    t = loyalty_tables(spark, tables_dir)
+    return sales.sales_subtotals(t.purchases, t.members, t.menu)

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealstats.operators import delivery, loyalty
+from mealstats.operators import delivery, delivery_times, loyalty
 from mealstats.operators.delivery import named_lines
 from mealstats.plans.storage import new_work_dir
 from mealstats.sources.tables import read_table
@@ -71,13 +71,18 @@ def stream_loyalty_points(
 def stream_promo_points_total(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Running `promo_points_total` over streamed purchases, late rows included."""
+    """Running `promo_points_total` over streamed purchases, late rows included.
+
+    The report runs on every micro-batch and its points add up, so the stream keeps no state.
+    """
     work = _work(spark, work_dir, "promo_points_total")
     purchases = io.read_stream(spark, tables_dir, "purchases", max_files)
-    agg = loyalty.promo_points_total(
-        purchases, read_table(spark, tables_dir, "members"), read_table(spark, tables_dir, "menu")
-    )
-    return _run_update(spark, agg, ["customer_id"], work)
+    members, menu = (read_table(spark, tables_dir, t) for t in ("members", "menu"))
+
+    def points(batch: DataFrame) -> DataFrame:
+        return loyalty.promo_points_total(batch, members, menu)
+
+    return _run_summed(spark, purchases, points, ["customer_id"], work)
 
 
 def stream_membership_status(
@@ -190,6 +195,23 @@ def stream_changes_by_customer(
     return current.orderBy("customer")
 
 
+def stream_late_pickups(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Orders that no runner picked up within an hour, from streamed order lines and pickups.
+
+    Both streams meet in one state row per order, its earliest order and pickup times, which either side may
+    start and correct however late it comes. Only orders that changed are stored with each batch.
+    """
+    work = _work(spark, work_dir, "late_pickups")
+    lines = io.read_stream(spark, tables_dir, "customer_orders", max_files).select("order_id", "order_time")
+    pickups = io.read_stream(spark, tables_dir, "runner_pickups", max_files).select("order_id", "pickup_time")
+    times = lines.unionByName(pickups, allowMissingColumns=True).groupBy("order_id").agg(
+        F.min("order_time").alias("order_time"), F.min("pickup_time").alias("pickup_time")
+    )
+    return delivery_times.late_pickups(_run_update(spark, times, ["order_id"], work))
+
+
 def stream_hourly_order_windows(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:

@@ -168,3 +168,77 @@ SELECT lines, COUNT(*) AS orders, COUNT(total_min) AS timed_orders,
        quantile_disc(total_min, 0.9) AS p90_total_min
 FROM orders GROUP BY lines
 """
+
+
+def peak_runners(log: DataFrame) -> DataFrame:
+    """The most runners on the road at one moment of each day, and the earliest such moment.
+
+    `log` is that of `delivery_log`. A runner is on the road from a pickup until its duration is over, and
+    counts once however many trips overlap. Trips are cut at midnight. Within a day the changes in the number of
+    runners are summed up hour by hour, and each hour starts from the total of those before it.
+    """
+    ends = F.col("pickup_time") + F.make_dt_interval(secs=(F.col("duration_min") * 60).cast("decimal(18,6)"))
+    moment = F.make_dt_interval(secs=F.lit(0.000001).cast("decimal(18,6)"))
+    trips = log.where("runner_id IS NOT NULL AND pickup_time IS NOT NULL AND duration_min > 0").select(
+        "runner_id", F.col("pickup_time").alias("start"), ends.alias("end")
+    )
+    day = F.col("day").cast("timestamp_ntz")
+    parts = trips.withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date(F.col("end") - moment)))).select(
+        "runner_id", "day", F.greatest("start", day).alias("start"),
+        F.least("end", day + F.make_dt_interval(days=F.lit(1))).alias("end"),
+    )
+    earlier = Window.partitionBy("runner_id", "day").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    # What an earlier trip of the runner covers already is left out.
+    alone = parts.withColumn("start", F.greatest("start", F.max("end").over(earlier))).where("start < end")
+    changes = (
+        alone.select("day", F.inline(F.array(
+            F.struct(F.col("start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")),
+        )))
+        .where(F.to_date("at") == F.col("day"))
+        .groupBy("day", F.hour("at").alias("hour"), "at").agg(F.sum("change").alias("change"))
+    )
+    before = Window.partitionBy("day").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = changes.groupBy("day", "hour").agg(F.sum("change").alias("total")).select(
+        "day", "hour", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before")
+    )
+    running = F.sum("change").over(Window.partitionBy("day", "hour").orderBy("at"))
+    counted = changes.withColumn("running", running).join(hours, ["day", "hour"])
+    most = F.min(F.struct((-F.col("before") - F.col("running")).alias("fewer"), "at"))
+    return counted.groupBy("day").agg(most.alias("most")).select(
+        "day", (-F.col("most.fewer")).alias("peak_runners"), F.col("most.at").alias("peak_start")
+    )
+
+
+PEAK_RUNNERS_SQL = f"""
+WITH log AS ({DELIVERY_LOG_SQL}), trips AS (
+    SELECT runner_id, pickup_time AS s, pickup_time + to_microseconds(CAST(duration_min * 60e6 AS BIGINT)) AS e
+    FROM log WHERE runner_id IS NOT NULL AND pickup_time IS NOT NULL AND duration_min > 0
+), parts AS (
+    SELECT runner_id, CAST(d AS DATE) AS day, greatest(s, d) AS s, least(e, d + INTERVAL 1 DAY) AS e
+    FROM trips, unnest(generate_series(date_trunc('day', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) t(d)
+), counts AS (
+    SELECT m.day, m.s AS moment, COUNT(DISTINCT runner_id) AS runners
+    FROM (SELECT DISTINCT day, s FROM parts) m JOIN parts p ON p.day = m.day AND p.s <= m.s AND m.s < p.e
+    GROUP BY ALL
+)
+SELECT day, MAX(runners) AS peak_runners, arg_min(moment, (-runners, moment)) AS peak_start FROM counts GROUP BY day
+"""
+
+
+def late_pickups(pickups: DataFrame, minutes: int = 60) -> DataFrame:
+    """Orders (`order_id`, `order_time`, `pickup_time`) not picked up within `minutes` minutes, or not at all.
+
+    A pickup before the order comes from a wrong clock and is in time.
+    """
+    limit = F.col("order_time") + F.make_dt_interval(mins=F.lit(minutes))
+    late = F.col("pickup_time").isNull() | (F.col("pickup_time") > limit)
+    return pickups.where(F.col("order_time").isNotNull() & late).select(OID, "order_time")
+
+
+LATE_PICKUPS_SQL = """
+SELECT order_id, MIN(order_time) AS order_time FROM customer_orders
+WHERE order_id NOT IN (
+    SELECT order_id FROM runner_pickups JOIN (SELECT order_id, MIN(order_time) AS t FROM customer_orders GROUP BY ALL)
+    USING (order_id) WHERE pickup_time <= t + INTERVAL 60 MINUTE)
+GROUP BY order_id HAVING MIN(order_time) IS NOT NULL
+"""

@@ -169,3 +169,42 @@ SELECT a.cohort_month, a.months_since_first, a.active_customers,
        s.active_customers AS cohort_customers
 FROM a JOIN a s ON s.cohort_month = a.cohort_month AND s.months_since_first = 0
 """
+
+
+def sales_subtotals(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+    """Units, revenue and buyers by dish, month and membership, with all subtotals and the grand total.
+
+    `all_dishes`, `all_months` and `all_members` say which columns a row sums over. Purchases are counted per
+    customer first, so the eight levels multiply customers rather than purchases.
+    """
+    rows = lookup_join(daily_units(purchases), menu.select("product_id", "price"), "product_id")
+    rows = lookup_join(rows, members.select("customer_id", "join_date"), "customer_id", "left")
+    joined = F.coalesce(F.col("join_date") <= F.col("order_date"), F.lit(False))
+    keys = ["product_id", "month", "member"]
+    per_customer = rows.groupBy(
+        "product_id", month_start("order_date").alias("month"), F.when(joined, "Y").otherwise("N").alias("member"), "customer_id"
+    ).agg(F.sum("units").alias("units"), F.sum(F.col("units") * F.col("price")).alias("revenue"))
+    return (
+        per_customer.cube(*keys)
+        .agg(
+            *((F.grouping(k) == 1).alias(name) for k, name in zip(keys, ("all_dishes", "all_months", "all_members"))),
+            F.sum("units").alias("units"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
+        # A cube of no rows still has a grand total.
+        .where("units > 0")
+        .select("all_dishes", "all_months", "all_members", *keys, "units", "revenue", "customers")
+    )
+
+
+SALES_SUBTOTALS_SQL = """
+WITH sales AS (
+    SELECT product_id, CAST(date_trunc('month', order_date) AS DATE) AS month, customer_id, price,
+           CASE WHEN join_date <= order_date THEN 'Y' ELSE 'N' END AS member
+    FROM purchases JOIN menu USING (product_id) LEFT JOIN members USING (customer_id)
+)
+SELECT GROUPING(product_id) = 1 AS all_dishes, GROUPING(month) = 1 AS all_months, GROUPING(member) = 1 AS all_members,
+       product_id, month, member, COUNT(*) AS units, CAST(COALESCE(SUM(price), 0) AS BIGINT) AS revenue,
+       COUNT(DISTINCT customer_id) AS customers
+FROM sales GROUP BY CUBE (product_id, month, member)
+"""

@@ -1,4 +1,4 @@
-"""Reusable plan shapes: checked broadcast joins, skew-safe per-group extremes, work folders."""
+"""Reusable plan shapes: lookup joins, skew-safe per-group extremes, work folders."""
 
 from mealstats.plans.extremes import rank_by_date, rows_at_extreme
 from mealstats.plans.joins import lookup_join

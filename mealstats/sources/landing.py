@@ -48,6 +48,21 @@ def parquet_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(found)
 
 
+def refused_files(spark: SparkSession, files: Sequence[str], schema: T.StructType) -> dict[str, str]:
+    """The files whose own columns are not exactly those of `schema`, and what is wrong with each."""
+
+    def problem(f: str) -> str | None:
+        try:
+            check_schema(spark.read.parquet(f).schema, schema, f)
+        except SchemaMismatch as exc:
+            return str(exc)
+        return None
+
+    # Footer reads are small and I/O bound, so many files are checked at once.
+    with ThreadPoolExecutor(max_workers=FOOTER_CHECK_THREADS) as pool:
+        return {f: p for f, p in zip(files, pool.map(problem, files)) if p is not None}
+
+
 @dataclass(frozen=True)
 class LandingResult:
     table: DataFrame
@@ -67,18 +82,8 @@ def land_files(
     with the declared schema, values untouched, and written in one job that overwrites only the
     partitions of the files being loaded.
     """
-    def problem(f: str) -> str | None:
-        try:
-            check_schema(spark.read.parquet(f).schema, schema, f)
-        except SchemaMismatch as exc:
-            return str(exc)
-        return None
-
-    # Footer reads are small and I/O bound, so many files are checked at once.
-    with ThreadPoolExecutor(max_workers=FOOTER_CHECK_THREADS) as pool:
-        problems = list(pool.map(problem, files))
-    good = [f for f, p in zip(files, problems) if p is None]
-    rejected = {f: p for f, p in zip(files, problems) if p is not None}
+    rejected = refused_files(spark, files, schema)
+    good = [f for f in files if f not in rejected]
     if good:
         # The partition is named by a hash of the path each row was read from.
         path_hash = F.substring(F.sha1(F.col("_metadata.file_path")), 1, 20)

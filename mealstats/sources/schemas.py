@@ -79,6 +79,17 @@ PIZZA_RECIPES = T.StructType(
     ]
 )
 
+EVENTS = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "purchases": PURCHASES,
     "menu": MENU,
@@ -89,6 +100,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "runner_pickups": RUNNER_PICKUPS,
     "toppings": TOPPINGS,
     "pizza_recipes": PIZZA_RECIPES,
+    "events": EVENTS,
 }
 
 # Lookup tables and the column each is keyed by; reports join on these keys and assume them unique.

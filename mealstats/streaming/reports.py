@@ -6,7 +6,7 @@ This module holds the rest:
 
 * exact distinct orders, kept with a streaming de-duplication instead of COUNT(DISTINCT);
 * line-to-runner matching across two streams, which Spark supports only in append mode, so the
-  matched lines are stored first and aggregated by a second streaming query;
+  matches of each micro-batch are summed up on their own;
 * hourly event-time windows with a watermark, each emitted once closed, so state for old
   windows is dropped;
 * a points table refreshed per batch by merging each batch's totals into the previous version.

@@ -91,3 +91,12 @@ def test_job_raises_on_refused_file(spark, tmp_path):
     spark.range(3).withColumn("x", F.lit("a")).write.parquet(str(src / "purchases.parquet"))
     with pytest.raises(SchemaMismatch):
         loading.load_purchases(spark, str(src), str(tmp_path / "t"))
+
+
+def test_file_that_lacks_a_column_is_refused_by_name(spark, tmp_path):
+    folder = f"{tmp_path}/members.parquet"
+    for part, columns in (("a", ["customer_id", "join_date"]), ("b", ["customer_id"])):
+        rows = spark.createDataFrame([(1, None)], "customer_id bigint, join_date date").select(*columns)
+        rows.coalesce(1).write.parquet(f"{folder}/{part}")
+    with pytest.raises(SchemaMismatch, match="/b/part-"):
+        loading.upsert_members(spark, str(tmp_path))

@@ -10,14 +10,17 @@ import os
 
 import pytest
 
+from mealstats.jobs import customers as cj
 from mealstats.jobs import delivery as dj
 from mealstats.jobs import loyalty as lj
 from mealstats.jobs import quality as qj
 from mealstats.jobs import sales as sj
+from mealstats.operators import customers as cu
 from mealstats.operators import delivery as d
 from mealstats.operators import delivery_times as times
 from mealstats.operators import loyalty as lo
 from mealstats.operators import marketing as mk
+from mealstats.operators import next_dishes as nd
 from mealstats.operators import quality as q
 from mealstats.operators import sales as sa
 from mealstats.operators import toppings as tp
@@ -147,6 +150,21 @@ CASES = {
         sj.customer_retention, sa.CUSTOMER_RETENTION_SQL,
         "cohort_month:date,months_since_first:int,active_customers:bigint,"
         "cohort_customers:bigint"),
+    "sales_subtotals": (
+        sj.sales_subtotals, sa.SALES_SUBTOTALS_SQL,
+        "all_dishes:boolean,all_months:boolean,all_members:boolean,product_id:bigint,month:date,"
+        "member:string,units:bigint,revenue:bigint,customers:bigint"),
+    "active_customers": (cj.active_customers, cu.ACTIVE_CUSTOMERS_SQL,
+                         "day:date,span_days:int,customers:bigint"),
+    "app_visits": (
+        cj.app_visits, cu.APP_VISITS_SQL,
+        "user_id:bigint,visit_start:timestamp_ntz,visit_end:timestamp_ntz,events:bigint,steps:int"),
+    "dish_suggestions": (cj.dish_suggestions, nd.DISH_SUGGESTIONS_SQL,
+                         "customer_id:bigint,rank:int,product_id:bigint"),
+    "erase_inactive_customers": (cj.erase_inactive_customers, cu.ERASED_PURCHASES_SQL,
+                                 "customer_id:bigint,order_date:date,product_id:bigint"),
+    "peak_runners": (dj.peak_runners, times.PEAK_RUNNERS_SQL,
+                     "day:date,peak_runners:bigint,peak_start:timestamp_ntz"),
     "purchases_quality_report": (
         qj.purchases_quality_report, q.PURCHASES_QUALITY_REPORT_SQL,
         "check_name:string,bad_rows:bigint,total_rows:bigint"),

@@ -10,7 +10,7 @@ from mealstats.jobs import loyalty as lj
 from mealstats.jobs import streams
 from tests.oracle import bag
 
-STREAMED = {"purchases", "customer_orders", "runner_orders"}
+STREAMED = {"purchases", "customer_orders", "runner_orders", "runner_pickups"}
 LOOKUPS = {"menu", "members", "pizza_names"}
 
 
@@ -107,6 +107,19 @@ def test_hourly_windows_match_batch_counts(spark, data_root, tmp_path):
     assert not bag(closed) - bag(want)
 
 
+def test_late_pickups_match_sql_after_restart(spark, data_root, tmp_path):
+    from mealstats.operators.delivery_times import LATE_PICKUPS_SQL
+    from tests.oracle import sql_rows
+    src, incoming, work = f"{data_root}/odd", str(tmp_path / "incoming"), str(tmp_path / "work")
+    later = _stage(spark, src, incoming, parts=3, first=1)
+    streams.stream_late_pickups(spark, incoming, work, max_files=1)
+    for write in later:
+        write()
+    got = streams.stream_late_pickups(spark, incoming, work, max_files=1)
+    _, want = sql_rows(src, LATE_PICKUPS_SQL)
+    assert want and bag(got.collect()) == bag(want)
+
+
 @pytest.mark.parametrize("name", ["customer_spend", "changes_by_customer"])
 def test_snapshot_plus_newer_batches_equals_batch(spark, data_root, tmp_path, monkeypatch, name):
     src = f"{data_root}/odd"
