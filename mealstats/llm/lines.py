@@ -13,13 +13,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mealstats.llm.passages import repeated_passages
+from mealstats.llm.batches import slices_by_bytes
+from mealstats.llm.passages import anchors, shared_ranges
 from mealstats.llm.storage import saved
 
 WINDOW = 2
@@ -29,18 +31,18 @@ BORDER_EVERY = 3
 PASSAGE_WORDS = 25
 # Chunks with fewer words are headings, dates and the like, which repeat by nature.
 MIN_WORDS = 10
+SLICE_BYTES = 4 << 20
 
 
-def chunk_lines(text: str) -> list[tuple[int, int]]:
+def _chunks(lines: list[bytes]) -> list[tuple[int, int]]:
     """The chunks of a text as ranges of lines (end exclusive)."""
     chunks, start, hashes = [], 0, []
-    lines = text.split("\n")
     for i, line in enumerate(lines):
         if len(line) > 2 * PASSAGE_WORDS and len(line.split()) >= PASSAGE_WORDS:
             chunks += [(start, i), (i, i + 1)] if start < i else [(i, i + 1)]
             start, hashes = i + 1, []
             continue
-        hashes = [*hashes[1 - WINDOW :], xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass"))]
+        hashes = [*hashes[1 - WINDOW :], xxhash.xxh3_64_intdigest(line)]
         rolling = 0
         for h in hashes:
             rolling = (rolling * 0x9E3779B97F4A7C15 + h) & (2**64 - 1)
@@ -50,61 +52,106 @@ def chunk_lines(text: str) -> list[tuple[int, int]]:
     return [*chunks, (start, len(lines))] if start < len(lines) else chunks
 
 
-def _chunks(docs: DataFrame, with_text: bool) -> DataFrame:
-    """Chunks that may be removed: several lines or a long one, with at least MIN_WORDS words."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: dict[str, list] = {"at": [], "start": [], "end": [], "key": [], "chunk": []}
-            for at, text in enumerate(batch["text"].to_pylist()):
-                starts = [0, *accumulate(len(line) + 1 for line in text.split("\n"))]
-                for first, last in chunk_lines(text):
-                    start, end = starts[first], starts[last] - 1
-                    chunk = text[start:end]
-                    words = len(chunk.split())
-                    if words >= (MIN_WORDS if last - first > 1 else PASSAGE_WORDS):
-                        found["at"].append(at)
-                        found["start"].append(start)
-                        found["end"].append(end)
-                        found["key"].append(xxhash.xxh3_128_digest(chunk.encode("utf-8", "surrogatepass")))
-                        found["chunk"].append(chunk)
-            columns = [
-                batch["id"].take(pa.array(found["at"], pa.int64())), pa.array(found["start"], pa.int64()),
-                pa.array(found["end"], pa.int64()), pa.array(found["key"], pa.binary()),
-            ]
-            names = ["id", "start", "end", "key"]
-            if with_text:
-                columns, names = [*columns, pa.array(found["chunk"], pa.string())], [*names, "chunk"]
-            yield pa.record_batch(columns, names)
-
-    kind = docs.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, start bigint, end bigint, key binary" + ", chunk string" * with_text
-    return docs.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(split, schema)
-
-
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The chunks to remove: `id`, `start` and `end` in characters, and `original`, the id of the
-    document that keeps the passage.
-
-    The occurrence with the smallest id, and there the first, is the one that stays.
+def chunk_lines(text: str) -> list[tuple[int, int]]:
+    """The chunks of a text as ranges of lines (end exclusive)."""
+    return _chunks(text.encode().split(b"\n"))
+
+
+def _removable(data: bytes) -> Iterator[tuple[int, int]]:
+    """The chunks that may be removed, as places and sizes in bytes: several lines with at least MIN_WORDS
+    words, or a long one."""
+    lines = data.split(b"\n")
+    starts = [0, *accumulate(len(line) + 1 for line in lines)]
+    for first, last in _chunks(lines):
+        start, end = starts[first], starts[last] - 1
+        if len(data[start:end].split()) >= (MIN_WORDS if last - first > 1 else PASSAGE_WORDS):
+            yield start, end - start
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every text's chunks and anchors: `at` and `size` in bytes (0 for an anchor), and the `key` of what is there."""
+    for batch in batches:
+        for part in slices_by_bytes(batch, "text", SLICE_BYTES):
+            rows, at, size, key = ([] for _ in range(4))
+            for row, text in enumerate(part["text"].to_pylist()):
+                data = text.encode()
+                chunks = list(_removable(data))
+                places, keys = anchors(np.frombuffer(data, np.uint8))
+                rows.append(np.full(len(chunks) + len(places), row))
+                at += [np.array([start for start, _ in chunks], np.int64), places]
+                size += [np.array([n for _, n in chunks], np.int64), np.zeros(len(places), np.int64)]
+                hashes = [xxhash.xxh3_64_intdigest(data[start : start + n]) for start, n in chunks]
+                key += [np.array(hashes, np.uint64).view(np.int64), keys]
+            if rows:
+                taken = pa.array(np.concatenate(rows))
+                columns = [pa.array(np.concatenate(x)) for x in (at, size, key)]
+                yield pa.record_batch(
+                    [part["id"].take(taken), part["text_hash"].take(taken), *columns], ["id", "text_hash", "at", "size", "key"]
+                )
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ranges of characters of a text that the original has too, for each pair of them."""
+    for batch in batches:
+        found = []
+        for i in range(batch.num_rows):
+            text, other = (batch[c][i].as_py().encode() for c in ("text", "original_text"))
+            places = [(p["at"], p["original_at"], p["size"]) for p in batch["places"][i].as_py()]
+            ranges = {(x, x + n) for x, y, n in places if n and text[x : x + n] == other[y : y + n]}
+            data = np.frombuffer(text, np.uint8)
+            if anchored := [(x, y) for x, y, n in places if not n]:
+                ranges |= set(shared_ranges(data, np.frombuffer(other, np.uint8), anchored))
+            # Bytes that do not start a character do not count.
+            characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+            found.append([{"start": int(characters[a]), "end": int(characters[b])} for a, b in sorted(ranges)])
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        yield pa.record_batch(
+            [batch["id"], batch["text_hash"], batch["original"], pa.array(found, kind)], ["id", "text_hash", "original", "ranges"]
+        )
+
+
+def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What to remove from every text that repeats others: `id` and `text_hash`, and as `removed` the `start` and
+    `end` in characters and `original`, the id of the document that keeps the passage.
+
+    The occurrence with the smallest id, and there the first, is the one that stays. One pass over the texts
+    finds the places of chunks and anchors; only texts that share some are looked at again.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    originals = saved(
-        _chunks(docs, False).groupBy("key")
-        .agg(F.count("*").alias("times"), F.min(F.struct("id", "start")).alias("original"))
-        .where("times > 1").drop("times"),
-        "repeated_chunks",
+    text = F.col(text_col)
+    docs = docs.where(F.col(id_col).isNotNull() & text.isNotNull()).select(
+        F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text")
+    )
+    kind = docs.schema["id"].dataType.simpleString()
+    places = saved(
+        docs.mapInArrow(_places, f"id {kind}, text_hash bigint, at bigint, size bigint, key bigint"), "places"
     )
-    # What repeats grows with the corpus, so neither this join nor the next ones are broadcast joins.
-    found = saved(_chunks(docs, True).join(originals.hint("merge"), "key"), "chunk_texts")
-    is_original = F.struct("id", "start") == F.col("original")
-    kept = saved(
-        found.where(is_original).select("key", F.col("chunk").alias("original_chunk")).dropDuplicates(["key"]),
-        "original_chunks",
+    # What repeats grows with the corpus, so none of these joins is forced to be a broadcast join.
+    repeated = places.groupBy("key", "size").agg(F.count("*").alias("times")).where("times > 1").drop("times")
+    shared = saved(places.join(repeated.hint("merge"), ["key", "size"]), "shared_places")
+    first = saved(shared.groupBy("key", "size").agg(F.min(F.struct("id", "text_hash", "at")).alias("first")), "first_places")
+    same_text = (F.col("id") == F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    # A chunk may also repeat within its own text.
+    elsewhere = ~same_text | ((F.col("size") > 0) & (F.col("at") != F.col("first.at")))
+    pairs = saved(
+        shared.join(first.hint("merge"), ["key", "size"]).where(elsewhere)
+        .groupBy("id", "text_hash", F.col("first.id").alias("original"), F.col("first.text_hash").alias("original_hash"))
+        .agg(F.collect_set(F.struct("at", F.col("first.at").alias("original_at"), "size")).alias("places")),
+        "text_pairs",
     )
+    involved = pairs.select("id", "text_hash").union(pairs.select("original", "original_hash")).distinct()
+    texts = saved(
+        docs.join(involved.hint("merge"), ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"]), "shared_texts"
+    )
+    compared = (
+        pairs.join(texts.hint("merge"), ["id", "text_hash"])
+        .join(texts.toDF("original", "original_hash", "original_text").hint("merge"), ["original", "original_hash"])
+        .select("id", "text_hash", "text", "original", "original_text", "places")
+        .mapInArrow(_compare, f"id {kind}, text_hash bigint, original {kind}, ranges array<struct<start: bigint, end: bigint>>")
+    )
+    ranges = F.transform("ranges", lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end"), F.col("original")))
     return (
-        found.where(~is_original).join(kept.hint("merge"), "key").where("chunk = original_chunk")
-        .select("id", "start", "end", F.col("original.id").alias("original"))
+        compared.where(F.size("ranges") > 0).groupBy("id", "text_hash")
+        .agg(F.array_sort(F.flatten(F.collect_list(ranges))).alias("removed"))
     )
 
 
@@ -143,15 +190,10 @@ def without_repeated_chunks(
     stay as they are; rows that repeat an id are treated as one document; an empty table gives an
     empty result.
     """
-    removed = saved(
-        repeated_chunks(docs, id_col, text_col)
-        .union(repeated_passages(docs, id_col, text_col))
-        .groupBy("id").agg(F.array_sort(F.collect_set(F.struct("start", "end", "original"))).alias("removed")),
-        "removed_ranges",
-    )
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    removed = saved(repeated_ranges(docs, id_col, text_col), "removed_ranges")
     text = F.col("row")[text_col]
-    return rows.join(removed.hint("merge"), "id", "left").select(
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    return rows.join(removed.hint("merge"), ["id", "text_hash"], "left").select(
         "row",
         F.when(F.col("removed").isNull(), text).otherwise(_without_removed(text, "removed")).alias("text"),
         "removed",

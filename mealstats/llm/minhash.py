@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealstats.llm.storage import saved
@@ -96,7 +96,7 @@ def _fold(values: np.ndarray, seed: int) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of words and the band keys for rows of hashed words."""
+    """The number of words and the band keys for rows of hashed words, beside the id and key of the text."""
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
@@ -112,7 +112,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.view(np.int64).ravel()
             )
             size = pa.array(np.diff(offsets), pa.int64())
-            yield pa.record_batch([part["text_id"], size, lists], ["text_id", "size", "keys"])
+            yield pa.record_batch([part["id"], part["text_key"], size, lists], ["id", "text_key", "size", "keys"])
 
 
 def shingle_weights(words: list[str]) -> Counter:
@@ -156,13 +156,14 @@ def _members(buckets: DataFrame) -> DataFrame:
     return saved(buckets.join(leaders, ["band", "bucket"]), "members")
 
 
-def _leader_links(texts: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+def _leader_links(texts: DataFrame, numbers: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
     """The distinct pairs (member, leader) whose texts are similar."""
     pairs = saved(
         members.where("text_id != leader").select(F.col("text_id").alias("member"), "leader").distinct(), "pairs"
     )
     involved = pairs.select(F.col("member").alias("text_id")).union(pairs.select("leader")).distinct()
-    words = saved(texts.join(saved(involved, "involved"), "text_id"), "candidate_texts")
+    involved = saved(involved.join(numbers, "text_id"), "involved")
+    words = saved(texts.join(involved, ["id", "text_key"]).select("text_id", "words"), "candidate_texts")
     compared = (
         pairs.join(words.withColumnRenamed("text_id", "member"), "member")
         .join(words.toDF("leader", "leader_words"), "leader")
@@ -213,7 +214,9 @@ def links_between_classes(
     return links
 
 
-def _class_links(hashed: DataFrame, members: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+def _class_links(
+    hashed: DataFrame, numbers: DataFrame, members: DataFrame, roots: DataFrame, similarity: float
+) -> DataFrame:
     """Links between similar texts that share a bucket but not yet a class.
 
     Large buckets are cut into blocks, and every two blocks meet in one group.
@@ -240,7 +243,10 @@ def _class_links(hashed: DataFrame, members: DataFrame, roots: DataFrame, simila
                 "text_id", "root"),
         "mixed_members",
     )
-    words = saved(hashed.join(grouped.select("text_id").distinct(), "text_id", "left_semi"), "mixed_texts")
+    involved = grouped.select("text_id").distinct().join(numbers, "text_id")
+    words = saved(
+        hashed.join(involved, ["id", "text_key"]).select("text_id", "words").dropDuplicates(["text_id"]), "mixed_texts"
+    )
 
     def link(group: pa.Table) -> pa.Table:
         lists = group["words"].combine_chunks()
@@ -256,12 +262,16 @@ def _class_links(hashed: DataFrame, members: DataFrame, roots: DataFrame, simila
     return saved(compared.applyInArrow(link, "member bigint, leader bigint"), "class_links")
 
 
-def _classes(texts: DataFrame, hashed: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
-    """(node, root) for every text that is similar to another: the smallest id of its class."""
+def _linked_texts(texts: DataFrame, hashed: DataFrame, numbers: DataFrame, similarity: float) -> DataFrame:
+    """(node, root) for every text that is similar to another: the smallest number of its class."""
+    signatures = hashed.mapInArrow(
+        _signatures, f"id {hashed.schema['id'].dataType.simpleString()}, text_key string, size bigint, keys array<bigint>"
+    )
+    signatures = signatures.join(numbers, ["id", "text_key"]).dropDuplicates(["text_id"])
     buckets = signatures.select("text_id", "size", F.posexplode("keys").alias("band", "bucket"))
     members = _members(saved(buckets, "buckets"))
-    roots = connected(_leader_links(texts, members, similarity))
-    more = _class_links(hashed, members, roots, similarity)
+    roots = connected(_leader_links(texts, numbers, members, similarity))
+    more = _class_links(hashed, numbers, members, roots, similarity)
     return roots if more.isEmpty() else connected(roots.union(more))
 
 
@@ -295,68 +305,82 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
 
 
-def near_duplicate_classes(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8
-) -> DataFrame:
-    """One row per document: its id, `class_id` and `copies`, the documents with its very text.
+def _text_key(text: Column) -> Column:
+    """What tells texts apart, also under one id; null for null."""
+    return F.when(text.isNotNull(), F.md5(text.cast("binary")))
 
-    `class_id` is the smallest id in the class. Documents are linked if their texts are equal or
-    the weighted Jaccard similarity of their shingles is at least `similarity`; classes are the
-    connected groups. Equal texts are compared once. A null text is like no other, blank texts
-    are alike only if equal, documents with a null id form classes only with others of their text,
-    repeated rows are repeated in the result, and an empty table gives an empty result.
-    """
+
+def _document_classes(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
+    """One row per document: `id`, `text_key`, `copies` and its class, named by the smallest id in it
+    (`class_id`) and the text under that id (`class_text`)."""
     text = F.col(text_col)
-    keyed = docs.select(
-        F.col(id_col).alias("id"), text.alias("text"),
-        F.when(text.isNotNull(), F.md5(text.cast("binary"))).alias("text_key"),
-    )
-    hashed = keyed.where("text IS NOT NULL AND id IS NOT NULL").select(
-        F.col("id").alias("text_id"), F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("words")
-    )
+    keyed = docs.select(F.col(id_col).alias("id"), text.alias("text"), _text_key(text).alias("text_key"))
+    known = keyed.where("text IS NOT NULL AND id IS NOT NULL")
+    hashed = known.select(
+        "id", "text_key", F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("words")
+    ).where(F.size("words") > 0)
+    texts = known.select("id", "text_key", F.array_join(words_of(F.col("text")), " ").alias("words"))
     groups = saved(
         keyed.where("text IS NOT NULL").groupBy("text_key")
-        .agg(F.min("id").alias("text_id"), F.count("*").alias("copies")),
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        .withColumn("text_id", F.monotonically_increasing_id()),
         "texts",
     )
-    first_of_text = saved(groups.where("text_id IS NOT NULL").select("text_id"), "first_of_text")
-    hashed = hashed.where(F.size("words") > 0)
-    signatures = hashed.mapInArrow(_signatures, "text_id bigint, size bigint, keys array<bigint>")
-    signatures = signatures.join(first_of_text, "text_id", "left_semi").dropDuplicates(["text_id"])
-    texts = (
-        keyed.where("text IS NOT NULL")
-        .select(F.col("id").alias("text_id"), F.array_join(words_of(F.col("text")), " ").alias("words"))
+    numbers = groups.where("id IS NOT NULL").select("id", "text_key", "text_id")
+    roots = _linked_texts(texts, hashed, numbers, similarity)
+    rooted = groups.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
+        "root", F.coalesce("root", "text_id")
     )
-    roots = _classes(texts, hashed, signatures, similarity)
+    leads = rooted.groupBy("root").agg(F.min(F.struct("id", "text_key")).alias("lead"))
     classes = saved(
-        groups.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").select(
-            "text_key", F.coalesce("root", "text_id").alias("class_id"), "copies"
+        rooted.join(leads, "root").select(
+            "text_key", F.col("lead.id").alias("class_id"), F.col("lead.text_key").alias("class_text"), "copies"
         ),
         "classes",
     )
-    return (
-        keyed.drop("text")
-        .join(classes, "text_key", "left")
-        .select(
-            F.col("id").alias(id_col),
-            F.coalesce("class_id", "id").alias("class_id"),
-            F.coalesce("copies", F.lit(1)).alias("copies"),
-        )
+    return keyed.drop("text").join(classes, "text_key", "left").select(
+        "id", "text_key", F.coalesce("class_id", "id").alias("class_id"), "class_text",
+        F.coalesce("copies", F.lit(1)).alias("copies"),
     )
 
 
+def near_duplicate_classes(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8
+) -> DataFrame:
+    """One row per document: its id, `class_id`, `copies` (the documents with its very text) and `class_text`.
+
+    `class_id` is the smallest id in the class. Documents are linked if their texts are equal or
+    the weighted Jaccard similarity of their shingles is at least `similarity`; classes are the
+    connected groups. Equal texts are compared once. A null text is like no other, blank texts
+    are alike only if equal, documents with a null id form classes only with others of their text,
+    repeated rows are repeated in the result, and an empty table gives an empty result. Where one id has
+    several texts, classes may share a `class_id`; `class_text`, a digest of the text under it, differs.
+    """
+    found = _document_classes(docs, id_col, text_col, similarity)
+    return found.select(F.col("id").alias(id_col), "class_id", "copies", "class_text")
+
+
 def without_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8
 ) -> DataFrame:
-    """The rows of `docs` without near duplicates: of each class the document with the smallest id.
+    """The rows of `docs` without near duplicates: of each class the text with the smallest id.
 
-    Rows with a null id are all kept; of rows that repeat an id, one is kept.
+    Rows with a null id are all kept; of rows that repeat both id and text, one is kept. Unlike texts under
+    one id all stay.
     """
-    classes = saved(near_duplicate_classes(docs, id_col, text_col, similarity), "document_classes")
-    classes = classes.where(F.col(id_col).isNotNull())
-    leading = F.col(id_col) == F.col("class_id")
-    times = classes.groupBy(id_col).agg(F.count("*").alias("times"), F.max(leading).alias("leads"))
-    others = saved(times.where("times > 1 OR NOT leads"), "not_single")
-    repeated = others.where("leads").select(id_col)
-    once = docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
-    return docs.join(others, id_col, "left_anti").union(once)
+    key = F.coalesce("text_key", F.lit("none"))
+    classes = saved(
+        _document_classes(docs, id_col, text_col, similarity).where("id IS NOT NULL")
+        .select("id", key.alias("key"), ((F.col("id") == F.col("class_id")) & F.col("text_key").eqNullSafe(F.col("class_text"))).alias("leads")),
+        "document_classes",
+    )
+    times = classes.groupBy("id", "key").agg(F.count("*").alias("times"), F.max("leads").alias("leads"))
+    others = saved(times.where("times > 1 OR NOT leads").toDF("other_id", "other_key", "times", "leads"), "not_single")
+    own_key = F.coalesce(_text_key(docs[text_col]), F.lit("none"))
+
+    def same(side: DataFrame) -> Column:
+        return (docs[id_col] == side["other_id"]) & (own_key == side["other_key"])
+
+    repeated = others.where("leads")
+    once = docs.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, text_col])
+    return docs.join(others, same(others), "left_anti").union(once)

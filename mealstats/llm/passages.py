@@ -1,22 +1,15 @@
-"""Passages of PASSAGE words or more that stand in several documents, wherever they start and end.
+"""Passages of PASSAGE words or more that stand in several texts, wherever they start and end.
 
 Every run of GRAM words has a hash, and of every WINDOW neighbouring runs the one with the smallest
 hash is an anchor (winnowing). A passage of PASSAGE words holds a whole window, so it has the same
-anchor in every document. From there the texts are compared with the document that has the anchor
-first, in both directions, up to the first difference.
+anchor in every text. From there two texts are compared in both directions, up to the first difference.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from mealstats.llm.storage import saved
 
 PASSAGE = 50
 GRAM = 25
@@ -87,60 +80,3 @@ def shared_ranges(a: np.ndarray, b: np.ndarray, places: list[tuple[int, int]]) -
         if j - i >= PASSAGE:
             found.append((int(starts[i]), int(ends[j - 1])))
     return found
-
-
-def _anchors(docs: DataFrame) -> DataFrame:
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [anchors(np.frombuffer(t.encode(), np.uint8)) for t in batch["text"].to_pylist()]
-            if found:
-                rows = np.repeat(np.arange(len(found)), [len(at) for at, _ in found])
-                columns = [np.concatenate(x) for x in zip(*found, strict=True)]
-                yield pa.record_batch([batch["id"].take(pa.array(rows)), *map(pa.array, columns)], ["id", "at", "key"])
-
-    return docs.mapInArrow(find, f"id {docs.schema['id'].dataType.simpleString()}, at bigint, key bigint")
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, starts, ends = [], [], []
-        for i in range(batch.num_rows):
-            text, other = (batch[c][i].as_py().encode() for c in ("text", "original_text"))
-            places = [(p["at"], p["original_at"]) for p in batch["places"][i].as_py()]
-            for low, high in shared_ranges(np.frombuffer(text, np.uint8), np.frombuffer(other, np.uint8), places):
-                rows.append(i)
-                starts.append(len(text[:low].decode()))
-                ends.append(starts[-1] + len(text[low:high].decode()))
-        at = pa.array(rows, pa.int64())
-        yield pa.record_batch(
-            [batch["id"].take(at), pa.array(starts, pa.int64()), pa.array(ends, pa.int64()), batch["original"].take(at)],
-            ["id", "start", "end", "original"],
-        )
-
-
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The passages that a document with a smaller id has too: `id`, `start` and `end` in characters,
-    and `original`, the id of that document."""
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    docs = docs.where("id IS NOT NULL AND text IS NOT NULL")
-    originals = saved(
-        _anchors(docs).groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"))
-        .where("first.id < last").select("key", F.col("first.id").alias("original"), F.col("first.at").alias("original_at")),
-        "first_anchors",
-    )
-    # What repeats grows with the corpus, so none of these joins is a broadcast join.
-    pairs = saved(
-        _anchors(docs).join(originals.hint("merge"), "key").where("id != original")
-        .groupBy("id", "original").agg(F.collect_set(F.struct("at", "original_at")).alias("places")),
-        "passage_pairs",
-    )
-    first = saved(
-        docs.join(pairs.select(F.col("original").alias("id")).distinct().hint("merge"), "id", "left_semi")
-        .toDF("original", "original_text").dropDuplicates(["original"]),
-        "original_texts",
-    )
-    kind = docs.schema["id"].dataType.simpleString()
-    return (
-        pairs.join(docs.hint("merge"), "id").join(first.hint("merge"), "original")
-        .mapInArrow(_compare, f"id {kind}, start bigint, end bigint, original {kind}")
-    )

@@ -113,7 +113,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicate texts that every document belongs to."""
-    return near_duplicate_classes(_table(spark, tables_dir, "documents"))
+    found = near_duplicate_classes(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "class_id", "copies")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

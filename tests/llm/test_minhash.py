@@ -97,3 +97,18 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "2", "21", "3", "4", "5", "6", "7", "None"]
     assert without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_unlike_texts_under_one_id_stay_apart(spark):
+    """Ids that several texts share: every text keeps its own class and its own copies."""
+    rng = random.Random(12)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(4)]
+    near = [t + " one more" for t in texts]
+    rows = [(1, texts[0]), (1, texts[1]), (2, near[0]), (3, near[1]), (3, texts[2]), (4, near[2]), (4, texts[3]), (1, texts[0])]
+    docs = documents(spark, rows)
+    found = {}
+    for r in near_duplicate_classes(docs).collect():
+        found.setdefault((r.class_id, r.class_text), []).append(r.doc_id)
+    assert sorted(map(sorted, found.values())) == [[1, 1, 2], [1, 3], [3, 4], [4]]
+    kept = sorted((r.doc_id, r.text) for r in without_near_duplicates(docs).collect())
+    assert kept == sorted([(1, texts[0]), (1, texts[1]), (3, texts[2]), (4, texts[3])])
