@@ -1,15 +1,17 @@
 """Finding benchmark items in training documents.
 
-Where a document shares a five-word shingle with an item, the shingle's place in both says which
-item-sized window of the document to look at. Every such window is compared with the item by the exact
-weighted Jaccard similarity of their shingles, so no match depends on an estimate.
+A window that is similar enough to an item lacks few of its five-word shingles, so it has at least one of
+the item's rarest. Documents are first matched with items by these alone, which keeps phrases that many
+items share from pairing everything with everything. In each pair, the places of all shared shingles say
+which item-sized windows of the document to look at. Every such window is compared with the item by the
+exact weighted Jaccard similarity of their shingles, so no match depends on an estimate.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealstats.llm.storage import saved
@@ -54,26 +56,42 @@ def with_similarity(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _item_shingles(items: DataFrame, min_similarity: float) -> DataFrame:
+    """Every shingle of every item with its place, and whether it is one of those of which a match has one.
+
+    At most a share of 1 - `min_similarity` of an item's shingles is missing from a match. One more than these,
+    the shingles that the fewest items have, are `telling`.
+    """
+    places = items.select(
+        "item", F.size("item_words").alias("length"), "item_words", _shingle_starts(F.col("item_words")).alias("at")
+    ).select("item", "length", "at", _shingle_hash(F.col("item_words"), F.col("at")).alias("hash"))
+    spread = places.groupBy("hash").agg(F.count_distinct("item").alias("in_items"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("in_items", "hash", "at"))
+    missing = (F.col("length") - SHINGLE + 1) * F.lit(1 - min_similarity)
+    return places.join(spread, "hash").withColumn("telling", rank <= F.floor(missing + 1e-9) + 1).drop("in_items")
+
+
 def _find(docs: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
-    """Matches of `docs` (`id`, `words`) with `items` (`item`, `item_id`, `item_words`)."""
-    item_words, words = F.col("item_words"), F.col("words")
+    """Matches of `docs` (`id`, `words`) with `items` (`item`, `item_words`)."""
+    words = F.col("words")
     # Both sides that are sent to every task are bounded by WORDS_PER_PASS.
-    places = F.broadcast(saved(
-        items.select("item", "item_words", F.size("item_words").alias("length"), _shingle_starts(item_words).alias("at"))
-        .select("item", "length", "at", _shingle_hash(item_words, F.col("at")).alias("hash")),
-        "item_shingles",
-    ))
+    places = saved(_item_shingles(items, min_similarity), "item_shingles")
+
+    def hashed(rows: DataFrame, *columns: str) -> DataFrame:
+        placed = rows.select(*columns, _shingle_starts(words).alias("i"))
+        return placed.select(*columns, "i", _shingle_hash(words, F.col("i")).alias("hash"))
+
+    telling = F.broadcast(places.where("telling").select("item", "hash").distinct())
+    pairs = saved(hashed(docs, "id", "words").join(telling, "hash").select("id", "words", "item").distinct(), "pairs")
     start = F.greatest(F.col("i") - F.col("at"), F.lit(0))
     windows = (
-        docs.select("id", "words", _shingle_starts(words).alias("i"))
-        .select("id", "words", "i", _shingle_hash(words, F.col("i")).alias("hash"))
-        .join(places, "hash")
+        hashed(pairs, "id", "words", "item").join(F.broadcast(places.drop("telling")), ["item", "hash"])
         .select("id", "item", start.alias("start"), F.slice(words, start + 1, F.col("length")).alias("words"))
         .distinct()
     )
-    pairs = saved(windows, "windows").join(F.broadcast(items), "item")
+    compared = saved(windows, "windows").join(F.broadcast(items), "item")
     # Written before it is filtered: a filter would be moved below and build shingles again and again.
-    compared = with_similarity(pairs).select("id", "item_id", "start", "similarity")
+    compared = with_similarity(compared).select("id", "item", "start", "similarity")
     return saved(compared, "compared_windows").where(F.col("similarity") >= min_similarity)
 
 
@@ -99,17 +117,20 @@ def benchmark_matches(
     items = benchmark.select(
         F.col(item_col).alias("item_id"), words_of(F.col(item_text_col)).alias("item_words")
     ).where(F.size("item_words") >= SHINGLE)
-    # A number of its own for every row, as ids may be missing or repeated.
-    items = saved(items.withColumn("item", F.monotonically_increasing_id()), "items")
-    total = items.agg(F.sum(F.size("item_words"))).first()[0] or 0
+    items = saved(items, "items")
+    # Items of the same words are searched for once.
+    texts = saved(items.select("item_words").distinct().withColumn("item", F.monotonically_increasing_id()), "item_texts")
+    total = texts.agg(F.sum(F.size("item_words"))).first()[0] or 0
     passes = max(1, math.ceil(total / WORDS_PER_PASS))
     found = None
     for i in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_words"), F.lit(passes)) == i)
+        part = texts.where(F.pmod(F.xxhash64("item_words"), F.lit(passes)) == i)
         matches = _find(docs, part, min_similarity)
         found = matches if found is None else found.union(matches)
     best = F.max_by(F.struct("start", "similarity"), F.struct("similarity", -F.col("start")))
-    return found.groupBy("id", "item_id").agg(best.alias("best")).select(
+    named = texts.join(items, "item_words").select("item", "item_id")
+    best_windows = found.groupBy("id", "item").agg(best.alias("best")).join(named, "item").dropDuplicates(["id", "item_id"])
+    return best_windows.select(
         F.col("id").alias(id_col), F.col("item_id").alias(item_col), "best.start", "best.similarity"
     )
 

@@ -126,7 +126,10 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         docs.mapInArrow(_places, f"id {kind}, text_hash bigint, at bigint, size bigint, key bigint"), "places"
     )
     # What repeats grows with the corpus, so none of these joins is forced to be a broadcast join.
-    repeated = places.groupBy("key", "size").agg(F.count("*").alias("times")).where("times > 1").drop("times")
+    # Written first, so that a key with very many places can be split when it is joined.
+    repeated = saved(
+        places.groupBy("key", "size").agg(F.count("*").alias("times")).where("times > 1").drop("times"), "repeated_keys"
+    )
     shared = saved(places.join(repeated.hint("merge"), ["key", "size"]), "shared_places")
     first = saved(shared.groupBy("key", "size").agg(F.min(F.struct("id", "text_hash", "at")).alias("first")), "first_places")
     same_text = (F.col("id") == F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))

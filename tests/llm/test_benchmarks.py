@@ -70,3 +70,24 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 2
     assert benchmark_matches(docs.limit(0), bench).count() == 0
     assert without_benchmark_items(docs, bench.limit(0)).count() == docs.count()
+
+
+def test_common_phrase_makes_no_windows_of_its_own(spark, monkeypatch):
+    """A phrase that all items and documents share pairs none of them."""
+    rng = random.Random(9)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    phrase = "answer the following question in one short sentence please".split()
+    items = [(i, phrase + words(40)) for i in range(60)] + [(60, phrase + words(40))] * 2
+    texts = [(i, words(30) + phrase + words(30)) for i in range(100)] + [(100 + i, words(9) + item) for i, item in items[:20]]
+    written = {}
+
+    def counted(df, purpose, keep=benchmarks.saved):
+        table = keep(df, purpose)
+        written[purpose] = table.count()
+        return table
+
+    monkeypatch.setattr(benchmarks, "saved", counted)
+    docs = documents(spark, [(i, " ".join(w)) for i, w in texts])
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items], ITEMS)
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, bench).collect()} == {(100 + i, i) for i in range(20)}
+    assert written["pairs"] == 20 and written["windows"] < len(texts)
