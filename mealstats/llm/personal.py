@@ -1,13 +1,16 @@
 """Finding personal data: emails, IP addresses, card and phone numbers.
 
 Patterns find the well-formed cases. A character-level bidirectional LSTM with a CRF, trained on
-labelled spans, adds those written in other ways. It reads overlapping windows; every character takes
-its tag from the window in which it is most central, and spans are read off the whole document.
-Personal data of these kinds holds a digit or an `@`, so windows without either hold none.
+labelled spans, adds those written in other ways: numbers without `+` or with other signs between their
+digits, addresses with "at" and "dot" spelled out. It learns them from the patterns' own matches, rewritten in
+such ways. It reads overlapping windows; every character takes its tag from the window in which it is most
+central, and spans are read off the whole document. Personal data of these kinds holds a digit, an `@` or the
+letters "dot", so windows without any of these hold none.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -24,7 +27,8 @@ KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # number of the kind, start, end (exclusive)
 WINDOW, STRIDE = 64, 32
 
-_SIGN = re.compile(r"[0-9@]")
+_SIGN = re.compile(r"[0-9@]|dot", re.IGNORECASE)
+_SPELLED = re.compile(r"\w\W*(?:@|\bat\b)\W*\w.*(?:\.|\bdot\b)\W*\w", re.IGNORECASE | re.DOTALL)
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
@@ -70,12 +74,14 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _windows(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of the windows that hold a digit or `@`, and their characters.
+    """Starts of the windows that hold a digit, `@` or "dot", and their characters.
 
     Windows begin half a stride before the text, so that every character is central in one.
     """
     codes = encode(text)
-    signs = np.flatnonzero(((codes >= 48) & (codes <= 57)) | (codes == 64))
+    small = np.append(codes | 32, [0, 0])
+    dot = (small[:-2] == ord("d")) & (small[1:-1] == ord("o")) & (small[2:] == ord("t"))
+    signs = np.flatnonzero(((codes >= 48) & (codes <= 57)) | (codes == 64) | dot)
     last = (signs + STRIDE // 2) // STRIDE
     numbers = np.unique(np.concatenate([last - i for i in range(WINDOW // STRIDE)]))
     starts = numbers[numbers >= 0] * STRIDE - STRIDE // 2
@@ -102,9 +108,9 @@ def _spans(tags: np.ndarray) -> list[Span]:
 
 
 def labelled_windows(docs: DataFrame, text_col: str, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most `limit` different windows with tags from `pattern_spans`.
+    """At most `limit` different windows with tags from `pattern_spans`, up to half of them with a span.
 
-    Windows are dealt to `limit` slots by a hash of their text, and the one with the smallest hash
+    Windows are dealt to slots by a hash of their text, and the one with the smallest hash
     stays in each; tasks do so on their own first, so that the choice does not depend on them.
     """
 
@@ -119,9 +125,11 @@ def labelled_windows(docs: DataFrame, text_col: str, limit: int) -> tuple[np.nda
                 tags[WINDOW : WINDOW + len(text)] = _tags(len(text), pattern_spans(text))
                 for start, window in zip(starts, windows, strict=True):
                     codes = window.astype("<i2").tobytes()
-                    order, slot = divmod(xxhash.xxh3_64_intdigest(codes) >> 1, limit)
+                    own = tags[WINDOW + start : 2 * WINDOW + start]
+                    order, slot = divmod(xxhash.xxh3_64_intdigest(codes) >> 1, max(1, limit // 2))
+                    slot = 2 * slot + bool(own.any())
                     if slot not in best or order <= best[slot][0]:
-                        row = (order, codes, tags[WINDOW + start : 2 * WINDOW + start].tobytes())
+                        row = (order, codes, own.tobytes())
                         best[slot] = min(row, best.get(slot, row))
         order, codes, own = zip(*best.values(), strict=True) if best else ((), (), ())
         yield pa.record_batch(
@@ -138,6 +146,45 @@ def labelled_windows(docs: DataFrame, text_col: str, limit: int) -> tuple[np.nda
     return codes, np.frombuffer(b"".join(bytes(r.tags) for r in found), np.int8).reshape(-1, WINDOW)
 
 
+def rewritten(kind: int, text: str, rng: random.Random) -> str:
+    """Personal data as people write it to be read by people only, or without thinking of patterns."""
+    if kind == 0:
+        name, host = text.split("@", 1)
+        left, right = rng.choice(["  ", "()", "[]", "{}"])
+        around = rng.choice(["", " "]) if left != " " else ""
+        sign = lambda word: f"{around}{left}{word}{right}{around}"
+        return rng.choice([f"{name} @ {host}", name + sign("at") + host.replace(".", sign("dot"))])
+    if kind == 1:
+        return text.replace(".", rng.choice(["[.]", " . ", "(.)", " dot "]))
+    digits = _NO_DIGIT.sub("", text)
+    if kind == 2:
+        return rng.choice([".", "/", "_", "  "]).join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    parts, rest = [rng.choice(["", "0", "00"]) + digits[: rng.randrange(1, 4)]], digits[3:]
+    while rest:
+        size = rng.randrange(2, 5) if len(rest) > 5 else len(rest)
+        parts, rest = [*parts, rest[:size]], rest[size:]
+    return rng.choice([" ", "-", ".", "/"]).join(parts)
+
+
+def with_rewritten(windows: np.ndarray, tags: np.ndarray, copies: int = 4) -> tuple[np.ndarray, np.ndarray]:
+    """The windows, and for each span that lies inside one `copies` windows in which it is rewritten."""
+    rng, codes, labels = random.Random(0), [windows], [tags]
+    for window, own in zip(windows, tags, strict=True):
+        for kind, start, end in _spans(own) if own.any() else []:
+            if start == 0 or end == WINDOW:
+                continue
+            text = "".join(map(chr, window[start:end]))
+            for _ in range(copies):
+                new = encode(rewritten(kind, text, rng))
+                # What does not fit goes at the side that has more.
+                first = max(0, min(start, start + len(new) + (WINDOW - end) - WINDOW))
+                line = np.concatenate([window[first:start], new, window[end:], np.full(WINDOW, PAD, window.dtype)])
+                told = np.concatenate([own[first:start], _tags(len(new), [(kind, 0, len(new))]), own[end:], np.zeros(WINDOW, own.dtype)])
+                codes.append(line[None, :WINDOW])
+                labels.append(told[None, :WINDOW])
+    return np.concatenate(codes), np.concatenate(labels)
+
+
 def train_tagger(windows: np.ndarray, tags: np.ndarray, epochs: int = 8) -> Tagger:
     """A tagger fitted to labelled windows."""
     tagger = Tagger(1 + 2 * len(KINDS))
@@ -153,9 +200,10 @@ def _plausible(span: Span, text: str) -> bool:
     inside = text[start:end]
     digits = _NO_DIGIT.sub("", inside)
     if kind == 0:
-        return "@" in inside
+        return bool(_SPELLED.search(inside))
     if kind == 1:
-        return all(int(p) <= 255 for p in re.findall(r"[0-9]{1,9}", inside)) and len(digits) >= 4
+        parts = re.findall(r"[0-9]{1,9}", inside)
+        return len(parts) == 4 and all(int(p) <= 255 for p in parts)
     return 13 <= len(digits) <= 19 and luhn(digits) if kind == 2 else 8 <= len(digits) <= 15
 
 
@@ -201,7 +249,7 @@ def find_personal_data(
     texts have no spans, repeated rows each get theirs, and an empty table gives an empty result.
     """
     windows, tags = labelled_windows(docs, text_col, training_windows)
-    tagger = train_tagger(windows, tags) if tags.any() else None
+    tagger = train_tagger(*with_rewritten(windows, tags)) if tags.any() else None
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     @F.arrow_udf(T.StructType([T.StructField("patterns", SPANS), T.StructField("tagged", SPANS)]))

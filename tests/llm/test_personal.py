@@ -7,7 +7,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from mealstats.llm.personal import KINDS, _spans, _tags, find_personal_data, luhn, pattern_spans, tagged_spans, train_tagger, _windows
+from mealstats.llm.personal import (
+    KINDS, _spans, _tags, _windows, find_personal_data, luhn, pattern_spans, rewritten, tagged_spans, train_tagger,
+    with_rewritten,
+)
 from mealstats.llm.queries import personal_data
 from mealstats.llm.tagger import Tagger
 from tests.llm.rows import documents, odd_texts
@@ -113,3 +116,26 @@ def test_counts_and_digest_follow_the_patterns(spark, tmp_path):
         listed = ",".join(f"{KINDS[k]}:{start}:{end}" for k, start, end in spans)
         assert rows[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert set(listed.split(",")) <= set(rows[i].spans.split(","))
+
+
+def test_tagger_finds_forms_that_the_patterns_miss():
+    """Trained on the patterns' own matches; held-out texts have them rewritten, or none at all."""
+    rng = random.Random(6)
+    cases = [_made_up(rng) for _ in range(500)]
+    windows, tags = [], []
+    for text, spans in cases[:400]:
+        starts, codes = _windows(text)
+        windows.append(codes)
+        tags.append(np.pad(_tags(len(text), spans), 64)[64 + starts[:, None] + np.arange(64)])
+    tagger = train_tagger(*with_rewritten(np.concatenate(windows), np.concatenate(tags), copies=2))
+    texts, want, missed = [], [], 0
+    for text, spans in cases[400:]:
+        kind, start, end = spans[0]
+        new = rewritten(kind, text[start:end], rng)
+        texts.append(text[:start] + new + " and so on")
+        want.append((kind, start, start + len(new)))
+        missed += want[-1] not in pattern_spans(texts[-1])
+    found = tagged_spans(tagger, texts)
+    assert missed > 90 and sum(w in f for w, f in zip(want, found, strict=True)) >= 0.9 * len(want)
+    clean = [f"{text[: spans[0][1]]} in 2024 we sold 15 of 300 pieces at 12.50" for text, spans in cases[400:]]
+    assert sum(map(bool, tagged_spans(tagger, clean))) <= 5
