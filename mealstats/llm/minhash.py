@@ -156,14 +156,24 @@ def _members(buckets: DataFrame) -> DataFrame:
     return saved(buckets.join(leaders, ["band", "bucket"]), "members")
 
 
-def _leader_links(texts: DataFrame, numbers: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
-    """The distinct pairs (member, leader) whose texts are similar."""
-    pairs = saved(
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """The distinct pairs (member, leader) of texts that share a bucket."""
+    return saved(
         members.where("text_id != leader").select(F.col("text_id").alias("member"), "leader").distinct(), "pairs"
     )
+
+
+def _candidate_texts(texts: DataFrame, numbers: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(text_id, words) once for every text of `pairs`, which are all that share a bucket with another."""
     involved = pairs.select(F.col("member").alias("text_id")).union(pairs.select("leader")).distinct()
     involved = saved(involved.join(numbers, "text_id"), "involved")
-    words = saved(texts.join(involved, ["id", "text_key"]).select("text_id", "words"), "candidate_texts")
+    # The join has dealt the rows by id and text, so repeated ones go without another shuffle.
+    once = texts.join(involved, ["id", "text_key"]).dropDuplicates(["id", "text_key"])
+    return saved(once.select("text_id", "words"), "candidate_texts")
+
+
+def _leader_links(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """Those of `pairs` whose texts are similar."""
     compared = (
         pairs.join(words.withColumnRenamed("text_id", "member"), "member")
         .join(words.toDF("leader", "leader_words"), "leader")
@@ -214,9 +224,7 @@ def links_between_classes(
     return links
 
 
-def _class_links(
-    hashed: DataFrame, numbers: DataFrame, members: DataFrame, roots: DataFrame, similarity: float
-) -> DataFrame:
+def _class_links(candidates: DataFrame, members: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
     """Links between similar texts that share a bucket but not yet a class.
 
     Large buckets are cut into blocks, and every two blocks meet in one group.
@@ -243,9 +251,10 @@ def _class_links(
                 "text_id", "root"),
         "mixed_members",
     )
-    involved = grouped.select("text_id").distinct().join(numbers, "text_id")
+    involved = candidates.join(grouped.select("text_id").distinct(), "text_id", "left_semi")
     words = saved(
-        hashed.join(involved, ["id", "text_key"]).select("text_id", "words").dropDuplicates(["text_id"]), "mixed_texts"
+        involved.select("text_id", F.transform(F.split("words", " "), lambda w: F.xxhash64(w)).alias("words")),
+        "mixed_texts",
     )
 
     def link(group: pa.Table) -> pa.Table:
@@ -267,11 +276,13 @@ def _linked_texts(texts: DataFrame, hashed: DataFrame, numbers: DataFrame, simil
     signatures = hashed.mapInArrow(
         _signatures, f"id {hashed.schema['id'].dataType.simpleString()}, text_key string, size bigint, keys array<bigint>"
     )
-    signatures = signatures.join(numbers, ["id", "text_key"]).dropDuplicates(["text_id"])
+    signatures = signatures.join(numbers, ["id", "text_key"]).dropDuplicates(["id", "text_key"])
     buckets = signatures.select("text_id", "size", F.posexplode("keys").alias("band", "bucket"))
     members = _members(saved(buckets, "buckets"))
-    roots = connected(_leader_links(texts, numbers, members, similarity))
-    more = _class_links(hashed, numbers, members, roots, similarity)
+    pairs = _leader_pairs(members)
+    candidates = _candidate_texts(texts, numbers, pairs)
+    roots = connected(_leader_links(pairs, candidates, similarity))
+    more = _class_links(candidates, members, roots, similarity)
     return roots if more.isEmpty() else connected(roots.union(more))
 
 
