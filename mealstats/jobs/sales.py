@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mealstats.operators import dish_sets as sets
 from mealstats.operators import marketing, sales
 from mealstats.sources.tables import loyalty_tables
 
@@ -56,6 +57,12 @@ def dishes_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marketing.dishes_bought_together(t.purchases, t.menu)
 
 
+def dish_sets(spark: SparkSession, tables_dir: str, min_share: float = 0.002, min_dishes: int = 3) -> DataFrame:
+    """See `mealstats.operators.dish_sets.dish_sets`."""
+    t = loyalty_tables(spark, tables_dir)
+    return sets.dish_sets(t.purchases, t.menu, min_share, min_dishes)
+
+
 def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """See `mealstats.operators.sales.sales_subtotals`."""
     t = loyalty_tables(spark, tables_dir)
