@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,10 +146,11 @@ def _similar(similarity: float):
 
 
 def _members(buckets: DataFrame) -> DataFrame:
-    """The texts of every bucket that several share, with its `leader`, the smallest id in it."""
+    """The texts of every bucket that several share, with its `leader`, the smallest id in it, and its size."""
     leaders = saved(
         buckets.groupBy("band", "bucket")
-        .agg(F.min("text_id").alias("leader"), F.max("text_id").alias("last"))
+        .agg(F.min("text_id").alias("leader"), F.min_by("size", "text_id").alias("leader_size"),
+             F.max("text_id").alias("last"))
         .where("leader < last")
         .drop("last"),
         "leaders",
@@ -157,10 +159,9 @@ def _members(buckets: DataFrame) -> DataFrame:
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
-    """The distinct pairs (member, leader) of texts that share a bucket."""
-    return saved(
-        members.where("text_id != leader").select(F.col("text_id").alias("member"), "leader").distinct(), "pairs"
-    )
+    """The distinct pairs (member, leader) of texts that share a bucket, with their sizes in words."""
+    pairs = members.where("text_id != leader").withColumnRenamed("text_id", "member")
+    return saved(pairs.select("member", "leader", "size", "leader_size").distinct(), "pairs")
 
 
 def _candidate_texts(texts: DataFrame, numbers: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -173,9 +174,12 @@ def _candidate_texts(texts: DataFrame, numbers: DataFrame, pairs: DataFrame) ->
 
 
 def _leader_links(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
-    """Those of `pairs` whose texts are similar."""
+    """Those of `pairs` whose texts are similar; texts of too unlike a length are not fetched."""
+    own, other = (F.greatest(F.col(c) - SHINGLE + 1, F.lit(1)) for c in ("size", "leader_size"))
     compared = (
-        pairs.join(words.withColumnRenamed("text_id", "member"), "member")
+        pairs.where(F.least(own, other) / F.greatest(own, other) >= similarity)
+        .select("member", "leader")
+        .join(words.withColumnRenamed("text_id", "member"), "member")
         .join(words.toDF("leader", "leader_words"), "leader")
         .mapInArrow(_similar(similarity), "member bigint, leader bigint")
     )
@@ -185,7 +189,7 @@ def _leader_links(pairs: DataFrame, words: DataFrame, similarity: float) -> Data
 def links_between_classes(
     ids: np.ndarray, roots: np.ndarray, words: np.ndarray, ends: np.ndarray, similarity: float
 ) -> list[tuple[int, int]]:
-    """Links that join all classes (`roots`) with similar texts, from hashed words and texts' ends.
+    """Links that join all classes (`roots`) with similar texts, from numbered words and texts' ends.
 
     No text may be empty. Texts of one class are not compared, nor are those of the largest class
     with each other; the most typical text comes first, as it is likely to join many.
@@ -227,7 +231,9 @@ def links_between_classes(
 def _class_links(candidates: DataFrame, members: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
     """Links between similar texts that share a bucket but not yet a class.
 
-    Large buckets are cut into blocks, and every two blocks meet in one group.
+    A bucket of two texts has nothing left to compare once both have met as leader and member, and of
+    buckets that hold the same texts one is enough. Large buckets are cut into blocks, and every two
+    blocks meet in one group.
     """
     rooted = saved(
         members.select("band", "bucket", "text_id", "size")
@@ -237,8 +243,10 @@ def _class_links(candidates: DataFrame, members: DataFrame, roots: DataFrame, si
     )
     mixed = (
         rooted.groupBy("band", "bucket")
-        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.sum("size").alias("total"))
-        .where("low < high")
+        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.sum("size").alias("total"),
+             F.count("*").alias("texts"), *(F.bit_xor(F.xxhash64("text_id", F.lit(i))).alias(f"set{i}") for i in (0, 1)))
+        .where("low < high AND texts > 2")
+        .dropDuplicates(["texts", "set0", "set1"])
         .select("band", "bucket", F.ceil(F.col("total") / BLOCK_WORDS).alias("blocks"))
     )
     own = F.pmod(F.xxhash64("text_id"), F.col("blocks"))
@@ -252,17 +260,14 @@ def _class_links(candidates: DataFrame, members: DataFrame, roots: DataFrame, si
         "mixed_members",
     )
     involved = candidates.join(grouped.select("text_id").distinct(), "text_id", "left_semi")
-    words = saved(
-        involved.select("text_id", F.transform(F.split("words", " "), lambda w: F.xxhash64(w)).alias("words")),
-        "mixed_texts",
-    )
+    words = saved(involved, "mixed_texts")
 
     def link(group: pa.Table) -> pa.Table:
-        lists = group["words"].combine_chunks()
+        lists = pc.split_pattern(group["words"].combine_chunks(), " ")
         offsets = lists.offsets.to_numpy()
+        numbers = lists.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
         found = links_between_classes(
-            group["text_id"].to_numpy(), group["root"].to_numpy(), lists.flatten().to_numpy(),
-            offsets[1:] - offsets[0], similarity,
+            group["text_id"].to_numpy(), group["root"].to_numpy(), numbers, offsets[1:] - offsets[0], similarity
         )
         columns = [pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)]
         return pa.table(columns, ["member", "leader"])
