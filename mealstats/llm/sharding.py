@@ -71,8 +71,10 @@ def write_shuffled_shards(
     schema = T.StructType(
         [f for f in scattered.schema if f.name != "scatter"] + [T.StructField("place", T.LongType())]
     )
+    # As many tasks as buckets, so that what one task reads does not grow with the corpus.
     (
-        scattered.groupBy("shard", "bucket")
+        scattered.repartition(shards * buckets, "shard", "bucket")
+        .groupBy("shard", "bucket")
         .applyInArrow(shuffle_bucket, schema)
         .sortWithinPartitions("shard", "bucket", "place")
         .write.partitionBy("shard")
