@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealstats.llm.storage import saved
@@ -36,17 +36,16 @@ def _after_scheme(url: Column) -> Column:
     return F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise("")
 
 
-def candidate_rules(host: Column, path: Column, labels: int, depth: int) -> list[Column]:
-    """The rules that would fit: 1 to `labels` last labels of the host, 1 to `depth` folders.
+def candidate_rules(host: Column, path: Column, shapes: list[tuple[int, int]]) -> list[Column]:
+    """The rules that would fit: for each shape (n, d) the last n labels of the host and d slashes.
 
     Each is null where the host or the path is shorter.
     """
     found = []
-    for n in range(1, labels + 1):
+    for n, d in shapes:
         domain = F.when(F.size(F.split(host, r"\.")) >= n, F.substring_index(host, ".", -n))
-        for d in range(1, depth + 1):
-            folders = F.when(F.size(F.split(path, "/")) > d, F.substring_index(path, "/", d))
-            found.append(F.concat(domain, folders, F.lit("/")))
+        folders = F.when(F.size(F.split(path, "/")) > d, F.substring_index(path, "/", d))
+        found.append(F.concat(domain, folders, F.lit("/")))
     return found
 
 
@@ -103,39 +102,58 @@ class BloomCascade:
 def judge_urls(
     pages: DataFrame, allow: list[str], block: list[str], url_col: str = "url"
 ) -> DataFrame:
+    """`judge_by_rules` with short lists of rules to allow and to block."""
+    rows = [*((r, "allow") for r in allow), *((r, "block") for r in block)]
+    rules = SparkSession.active().createDataFrame(rows, "rule string, verdict string")
+    return judge_by_rules(pages, rules, url_col)
+
+
+def _checked_shapes(rules: DataFrame) -> list[tuple[int, int]]:
+    """How many host labels and slashes the rules have, each combination once; ValueError for a bad rule."""
+    rule = F.col("rule")
+    bad = rule.isNull() | (rule != F.btrim(rule)) | ~rule.endswith("/") | rule.startswith("/")
+    if not rules.where(bad).isEmpty():
+        raise ValueError("a rule is a host, a slash and folders that each end in a slash")
+    if not rules.where(F.coalesce(~F.col("verdict").isin("allow", "block"), F.lit(True))).isEmpty():
+        raise ValueError("a rule's verdict is `allow` or `block`")
+    if not rules.groupBy("rule").count().where("count > 1").isEmpty():
+        raise ValueError("a rule either allows or blocks")
+    labels = F.size(F.split(F.substring_index(rule, "/", 1), r"\."))
+    shapes = rules.select(labels.alias("labels"), (F.size(F.split(rule, "/")) - 1).alias("slashes")).distinct()
+    return sorted((r.labels, r.slashes) for r in shapes.collect()) or [(1, 1)]
+
+
+def judge_by_rules(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> DataFrame:
     """Every row of `pages` as struct `row`, with `host`, `path`, `rule` and `verdict`.
 
-    `allow` and `block` list rules as `host/` or `host/folder/`; the longest rule that fits decides,
-    and a URL that none fits is allowed, with a null `rule`. A null URL, or one without `://`, has an
-    empty host and path and is allowed. Repeated rows each get their verdict, and an empty table gives
-    an empty result.
+    `rules` has columns `rule`, written `host/` or `host/folder/`, and `verdict`, allow or block. It can be
+    as long as a public block list: it stays distributed, and the filters hold only those of its rules that
+    some page meets. The longest rule that fits decides, and a URL that none fits is allowed, with a null
+    `rule`. A null URL, or one without `://`, has an empty host and path and is allowed. Repeated pages each
+    get their verdict, repeated rules count once, and an empty table gives an empty result.
     """
-    rules = [*allow, *block]
-    if any(r != r.strip() or not r.endswith("/") or r.startswith("/") for r in rules):
-        raise ValueError("a rule is a host, a slash and folders that each end in a slash")
-    if set(allow) & set(block):
-        raise ValueError("a rule is either in `allow` or in `block`")
-    labels = max([1, *(r.split("/")[0].count(".") + 1 for r in rules)])
-    depth = max([1, *(r.count("/") for r in rules)])
+    rules = saved(rules.select("rule", "verdict").distinct(), "url_rules")
+    shapes = _checked_shapes(rules)
     url = F.col("row")[url_col]
     judged = pages.select(F.struct("*").alias("row")).select(
         "row", F.coalesce(host_of(url), F.lit("")).alias("host"), F.coalesce(path_of(url), F.lit("")).alias("path")
     )
-    candidates = candidate_rules(F.col("host"), F.col("path"), labels, depth)
+    candidates = candidate_rules(F.col("host"), F.col("path"), shapes)
     keys = judged.select(F.explode(F.array(*candidates)).alias("key")).where("key IS NOT NULL")
     corpus = saved(keys.distinct(), "url_keys")
 
-    def cascade(listed: list[str]) -> BloomCascade:
-        rows = pages.sparkSession.createDataFrame([(r,) for r in listed], "key string")
-        keys = corpus.select("key", F.lit(False).alias("listed")).union(rows.select("key", F.lit(True)))
-        return BloomCascade(saved(keys.groupBy("key").agg(F.max("listed").alias("listed")), "url_keys"))
+    def cascade(verdict: str) -> BloomCascade:
+        listed = rules.where(F.col("verdict") == verdict).select("rule", F.lit(True), F.lit(False))
+        keys = corpus.select("key", F.lit(False).alias("listed"), F.lit(True).alias("met")).union(listed)
+        keys = keys.groupBy("key").agg(F.max("listed").alias("listed"), F.max("met").alias("met"))
+        return BloomCascade(saved(keys.where("met").drop("met"), "url_keys"))
 
     def longest(rules: BloomCascade) -> Column:
         fits = [F.when(rules.holds(k), F.struct(F.length(k).alias("n"), k.alias("key"))) for k in candidates]
         return F.greatest(*fits, F.lit(None))
 
     judged = judged.select(
-        "row", "host", "path", longest(cascade(allow)).alias("allow"), longest(cascade(block)).alias("block")
+        "row", "host", "path", longest(cascade("allow")).alias("allow"), longest(cascade("block")).alias("block")
     )
     wins = F.col("block.n") > F.coalesce(F.col("allow.n"), F.lit(0))
     return judged.select(
