@@ -4,7 +4,8 @@ Licence templates are indexed by word and position. A document is scanned for ea
 rarest words (those with the highest IDF over the corpus); an occurrence of such a word says where
 in the document the template would start, and occurrences that agree on the start are one
 candidate. A candidate counts if the template's mandatory key phrases stand at their places and
-enough of its other words do.
+enough of its other words do. In longer wordings a place may be a few words off, so that inserted
+or missing words do not hide them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# How many words a longer wording may have gained or lost before any of its words.
+SLIP = 3
 # On UTF-8 bytes: ASCII letters and digits, and everything outside ASCII.
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -62,6 +65,18 @@ WORDINGS = (
              ("redistribution and use in source and binary forms",)),
     Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0",
              ("mozilla public license v 2 0",)),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or "
+             "without fee is hereby granted provided that the above copyright notice and this permission "
+             "notice appear in all copies", ("for any purpose with or without fee",)),
+    Template("zlib", "permission is granted to anyone to use this software for any purpose including "
+             "commercial applications and to alter it and redistribute it freely subject to the following "
+             "restrictions", ("permission is granted to anyone to use this software",)),
+    Template("unlicense", "this is free and unencumbered software released into the public domain",
+             ("free and unencumbered software",)),
+    Template("epl-2.0", "this program and the accompanying materials are made available under the terms of "
+             "the eclipse public license 2 0", ("eclipse public license 2 0",)),
+    Template("bsl-1.0", "distributed under the boost software license version 1 0",
+             ("boost software license version 1 0",)),
     Template("cc-by-nc", "cc by nc", ("cc by nc",)),
     Template("cc-by-sa", "cc by sa", ("cc by sa",)),
     Template("all-rights-reserved", "all rights reserved", ("all rights reserved",)),
@@ -99,32 +114,56 @@ class PositionalIndex:
         self.templates = templates
         self.words = [words_of(t.text.encode()) for t in templates]
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        self.keys = []
+        self.keys: list[list[tuple[int, list[bytes]]]] = []
+        self.slips = []
         for k, words in enumerate(self.words):
             idf = {w: math.log((docs + 1) / (frequency[w] + 1)) for w in words}
-            needed = set()
+            needed, keys = set(), []
             for phrase in map(str.encode, templates[k].keys):
                 key = words_of(phrase)
                 at = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
                 needed.update(range(at, at + len(key)))
-            self.keys.append(sorted(needed))
+                keys.append((at, key))
+            self.keys.append(keys)
+            self.slips.append(SLIP if len(needed) < len(words) else 0)
             # Key words come first: a match holds all of them, so none can be missed.
             order = sorted({words[i] for i in needed}, key=lambda w: (-idf[w], w))
             for w in order[:rare]:
                 self.postings[w] += [(k, i) for i, x in enumerate(words) if x == w]
 
     def matches(self, words: list[bytes], min_share: float) -> Iterator[tuple[int, int, float]]:
-        """(template, start, share of its words in place) for each match, in no order."""
+        """(template, start, share of its words in place) for each match, by template and start.
+
+        Of starts so close that they see the same words, the one with the largest share counts.
+        """
         starts = {
             (k, i - at)
             for i, w in enumerate(words) if w in self.postings
             for k, at in self.postings[w]
         }
-        for k, start in starts:
-            template = self.words[k]
-            same = [0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(template)]
-            if all(same[i] for i in self.keys[k]) and sum(same) >= min_share * len(same):
-                yield k, start, sum(same) / len(same)
+        best = None
+        for k, start in sorted(starts):
+            share = self._share(k, words, start)
+            if not share or share < min_share:
+                continue
+            if best and best[0] == k and start - best[1] <= 2 * self.slips[k]:
+                best = max(best, (k, start, share), key=lambda m: m[2])
+                continue
+            if best:
+                yield best
+            best = k, start, share
+        if best:
+            yield best
+
+    def _share(self, k: int, words: list[bytes], start: int) -> float:
+        """The share of template `k`'s words that stand near their places; 0 if a key phrase does not."""
+        slip, template = self.slips[k], self.words[k]
+        for at, key in self.keys[k]:
+            places = range(max(0, start + at - slip), start + at + slip + 1)
+            if not any(words[p : p + len(key)] == key for p in places):
+                return 0.0
+        near = (words[max(0, start + i - slip) : max(0, start + i + slip + 1)] for i in range(len(template)))
+        return sum(w in there for w, there in zip(template, near, strict=True)) / len(template)
 
 
 def scan_licenses(
@@ -157,7 +196,7 @@ def scan_licenses(
             found.append([
                 {"label": templates[k].label, "statement": templates[k].statement, "start": start,
                  "share": share}
-                for k, start, share in sorted(index.matches(words, min_share))
+                for k, start, share in index.matches(words, min_share)
             ])
         return pa.StructArray.from_arrays(
             [pa.array(counts, pa.int64()), pa.array(found, pa.list_(match))], ["n_words", "matches"]

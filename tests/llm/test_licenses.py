@@ -42,6 +42,17 @@ def test_wordings_need_their_key_phrases(spark):
     assert got[4] == {"all-rights-reserved": 1.0}
 
 
+def test_wordings_survive_inserted_and_missing_words(spark):
+    apache = ("Licensed under the Apache License, Version 2.0 (the License); you may not use this {}file except in "
+              "compliance with {}License.")
+    texts = [(1, apache.format("", "the ")), (2, apache.format("source ", "the ")), (3, apache.format("one source ", "the ").replace("you may", "you")),
+             (4, apache.format("", "the ") * 2), (5, apache.format("", "").replace("except in", "unless in"))]
+    got = {r.doc_id: sorted((m.start, m.share) for m in r.matches if m.label == "apache-text")
+           for r in scan_licenses(documents(spark, texts)).collect()}
+    assert got[1] == [(0, 1.0)] and len(got[2]) == len(got[3]) == 1 and got[5] == []
+    assert [share for _, share in got[4]] == [1.0, 1.0]
+
+
 def test_words_keep_letters_outside_ascii():
     assert words_of("ÀB-c1_é".encode()) == ["Àb".encode(), b"c1", "é".encode()]
 
