@@ -111,16 +111,20 @@ def judge_urls(
 def _checked_shapes(rules: DataFrame) -> list[tuple[int, int]]:
     """How many host labels and slashes the rules have, each combination once; ValueError for a bad rule."""
     rule = F.col("rule")
-    bad = rule.isNull() | (rule != F.btrim(rule)) | ~rule.endswith("/") | rule.startswith("/")
-    if not rules.where(bad).isEmpty():
+    other = F.coalesce(~F.col("verdict").isin("allow", "block"), F.lit(True))
+    found = rules.groupBy("rule").agg((F.count("*") > 1).alias("twice"), F.max(other).alias("other")).select(
+        F.size(F.split(F.substring_index(rule, "/", 1), r"\.")).alias("labels"),
+        (F.size(F.split(rule, "/")) - 1).alias("slashes"),
+        (rule.isNull() | (rule != F.btrim(rule)) | ~rule.endswith("/") | rule.startswith("/")).alias("malformed"),
+        "other", "twice",
+    ).distinct().collect()
+    if any(r.malformed for r in found):
         raise ValueError("a rule is a host, a slash and folders that each end in a slash")
-    if not rules.where(F.coalesce(~F.col("verdict").isin("allow", "block"), F.lit(True))).isEmpty():
+    if any(r.other for r in found):
         raise ValueError("a rule's verdict is `allow` or `block`")
-    if not rules.groupBy("rule").count().where("count > 1").isEmpty():
+    if any(r.twice for r in found):
         raise ValueError("a rule either allows or blocks")
-    labels = F.size(F.split(F.substring_index(rule, "/", 1), r"\."))
-    shapes = rules.select(labels.alias("labels"), (F.size(F.split(rule, "/")) - 1).alias("slashes")).distinct()
-    return sorted((r.labels, r.slashes) for r in shapes.collect()) or [(1, 1)]
+    return sorted({(r.labels, r.slashes) for r in found}) or [(1, 1)]
 
 
 def judge_by_rules(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> DataFrame:
