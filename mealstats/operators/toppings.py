@@ -110,33 +110,40 @@ FROM used LEFT JOIN toppings USING (topping_id) GROUP BY topping_id, topping_nam
 """
 
 
-def _listed_names(customer_orders: DataFrame, toppings: DataFrame, text: str, names: str) -> DataFrame:
-    """Every distinct `text` that names toppings, with their names in order of topping id."""
-    texts = customer_orders.select(text).distinct()
-    items = texts.select(text, F.explode(topping_ids(text)).alias("topping_id"))
-    name = F.coalesce("topping_name", F.col("topping_id").cast("string")).alias("name")
-    listed = F.array_sort(F.collect_list(F.struct("topping_id", name)))
-    return (
-        lookup_join(items, toppings, "topping_id", "left")
-        .groupBy(text)
-        .agg(F.array_join(F.transform(listed, lambda t: t["name"]), ", ").alias(names))
+def _names_by_id(toppings: DataFrame) -> Column:
+    """The toppings as one map from topping id to name; a topping without a name has its id."""
+    name = F.coalesce("topping_name", F.col("topping_id").cast("string"))
+    named = (
+        toppings.where(F.col("topping_id").isNotNull()).groupBy("topping_id")
+        .agg(F.array_join(F.array_sort(F.collect_list(name)), ", ").alias("name"))
     )
+    return named.agg(F.map_from_entries(F.collect_list(F.struct("topping_id", "name")))).scalar()
 
 
 def kitchen_tickets(customer_orders: DataFrame, pizza_names: DataFrame, toppings: DataFrame) -> DataFrame:
     """Each ordered pizza as the kitchen reads it, such as 'Margherita - Exclude Basil - Extra Ham'.
 
-    Toppings and pizzas without a known name appear by their ids.
+    Toppings and pizzas without a known name appear by their ids. Topping names are looked up line by line: most
+    lines have the same few texts, or none, so a join on the texts would send these lines to one task.
     """
-    lines = lookup_join(customer_orders, pizza_names, "pizza_id", "left")
-    for text, names in (("exclusions", "without"), ("extras", "added")):
-        lines = lines.join(_listed_names(customer_orders, toppings, text, names), text, "left")
+    lines = customer_orders.withColumns({
+        "names": _names_by_id(toppings),
+        "without": F.array_sort(topping_ids("exclusions")), "added": F.array_sort(topping_ids("extras")),
+    })
+
+    def change(label: str, ids: str) -> Column:
+        listed = F.transform(ids, lambda t: F.coalesce(F.try_element_at("names", t), t.cast("string")))
+        return F.when(F.size(ids) > 0, F.concat(F.lit(label), F.array_join(listed, ", "))).otherwise("")
+
     item = F.concat(
         F.coalesce("pizza_name", F.concat(F.lit("Pizza "), F.col("pizza_id").cast("string")), F.lit("Pizza")),
-        F.coalesce(F.concat(F.lit(" - Exclude "), "without"), F.lit("")),
-        F.coalesce(F.concat(F.lit(" - Extra "), "added"), F.lit("")),
+        "changes",
+    )
+    lines = lines.withColumn("changes", F.concat(change(" - Exclude ", "without"), change(" - Extra ", "added")))
+    lines = lines.select("order_id", "customer_id", "pizza_id", "order_time", "changes")
+    return lookup_join(lines, pizza_names, "pizza_id", "left").select(
+        "order_id", "customer_id", "pizza_id", "order_time", item.alias("item")
     )
-    return lines.select("order_id", "customer_id", "pizza_id", "order_time", item.alias("item"))
 
 
 KITCHEN_TICKETS_SQL = """

@@ -1,4 +1,4 @@
-"""A customer with any number of purchases adds a bounded number of rows to joins by customer."""
+"""Joins deal out a bounded number of rows for one customer, or for one text, however often it comes."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from mealstats.operators import loyalty as ly
 from mealstats.operators import sales
-from mealstats.sources.tables import loyalty_tables
+from mealstats.operators.toppings import kitchen_tickets
+from mealstats.sources.tables import delivery_tables, loyalty_tables
 
 REPORTS = [
     ly.first_after_joining, ly.last_before_joining, ly.last_before_joining_priced,
@@ -32,18 +33,27 @@ def _nodes(node):
         yield from _nodes(children.apply(i))
 
 
-def _rows_dealt_by_customer(df) -> int:
-    """Rows that shuffles on customer_id alone have written."""
+def _rows_dealt_by(df, column: str = "customer_id") -> int:
+    """Rows that shuffles on `column` alone have written."""
     query = df._jdf.queryExecution()
     query.toRdd().count()
     return sum(
         node.metrics().apply("shuffleRecordsWritten").value()
         for node in _nodes(query.executedPlan())
         if node.nodeName() == "Exchange"
-        and re.search(r"hashpartitioning\(customer_id#\d+L?, \d+\)", node.simpleString(100))
+        and re.search(rf"hashpartitioning\({column}#\d+L?, \d+\)", node.simpleString(100))
     )
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Lookup tables count as too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.mark.parametrize("report", REPORTS, ids=lambda f: f.__name__)
 def test_more_purchases_of_the_same_days_add_no_rows_to_the_join(spark, data_root, report):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -51,7 +61,13 @@ def test_more_purchases_of_the_same_days_add_no_rows_to_the_join(spark, data_roo
     try:
         t = loyalty_tables(spark, f"{data_root}/sf0.001")
         often = t.purchases.withColumn("again", F.explode(F.array(*map(F.lit, range(8))))).drop("again")
-        rows = [_rows_dealt_by_customer(report(p, t.members, t.menu)) for p in (t.purchases, often)]
+        rows = [_rows_dealt_by(report(p, t.members, t.menu)) for p in (t.purchases, often)]
         assert 0 < rows[1] <= rows[0]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("text", ["exclusions", "extras"])
+def test_tickets_do_not_gather_lines_with_the_same_changes(spark, data_root, no_broadcast, text):
+    t = delivery_tables(spark, f"{data_root}/sf0.001")
+    assert _rows_dealt_by(kitchen_tickets(t.customer_orders, t.pizza_names, t.toppings), text) == 0
