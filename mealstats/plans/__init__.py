@@ -1,7 +1,7 @@
 """Reusable plan shapes: lookup joins, skew-safe per-group extremes, work folders."""
 
 from mealstats.plans.extremes import rank_by_date, rows_at_extreme
-from mealstats.plans.joins import lookup_join
+from mealstats.plans.joins import lookup_join, unsorted_join
 from mealstats.plans.storage import checkpoint_root, cut_lineage, new_work_dir
 
 __all__ = [
@@ -11,4 +11,5 @@ __all__ = [
     "new_work_dir",
     "rank_by_date",
     "rows_at_extreme",
+    "unsorted_join",
 ]
