@@ -71,3 +71,14 @@ def test_more_purchases_of_the_same_days_add_no_rows_to_the_join(spark, data_roo
 def test_tickets_do_not_gather_lines_with_the_same_changes(spark, data_root, no_broadcast, text):
     t = delivery_tables(spark, f"{data_root}/sf0.001")
     assert _rows_dealt_by(kitchen_tickets(t.customer_orders, t.pizza_names, t.toppings), text) == 0
+
+
+@pytest.mark.parametrize(
+    "report", [ly.member_purchases, ly.membership_status, ly.member_purchase_rank], ids=lambda f: f.__name__
+)
+def test_single_purchases_are_not_sorted_by_customer(spark, data_root, no_broadcast, report):
+    t = loyalty_tables(spark, f"{data_root}/sf0.001")
+    query = report(t.purchases, t.menu, t.members)._jdf.queryExecution()
+    query.toRdd().count()
+    sorts = [n.simpleString(100) for n in _nodes(query.executedPlan()) if n.nodeName() == "Sort"]
+    assert sorts and not [s for s in sorts if re.search(r"\[customer_id#\d+L? ASC NULLS FIRST\]", s)]
