@@ -1,13 +1,15 @@
-"""Sets of dishes bought on one visit, against counting every possible set."""
+"""Sets of dishes bought on one visit, against counting every possible set, and what searches for patterns store."""
 
 import datetime as dt
 import random
 from collections import defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
 from mealstats.operators.dish_sets import dish_sets
+from mealstats.plans.storage import checkpoint_root
 
 PURCHASES = "customer_id bigint, order_date date, product_id bigint"
 DAY = dt.date(2021, 1, 1)
@@ -50,3 +52,22 @@ def test_no_visits(spark):
 def test_share_must_be_a_share(spark):
     with pytest.raises(ValueError, match="min_share"):
         dish_sets(spark.createDataFrame([], PURCHASES), _menu(spark), 0)
+
+
+def _stored(spark) -> int:
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    return sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+
+
+def _stored_by(spark, search, rows, share) -> int:
+    """Bytes that a search writes to the checkpoint folder; it must find something."""
+    menu = spark.createDataFrame([(i,) for i in range(100)], "product_id bigint")
+    purchases, before = spark.createDataFrame(rows, PURCHASES), _stored(spark)
+    assert search(purchases, menu, share).count()
+    return _stored(spark) - before
+
+
+def test_visits_with_many_dishes_are_not_stored_set_by_set(spark):
+    rng = random.Random(1)
+    rows = [(c, DAY, p) for c in range(60) for p in rng.sample(range(100), 50)]
+    assert _stored_by(spark, lambda *a: dish_sets(*a, min_dishes=2), rows, 0.2) < 2_000_000
