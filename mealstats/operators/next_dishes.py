@@ -2,49 +2,67 @@
 
 from __future__ import annotations
 
-import math
-from fractions import Fraction
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealstats.plans.joins import lookup_join
-from mealstats.plans.storage import cut_lineage
+from mealstats.plans.patterns import Keep, block_count, frequent_patterns, owner_numbers
 
 CID, DATE, PID = "customer_id", "order_date", "product_id"
+CUSTOMERS_PER_BLOCK = 50_000
+DAY_BITS = 22  # Enough for every day that a DATE can hold.
+
+
+def _sequences_of_block(block: pa.Table, keep: Keep) -> Iterator[tuple[tuple[int, ...], int]]:
+    """Sequences in a block of customers, grown dish by dish, each with the number of customers who follow it.
+
+    Customer and day make one number. For each customer only the earliest day on which a sequence can end
+    is kept: every dish bought after that day extends it.
+    """
+    customer, dish, day = owner_numbers(block, [CID]), block[PID].to_numpy(), block[DATE].to_numpy().astype(np.int64)
+    customers = int(customer.max()) + 1
+    yield (), customers
+    keep((), customers)
+    at = (customer << DAY_BITS) | (day - day.min() + 1)
+    days = {int(p): np.unique(at[dish == p]) for p in np.unique(dish)}
+
+    level = {(): np.arange(customers) << DAY_BITS}
+    while level:
+        longer = {}
+        for dishes, ends in level.items():
+            for p in days:
+                # A sequence is rare if it is rare without its first dish.
+                if dishes and (*dishes[1:], p) not in level:
+                    continue
+                next_day = np.searchsorted(days[p], ends, "right")
+                known = next_day < len(days[p])
+                found = days[p][next_day[known]]
+                found = found[(found ^ ends[known]) >> DAY_BITS == 0]
+                if keep((*dishes, p), len(found)):
+                    longer[*dishes, p] = found
+        yield from ((dishes, len(ends)) for dishes, ends in longer.items())
+        level = longer
 
 
 def dish_sequences(purchases: DataFrame, menu: DataFrame, min_share: float = 0.05) -> DataFrame:
     """Sequences of two or more dishes that at least `min_share` of all customers bought on later and later days.
 
-    Sequences grow dish by dish. For each sequence that a customer follows, only the earliest day on which it
-    can end is kept: every dish bought after that day extends it. Each step keeps the frequent
-    extensions only, as no longer sequence can have more customers than its beginning.
+    Sequences grow dish by dish, as no longer sequence can have more customers than its beginning. What a
+    customer bought again on the same day is dropped first, so that a large account stays small.
     """
-    known = purchases.where(F.col(CID).isNotNull() & F.col(DATE).isNotNull()).select(CID, DATE, PID)
-    bought = cut_lineage(
-        lookup_join(known, menu.select(PID).distinct(), PID).groupBy(CID, PID)
-        .agg(F.array_sort(F.collect_set(DATE)).alias("days"))
+    known = purchases.where(F.col(CID).isNotNull() & F.col(DATE).isNotNull()).select(CID, F.unix_date(DATE).alias(DATE), PID)
+    bought = lookup_join(known, menu.select(PID).distinct(), PID)
+    blocks = block_count(bought, [CID], CUSTOMERS_PER_BLOCK)
+    once = bought.repartition(CID, DATE, PID).distinct()
+    found, customers = frequent_patterns(once, [CID], _sequences_of_block, min_share, blocks)
+    return found.where(F.size("pattern") > 1).select(
+        F.col("pattern").alias("dishes"), F.col("times").alias("customers"),
+        (F.col("times") / F.lit(float(max(customers, 1)))).alias("share"),
     )
-    customers = bought.select(CID).distinct().count()
-    least = max(1, math.ceil(Fraction(str(min_share)) * customers))
-    common = bought.groupBy(PID).agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least)
-    bought = cut_lineage(bought.join(common.select(PID), PID))
-    followed = bought.select(CID, F.array(PID).alias("dishes"), F.col("days")[0].alias("ended"))
-    found = None
-    while True:
-        later = followed.join(bought, CID).where(F.array_max("days") > F.col("ended"))
-        extended = later.select(
-            CID, F.array_append("dishes", F.col(PID)).alias("dishes"),
-            F.array_min(F.filter("days", lambda d: d > F.col("ended"))).alias("ended"),
-        )
-        frequent = cut_lineage(
-            extended.groupBy("dishes").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least)
-        )
-        found = frequent if found is None else found.unionByName(frequent)
-        if frequent.isEmpty():
-            return found.withColumn("share", F.col("customers") / F.lit(float(max(customers, 1))))
-        followed = cut_lineage(extended.join(frequent.select("dishes"), "dishes", "left_semi"))
 
 
 def dish_suggestions(purchases: DataFrame, menu: DataFrame, per_customer: int = 5) -> DataFrame:

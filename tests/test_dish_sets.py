@@ -8,6 +8,8 @@ from pathlib import Path
 
 import pytest
 
+from mealstats.operators import dish_sets as sets
+from mealstats.operators import next_dishes
 from mealstats.operators.dish_sets import dish_sets
 from mealstats.plans.storage import checkpoint_root
 
@@ -71,3 +73,24 @@ def test_visits_with_many_dishes_are_not_stored_set_by_set(spark):
     rng = random.Random(1)
     rows = [(c, DAY, p) for c in range(60) for p in rng.sample(range(100), 50)]
     assert _stored_by(spark, lambda *a: dish_sets(*a, min_dishes=2), rows, 0.2) < 2_000_000
+
+
+def test_customers_with_many_dishes_are_not_stored_sequence_by_sequence(spark):
+    rng = random.Random(1)
+    rows = [(c, DAY + dt.timedelta(d), p) for c in range(60) for d, p in enumerate(rng.sample(range(40), 40))]
+    assert _stored_by(spark, next_dishes.dish_sequences, rows, 0.4) < 500_000
+
+
+def test_sets_and_sequences_do_not_depend_on_the_number_of_blocks(spark, monkeypatch):
+    rng = random.Random(2)
+    rows = [(c, DAY + dt.timedelta(rng.randrange(9)), rng.choice((1, 1, 2, 3, 4))) for c in range(80) for _ in range(9)]
+    purchases = spark.createDataFrame(rows, PURCHASES)
+
+    def found():
+        both = dish_sets(purchases, _menu(spark), 0.05, 2), next_dishes.dish_sequences(purchases, _menu(spark), 0.4)
+        return [sorted(map(tuple, df.collect())) for df in both]
+
+    whole = found()
+    monkeypatch.setattr(sets, "VISITS_PER_BLOCK", 100)
+    monkeypatch.setattr(next_dishes, "CUSTOMERS_PER_BLOCK", 25)
+    assert found() == whole and all(whole)
