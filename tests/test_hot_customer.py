@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mealstats.operators import loyalty as ly
 from mealstats.operators import sales
+from mealstats.operators.delivery import ordered_by_customer_pivot
 from mealstats.operators.toppings import kitchen_tickets
 from mealstats.sources.tables import delivery_tables, loyalty_tables
 
@@ -82,3 +83,10 @@ def test_single_purchases_are_not_sorted_by_customer(spark, data_root, no_broadc
     query.toRdd().count()
     sorts = [n.simpleString(100) for n in _nodes(query.executedPlan()) if n.nodeName() == "Sort"]
     assert sorts and not [s for s in sorts if re.search(r"\[customer_id#\d+L? ASC NULLS FIRST\]", s)]
+
+
+def test_pivot_counts_by_pizza_id_not_by_name(spark, data_root):
+    t = delivery_tables(spark, f"{data_root}/sf0.001")
+    plan = ordered_by_customer_pivot(t.customer_orders, t.pizza_names)._jdf.queryExecution().toString()
+    keys = re.findall(r"hashpartitioning\(customer_id#\d+L?, ([a-z_]+)#", plan)
+    assert keys and set(keys) == {"kind"}
