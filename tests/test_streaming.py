@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from mealstats.jobs import delivery as dj
 from mealstats.jobs import loyalty as lj
 from mealstats.jobs import streams
+from mealstats.operators import loyalty
+from mealstats.sources.tables import read_table
+from mealstats.streaming import io
 from tests.oracle import bag
 
 STREAMED = {"purchases", "customer_orders", "runner_orders", "runner_pickups"}
@@ -140,3 +143,11 @@ def test_snapshot_plus_newer_batches_equals_batch(spark, data_root, tmp_path, mo
     full = str(tmp_path / "full")
     _full_copy(spark, src, full)
     assert bag(got.collect()) == bag(batch_job(spark, full).collect())
+
+
+def test_streamed_purchases_are_not_sorted_by_customer(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    menu, members = (read_table(spark, folder, t) for t in ("menu", "members"))
+    flagged = loyalty.membership_status(io.read_stream(spark, folder, "purchases"), menu, members)
+    plan = flagged._jdf.queryExecution().toString()
+    assert "strategy=shuffle_hash" in plan
