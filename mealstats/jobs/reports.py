@@ -10,6 +10,7 @@ top_product, changes_by_customer...) are written in that order.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 
@@ -31,6 +32,7 @@ def _write_all(
     derived: dict[str, Derivation] | None = None,
     order: list[str] | None = None,
     concurrent_jobs: int = 4,
+    stored_by: dict[str, str] | None = None,
 ) -> DataFrame:
     """Write every result set under `output_dir`, `concurrent_jobs` Spark jobs at a time.
 
@@ -39,21 +41,31 @@ def _write_all(
     names another result set and a function of it: it is built from that set's written files,
     as soon as they are complete, instead of from the source tables again. Any failure fails
     the run once the other jobs have finished. Working sets, whose names start with "_", feed
-    derived sets and are removed when the run ends. The manifest lists result sets in `order`
+    derived sets and are removed when the run ends. Those in `stored_by` are kept in buckets of the column
+    named there, so that sets derived from them join and count by it without a shuffle. The manifest lists result sets in `order`
     (default: as given, without working sets whose names start with "_"); its row counts come
     from the written files' footers.
     """
     derived = derived or {}
+    tables = {name: f"{name.strip('_')}_{uuid.uuid4().hex}" for name in stored_by or {}}
 
     def path_of(name: str) -> str:
         return f"{output_dir}/{name}"
 
     def write(name: str, build: Callable[[], DataFrame]) -> None:
-        build().write.mode("overwrite").parquet(path_of(name))
+        if name not in tables:
+            build().write.mode("overwrite").parquet(path_of(name))
+            return
+        key, buckets = stored_by[name], int(spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = build().repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.option("path", path_of(name)).saveAsTable(tables[name])
+
+    def read(name: str) -> DataFrame:
+        return spark.table(tables[name]) if name in tables else spark.read.parquet(path_of(name))
 
     def write_after(name: str, source: Future, derive: Callable[[DataFrame], DataFrame]) -> None:
         source.result()
-        write(name, lambda: derive(spark.read.parquet(path_of(derived[name][0]))))
+        write(name, lambda: derive(read(derived[name][0])))
 
     pool = ThreadPoolExecutor(max_workers=max(1, concurrent_jobs))
     waiting = ThreadPoolExecutor(max_workers=max(1, len(derived)))
@@ -67,6 +79,8 @@ def _write_all(
     finally:
         pool.shutdown()
         waiting.shutdown()
+        for table in tables.values():
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
         for name in [*results, *derived]:
             if name.startswith("_"):
                 remove_tree(spark, path_of(name))
@@ -167,37 +181,37 @@ def loyalty_report_batch(
     """Write every loyalty result set under `output_dir` (default: a fresh work folder).
 
     The run shares work between result sets that the script computes separately. Purchases are
-    counted once per customer, day and dish, in a working folder that the run removes at the end;
-    all sums, counts and distinct names start from there. Spend, visit days and points are
-    projections of one per-customer aggregation; the promotional total is summed from the written
-    promotional detail, and the membership flags are the written ranked flags without the rank.
-    Each result equals its report run alone.
+    counted once per customer, day and dish and stored by customer, in a working table that the run removes
+    at the end. All result sets start from there, and only the sort by dish name shuffles purchases again.
+    Spend, visit days and points are projections of one per-customer aggregation; the promotional total is
+    summed from the written promotional detail, and the membership flags are the written ranked flags
+    without the rank. Each result equals its report run alone.
     """
     out = output_dir or new_work_dir(spark, "reports/loyalty")
     t = loyalty_tables(spark, tables_dir)
     p, mn, mb = t.purchases, t.menu, t.members
-    results = {
-        DAILY_UNITS: lambda: loyalty.daily_units(p),
-        "first_after_joining": lambda: loyalty.first_after_joining(p, mb, mn),
-        "last_before_joining": lambda: loyalty.last_before_joining(p, mb, mn),
-        "last_before_joining_priced": lambda: loyalty.last_before_joining_priced(p, mb, mn),
-        "member_purchases": lambda: loyalty.member_purchases(p, mn, mb),
-        "member_purchase_rank": lambda: loyalty.member_purchase_rank(p, mn, mb),
-    }
+    results = {DAILY_UNITS: lambda: loyalty.daily_units(p)}
     derived = {
         FIGURES: (DAILY_UNITS, lambda units: loyalty.customer_figures(units, mn)),
         "first_purchase": (DAILY_UNITS, lambda units: loyalty.first_purchase(units, mn)),
         "top_product": (DAILY_UNITS, lambda units: loyalty.top_product(units, mn)),
         "favorite_product": (DAILY_UNITS, lambda units: loyalty.favorite_product(units, mn)),
+        "first_after_joining": (DAILY_UNITS, lambda units: loyalty.first_after_joining(units, mb, mn)),
+        "last_before_joining": (DAILY_UNITS, lambda units: loyalty.last_before_joining(units, mb, mn)),
+        "last_before_joining_priced": (DAILY_UNITS, lambda units: loyalty.last_before_joining_priced(units, mb, mn)),
         "pre_membership_totals": (DAILY_UNITS, lambda units: loyalty.pre_membership_totals(units, mb, mn)),
+        "member_purchases": (DAILY_UNITS, lambda units: loyalty.member_purchases(units, mn, mb)),
         "promo_points_detail": (DAILY_UNITS, lambda units: loyalty.promo_points_detail(units, mb, mn)),
+        "member_purchase_rank": (DAILY_UNITS, lambda units: loyalty.member_purchase_rank(units, mn, mb)),
         "customer_spend": (FIGURES, loyalty.spend_of),
         "visit_days": (FIGURES, loyalty.visits_of),
         "loyalty_points": (FIGURES, loyalty.points_of),
         "promo_points_total": ("promo_points_detail", loyalty.promo_total_of),
         "membership_status": ("member_purchase_rank", loyalty.status_of),
     }
-    return _write_all(spark, results, out, derived=derived, order=list(LOYALTY_RESULT_SETS))
+    return _write_all(
+        spark, results, out, derived=derived, order=list(LOYALTY_RESULT_SETS), stored_by={DAILY_UNITS: "customer_id"}
+    )
 
 
 def delivery_report_batch(

@@ -90,3 +90,28 @@ def test_pivot_counts_by_pizza_id_not_by_name(spark, data_root):
     plan = ordered_by_customer_pivot(t.customer_orders, t.pizza_names)._jdf.queryExecution().toString()
     keys = re.findall(r"hashpartitioning\(customer_id#\d+L?, ([a-z_]+)#", plan)
     assert keys and set(keys) == {"kind"}
+
+
+@pytest.fixture
+def stored_by_customer(spark, data_root, tmp_path):
+    """Counted purchases in a table with buckets of customers."""
+    t = loyalty_tables(spark, f"{data_root}/sf0.001")
+    units = ly.daily_units(t.purchases).write.bucketBy(4, "customer_id").option("path", str(tmp_path / "units"))
+    units.saveAsTable("units_by_customer")
+    yield spark.table("units_by_customer")
+    spark.sql("DROP TABLE units_by_customer")
+
+
+BY_CUSTOMER = [
+    ly.first_after_joining, ly.last_before_joining, ly.last_before_joining_priced, ly.pre_membership_totals,
+    ly.member_purchase_rank, ly.first_purchase, ly.favorite_product, ly.customer_figures,
+]
+
+
+@pytest.mark.parametrize("report", BY_CUSTOMER, ids=lambda f: f.__name__)
+def test_purchases_stored_by_customer_stay_where_they_are(spark, data_root, stored_by_customer, report):
+    t = loyalty_tables(spark, f"{data_root}/sf0.001")
+    tables = {"purchases": stored_by_customer, "menu": t.menu, "members": t.members}
+    wanted = {k: v for k, v in tables.items() if k in report.__annotations__}
+    plan = report(**wanted)._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Bucketed: false" not in plan
