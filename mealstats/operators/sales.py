@@ -6,14 +6,21 @@ menu join sees aggregated rows; the menu is a lookup table joined by broadcast a
 
 from __future__ import annotations
 
+import itertools
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealstats.functions.calendar import month_start, months_between_months
 from mealstats.operators.loyalty import daily_units
-from mealstats.plans.joins import lookup_join
+from mealstats.plans.joins import lookup_join, unsorted_join
 
 CID, DATE, PID = "customer_id", "order_date", "product_id"
+PURCHASES_PER_BLOCK = 1_000_000
 
 
 def daily_revenue(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -171,30 +178,64 @@ FROM a JOIN a s ON s.cohort_month = a.cohort_month AND s.months_since_first = 0
 """
 
 
+LEVELS = {"all_dishes": "product_id", "all_months": "month", "all_members": "member"}
+
+
+def _numbered(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each different combination of small numbers, and the combination of every row."""
+    mixed = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        mixed = mixed * (column.max() + 1) + column
+    return np.unique(mixed, return_index=True, return_inverse=True)[1:]
+
+
+def _block_subtotals(sales: pa.Table) -> pa.Table:
+    """Units, revenue and different customers of some customers' sales, for every choice of the columns in LEVELS."""
+    sales = sales.combine_chunks()
+    codes = {
+        c: pc.dictionary_encode(sales[c], null_encoding="encode").combine_chunks().indices.to_numpy().astype(np.int64)
+        for c in (CID, *LEVELS.values())
+    }
+    units, revenue, known = (sales[c].to_numpy() for c in ("units", "revenue", "known"))
+    first_sale, cell = _numbered(*(codes[c] for c in LEVELS.values()))
+    parts = []
+    for kept in itertools.product((True, False), repeat=len(LEVELS)):
+        keys = [k for k, keep in zip(LEVELS.values(), kept) if keep]
+        first_cell, group_of_cell = _numbered(np.zeros(len(first_sale), np.int64), *(codes[k][first_sale] for k in keys))
+        n, group = len(first_cell), group_of_cell[cell]
+        # Each customer counts once in a group.
+        once = np.unique(codes[CID][known] * n + group[known])
+        sums = {"units": np.zeros(n, np.int64), "revenue": np.zeros(n, np.int64), "customers": np.bincount(once % n, minlength=n)}
+        np.add.at(sums["units"], group, units)
+        np.add.at(sums["revenue"], group, revenue)
+        shown = sales.take(first_sale[first_cell])
+        columns = {name: np.full(n, not keep) for name, keep in zip(LEVELS, kept)}
+        columns |= {k: shown[k] if k in keys else pa.nulls(n, shown[k].type) for k in LEVELS.values()}
+        parts.append(pa.table(columns | sums))
+    return pa.concat_tables(parts)
+
+
 def sales_subtotals(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """Units, revenue and buyers by dish, month and membership, with all subtotals and the grand total.
 
-    `all_dishes`, `all_months` and `all_members` say which columns a row sums over. Purchases are counted per
-    customer first, so the eight levels multiply customers rather than purchases.
+    `all_dishes`, `all_months` and `all_members` say which columns a row sums over. Customers are dealt into blocks of
+    about PURCHASES_PER_BLOCK purchases, so that what a task keeps in memory does not grow with the table. As each
+    customer is in one block only, the blocks' subtotals add up.
     """
+    blocks = max(purchases.sparkSession.sparkContext.defaultParallelism, math.ceil(purchases.count() / PURCHASES_PER_BLOCK))
     rows = lookup_join(daily_units(purchases), menu.select("product_id", "price"), "product_id")
-    rows = lookup_join(rows, members.select("customer_id", "join_date"), "customer_id", "left")
+    rows = unsorted_join(rows, members.select("customer_id", "join_date"), "customer_id", "left")
     joined = F.coalesce(F.col("join_date") <= F.col("order_date"), F.lit(False))
-    keys = ["product_id", "month", "member"]
-    per_customer = rows.groupBy(
-        "product_id", month_start("order_date").alias("month"), F.when(joined, "Y").otherwise("N").alias("member"), "customer_id"
-    ).agg(F.sum("units").alias("units"), F.sum(F.col("units") * F.col("price")).alias("revenue"))
-    return (
-        per_customer.cube(*keys)
-        .agg(
-            *((F.grouping(k) == 1).alias(name) for k, name in zip(keys, ("all_dishes", "all_months", "all_members"))),
-            F.sum("units").alias("units"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-        # A cube of no rows still has a grand total.
-        .where("units > 0")
-        .select("all_dishes", "all_months", "all_members", *keys, "units", "revenue", "customers")
+    sales = rows.select(
+        F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).alias("block"), "customer_id", "product_id",
+        month_start("order_date").alias("month"), F.when(joined, "Y").otherwise("N").alias("member"), "units",
+        F.coalesce(F.col("units") * F.col("price"), F.lit(0)).alias("revenue"), F.col("customer_id").isNotNull().alias("known"),
+    )
+    subtotals = sales.groupBy("block").applyInArrow(
+        _block_subtotals, "all_dishes boolean, all_months boolean, all_members boolean, product_id bigint, month date, "
+        "member string, units bigint, revenue bigint, customers bigint",
     )
+    return subtotals.groupBy(*LEVELS, *LEVELS.values()).agg(*(F.sum(c).alias(c) for c in ("units", "revenue", "customers")))
 
 
 SALES_SUBTOTALS_SQL = """

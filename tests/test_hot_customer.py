@@ -12,6 +12,7 @@ from mealstats.operators import sales
 from mealstats.operators.delivery import ordered_by_customer_pivot
 from mealstats.operators.toppings import kitchen_tickets
 from mealstats.sources.tables import delivery_tables, loyalty_tables
+from tests.oracle import bag, sql_rows
 
 REPORTS = [
     ly.first_after_joining, ly.last_before_joining, ly.last_before_joining_priced,
@@ -115,3 +116,12 @@ def test_purchases_stored_by_customer_stay_where_they_are(spark, data_root, stor
     wanted = {k: v for k, v in tables.items() if k in report.__annotations__}
     plan = report(**wanted)._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan and "Bucketed: false" not in plan
+
+
+def test_subtotals_do_not_repeat_each_customers_purchases_for_every_level(spark, data_root, monkeypatch):
+    monkeypatch.setattr(sales, "PURCHASES_PER_BLOCK", 500, raising=False)
+    t = loyalty_tables(spark, f"{data_root}/sf0.001")
+    found = sales.sales_subtotals(t.purchases, t.members, t.menu)
+    assert "Expand" not in found._jdf.queryExecution().toString()
+    _, want = sql_rows(f"{data_root}/sf0.001", sales.SALES_SUBTOTALS_SQL)
+    assert bag(found.collect()) == bag(want)
