@@ -32,6 +32,8 @@ BANDS, ROWS = 30, 5
 COORDINATES = BANDS * ROWS
 # Buckets with more words are compared in blocks of about so many.
 BLOCK_WORDS = 500_000
+# Size of the filters that keep rows without a partner out of a shuffle.
+FILTER_BITS = 2**25
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -145,6 +147,22 @@ def _similar(similarity: float):
     return compare
 
 
+def rows_that_may_match(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """The rows whose columns `on` occur in `keys`, and few others.
+
+    Every key sets one bit of a filter, which is broadcast. A join with `keys` that starts from these rows
+    gives the same result and shuffles fewer. The filter does not grow beyond FILTER_BITS: with very many keys more
+    rows pass.
+    """
+    bit = F.pmod(F.xxhash64(*on), F.lit(FILTER_BITS))
+    marks = (
+        keys.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("mark"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("marks"))
+    )
+    marked = rows.withColumn("bit", bit).join(F.broadcast(marks), F.expr("bit div 64 = mark"))
+    return marked.where("getbit(marks, int(bit % 64)) = 1").select(*rows.columns)
+
+
 def _members(buckets: DataFrame) -> DataFrame:
     """The texts of every bucket that several share, with its `leader`, the smallest id in it, and its size."""
     leaders = saved(
@@ -155,7 +173,8 @@ def _members(buckets: DataFrame) -> DataFrame:
         .drop("last"),
         "leaders",
     )
-    return saved(buckets.join(leaders, ["band", "bucket"]), "members")
+    shared = rows_that_may_match(buckets, leaders, ["band", "bucket"])
+    return saved(shared.join(leaders, ["band", "bucket"]), "members")
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
@@ -168,8 +187,11 @@ def _candidate_texts(texts: DataFrame, numbers: DataFrame, pairs: DataFrame) ->
     """(text_id, words) once for every text of `pairs`, which are all that share a bucket with another."""
     involved = pairs.select(F.col("member").alias("text_id")).union(pairs.select("leader")).distinct()
     involved = saved(involved.join(numbers, "text_id"), "involved")
+    wanted = rows_that_may_match(texts, involved, ["id", "text_key"]).select(
+        "id", "text_key", F.array_join(words_of(F.col("text")), " ").alias("words")
+    )
     # The join has dealt the rows by id and text, so repeated ones go without another shuffle.
-    once = texts.join(involved, ["id", "text_key"]).dropDuplicates(["id", "text_key"])
+    once = wanted.join(involved, ["id", "text_key"]).dropDuplicates(["id", "text_key"])
     return saved(once.select("text_id", "words"), "candidate_texts")
 
 
@@ -335,7 +357,6 @@ def _document_classes(docs: DataFrame, id_col: str, text_col: str, similarity: f
     hashed = known.select(
         "id", "text_key", F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("words")
     ).where(F.size("words") > 0)
-    texts = known.select("id", "text_key", F.array_join(words_of(F.col("text")), " ").alias("words"))
     groups = saved(
         keyed.where("text IS NOT NULL").groupBy("text_key")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
@@ -343,7 +364,7 @@ def _document_classes(docs: DataFrame, id_col: str, text_col: str, similarity: f
         "texts",
     )
     numbers = groups.where("id IS NOT NULL").select("id", "text_key", "text_id")
-    roots = _linked_texts(texts, hashed, numbers, similarity)
+    roots = _linked_texts(known, hashed, numbers, similarity)
     rooted = groups.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
         "root", F.coalesce("root", "text_id")
     )

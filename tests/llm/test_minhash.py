@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from mealstats.llm import minhash
 from mealstats.llm.minhash import (
-    connected, dart_signatures, near_duplicate_classes, shingle_weights, weighted_jaccard,
-    weighted_shingles, without_near_duplicates,
+    connected, dart_signatures, near_duplicate_classes, rows_that_may_match, shingle_weights,
+    weighted_jaccard, weighted_shingles, without_near_duplicates,
 )
 from tests.llm.rows import documents, odd_texts
 
@@ -86,6 +86,15 @@ def test_chains_are_one_class(spark):
     assert got == {i: 0 for i in range(1, 61)} | {200: 100, 300: 100}
 
 
+def test_few_rows_without_a_partner_are_shuffled(spark):
+    rows = spark.range(100_000).select("id", F.md5(F.col("id").cast("string")).alias("text_key"))
+    keys = rows.where("id % 100 = 7")
+    passed = {r.id for r in rows_that_may_match(rows, keys, ["id", "text_key"]).collect()}
+    assert passed >= set(range(7, 100_000, 100))
+    assert len(passed) < 1_100
+    assert rows_that_may_match(rows, keys.limit(0), ["id"]).count() == 0
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [*odd_texts(), (20, ""), (21, None), (22, "One, two - THREE")])
     docs = docs.withColumns({"class_id": F.lit("x"), "text_key": F.lit(1), "words": F.lit(2)})
