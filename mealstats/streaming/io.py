@@ -31,11 +31,13 @@ FILES_PER_TRIGGER = 1000
 # Keyed state here grows with the data: distinct order ids, and both sides of a join whose rows
 # may wait without limit for a match. RocksDB keeps that state on local disk, checkpointing
 # changes only, instead of holding every key on the executor heap. A query records its state
-# store in its checkpoint, so this choice is made once, when the query first starts.
+# store in its checkpoint, so this choice is made once, when the query first starts. Counting the
+# rows of the state would look up every key once more before it is written.
 STATE_STORE_CONFS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

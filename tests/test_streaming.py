@@ -11,6 +11,7 @@ from mealstats.jobs import streams
 from mealstats.operators import loyalty
 from mealstats.sources.tables import read_table
 from mealstats.streaming import io
+from mealstats.streaming import reports as sr
 from tests.oracle import bag
 
 STREAMED = {"purchases", "customer_orders", "runner_orders", "runner_pickups"}
@@ -151,3 +152,13 @@ def test_streamed_purchases_are_not_sorted_by_customer(spark, data_root):
     flagged = loyalty.membership_status(io.read_stream(spark, folder, "purchases"), menu, members)
     plan = flagged._jdf.queryExecution().toString()
     assert "strategy=shuffle_hash" in plan
+
+
+def test_rows_of_the_state_are_not_counted(spark, data_root, tmp_path):
+    """Counting them would look up every key before it is written."""
+    lines = io.read_stream(spark, f"{data_root}/sf0.001", "customer_orders")
+    query = io.start_update_query(sr.distinct_orders(lines), str(tmp_path / "result"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
+    assert max(state["numRowsUpdated"] for state in states) > 1
+    assert max(state["numRowsTotal"] for state in states) <= 0
