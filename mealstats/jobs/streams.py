@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealstats.functions.delivery import has_any_change
 from mealstats.operators import delivery, delivery_times, loyalty
 from mealstats.operators.delivery import named_lines
 from mealstats.plans.storage import new_work_dir
@@ -151,7 +152,7 @@ def _run_summed(
 
 
 def _matched(
-    spark: SparkSession, tables_dir: str, max_files: int | None, *cols: str
+    spark: SparkSession, tables_dir: str, max_files: int | None, *cols: str | Column
 ) -> DataFrame:
     """Lines of delivered orders, matched across the order-line and runner streams."""
     lines = io.read_stream(spark, tables_dir, "customer_orders", max_files)
@@ -187,10 +188,12 @@ def stream_changes_by_customer(
     """Running `changes_by_customer` from streamed order lines joined to streamed runner rows.
 
     Each micro-batch's new matches are counted per customer and stored; the result is the sum
-    of those counts, sorted by customer.
+    of those counts, sorted by customer. The join takes and keeps whether a line has changes, not
+    their texts.
     """
     work = _work(spark, work_dir, "changes_by_customer")
-    matched = _matched(spark, tables_dir, max_files, "customer_id", "exclusions", "extras")
+    changed = has_any_change().alias("changed")
+    matched = _matched(spark, tables_dir, max_files, "customer_id", changed)
     current = _run_summed(spark, matched, sr.changes_per_customer, ["customer"], work)
     return current.orderBy("customer")
 

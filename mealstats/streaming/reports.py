@@ -14,10 +14,10 @@ This module holds the rest:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealstats.functions.delivery import has_any_change, is_delivered
+from mealstats.functions.delivery import is_delivered
 from mealstats.operators.loyalty import loyalty_points
 from mealstats.plans.storage import exists, list_dirs
 from mealstats.streaming.io import BATCH_COL
@@ -36,7 +36,9 @@ def distinct_orders(order_lines: DataFrame) -> DataFrame:
     return firsts.agg(F.count(OID).alias("total_unique_orders"))
 
 
-def matched_delivered_lines(order_lines: DataFrame, runner_rows: DataFrame, *cols: str) -> DataFrame:
+def matched_delivered_lines(
+    order_lines: DataFrame, runner_rows: DataFrame, *cols: str | Column
+) -> DataFrame:
     """Lines of delivered orders, matched across two streams by order_id.
 
     Both sides are kept in join state with no time bound, since a runner row may arrive long
@@ -47,10 +49,9 @@ def matched_delivered_lines(order_lines: DataFrame, runner_rows: DataFrame, *col
 
 
 def changes_per_customer(matched_lines: DataFrame) -> DataFrame:
-    """Running with/without-change counts per customer over matched delivered lines."""
-    changed = has_any_change()
+    """Running with/without-change counts per customer over matched delivered lines with `changed`."""
     return matched_lines.groupBy(F.col("customer_id").alias("customer")).agg(
-        F.count_if(changed).alias("with_change"), F.count_if(~changed).alias("no_change")
+        F.count_if("changed").alias("with_change"), F.count_if(~F.col("changed")).alias("no_change")
     )
 
 

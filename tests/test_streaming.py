@@ -162,3 +162,21 @@ def test_rows_of_the_state_are_not_counted(spark, data_root, tmp_path):
     states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
     assert max(state["numRowsUpdated"] for state in states) > 1
     assert max(state["numRowsTotal"] for state in states) <= 0
+
+
+def test_texts_of_changes_stay_out_of_the_stream_join(spark, tmp_path, monkeypatch):
+    tables = str(tmp_path / "tables")
+    lines = [(1, 7, None, None), (1, 7, "", None), (1, 7, "", None), (2, 7, None, " "), (2, None, "2", "4"), (3, 8, "2", None)]
+    runs = [(1, "5km"), (1, "5km"), (2, ""), (3, "0 "), (4, "3km")]
+    for name, rows, columns in [
+        ("customer_orders", lines, "order_id bigint, customer_id bigint, exclusions string, extras string"),
+        ("runner_orders", runs, "order_id bigint, distance string"),
+    ]:
+        spark.createDataFrame(rows, columns).write.parquet(f"{tables}/{name}.parquet")
+    joined = []
+    start = io.start_summary_query
+    monkeypatch.setattr(io, "start_summary_query", lambda rows, *rest: joined.append(rows) or start(rows, *rest))
+    found = streams.stream_changes_by_customer(spark, tables, str(tmp_path / "work")).collect()
+    # A runner row that comes twice matches its order's lines twice.
+    assert [tuple(r) for r in found] == [(None, 1, 0), (7, 5, 2)]
+    assert "string" not in dict(joined[0].dtypes).values()
