retain_points_versions: store the points of a month together

Symptom: Every version of the points table read the stored monthly points of all months again.
Evidence: On 12 million purchases over 36 months, 135 million rows were read, though the monthly points are 3.9 million.
Fix: The monthly points are dealt out by month before they are stored, so that a version skips files without its month. Large months are still split over several files.
Effect: at 1 GB of input CPU 996 -> 791 s, shuffle 2.50 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 11.55 -> 2.21 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3885 -> 3272 s, shuffle 15.30 -> 17.94 GB, spill 0.00 -> 0.00 GB, read 73.34 -> 12.89 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 369 -> 570 MB; with hot keys, at 1 GB of input CPU 917 -> 733 s, shuffle 2.29 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 10.25 -> 2.10 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -35,7 +35,8 @@ def retain_points_versions(
     monthly = priced.groupBy(month_start("order_date").alias("month"), "customer_id").agg(
         F.sum(bonus_points()).alias("total_points"), F.count("on_menu").alias("on_menu")
     )
-    monthly.write.parquet(f"{folder}/monthly")
+    # The rows of a month lie together, so that a version skips the files of other months.
+    monthly.hint("rebalance", "month").write.parquet(f"{folder}/monthly")
     monthly = spark.read.schema(monthly.schema).parquet(f"{folder}/monthly")
     months = [r.month for r in monthly.where("month IS NOT NULL").select("month").distinct().sort("month").collect()]
 
